@@ -7,14 +7,10 @@ column expressions so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
-import json
-import math
-
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from sirenflow.functions.json_text import json_string, strict_json_object
 from sirenflow.schema import INCIDENT_TYPES, SEVERITIES
 
 # Accepted synonyms of the canonical incident types (after cleaning).
@@ -78,46 +74,32 @@ def normalize_severity(col: Column | str, canonical=SEVERITIES, synonyms=SEVERIT
     return _lookup(cleaned, tuple(canonical), synonyms)
 
 
-REPLY_LABELS = T.StructType(
-    [
-        T.StructField("incident_type", T.StringType(), True),
-        T.StructField("severity", T.StringType(), True),
-    ]
-)
-
-
-def _reject_constant(name: str):
-    raise ValueError(name)
+def unfence(text: Column) -> Column:
+    """Reply text without surrounding white space and without a ```json (or ```) code fence."""
+    stripped = F.regexp_replace(text, r"^\s+|\s+$", "")
+    no_head = F.regexp_replace(stripped, r"^```json|^```", "")
+    return F.regexp_replace(no_head, r"```$", "")
 
 
-def reply_labels_of(text: str | None) -> tuple[str | None, str | None]:
-    """Raw (incident_type, severity) strings of one model reply, or (None, None).
+def reply_labels(text: Column) -> Column:
+    """Struct(incident_type, severity) of canonical labels read from a model reply, nulls for junk.
 
-    The reply may be wrapped in a ```json (or ```) code fence and padded with
-    white space. What is left must be exactly one strict JSON object; a label
-    that is missing, null or not a string is None.
+    The unfenced reply must be exactly one strict JSON object; a label that is
+    missing, null or not a JSON string maps to null.
     """
-    if text is None or (isinstance(text, float) and math.isnan(text)):
-        return None, None
-    body = text.strip()
-    if body.startswith("```json"):
-        body = body[len("```json"):]
-    elif body.startswith("```"):
-        body = body[3:]
-    if body.endswith("```"):
-        body = body[:-3]
-    try:
-        value = json.loads(body, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return None, None
-    if not isinstance(value, dict):
-        return None, None
-    t, s = value.get("incident_type"), value.get("severity")
-    return (t if isinstance(t, str) else None), (s if isinstance(s, str) else None)
-
-
-@F.pandas_udf(REPLY_LABELS)
-def reply_labels(texts: pd.Series) -> pd.DataFrame:
-    """Vectorised `reply_labels_of` over a column of reply texts."""
-    pairs = [reply_labels_of(t) for t in texts]
-    return pd.DataFrame(pairs, columns=["incident_type", "severity"], dtype=object)
+    obj = strict_json_object(unfence(text))
+    return F.struct(
+        normalize_type(json_string(obj, "$.incident_type")).alias("incident_type"),
+        normalize_severity(json_string(obj, "$.severity")).alias("severity"),
+    )
+
+
+def with_reply_labels(replies: DataFrame, text: str = "reply_text", name: str = "labels") -> DataFrame:
+    """Add `name` = `reply_labels(text)`, parsing each reply once before reading both labels."""
+    parsed = replies.withColumn("_obj", strict_json_object(unfence(F.col(text))))
+    obj = F.col("_obj")
+    labels = F.struct(
+        normalize_type(json_string(obj, "$.incident_type")).alias("incident_type"),
+        normalize_severity(json_string(obj, "$.severity")).alias("severity"),
+    )
+    return parsed.withColumn(name, labels).drop("_obj")
