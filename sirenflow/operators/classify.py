@@ -146,11 +146,18 @@ def classify_calls(
     endpoint at once. Store the log before scoring: calls are side effects and
     Spark may recompute a lost partition.
     """
-    cols = [F.col(key).alias("key"), F.col(request).alias("request")]
-    cols.append(F.col(context).alias("context") if context else F.lit(None).cast("string").alias("context"))
-    todo = requests.where(F.col(request).isNotNull()).select(*cols)
+    ctx = F.col(context) if context else F.lit(None).cast("string")
+    todo = requests.where(F.col(request).isNotNull()).select(
+        F.col(key).alias("_key"),
+        F.col(request).alias("request"),
+        ctx.alias("context"),
+        F.sha2(F.concat_ws("\u0001", F.col(request), F.coalesce(ctx, F.lit(""))), 256).alias("_fp"),
+    )
+    # Each distinct (request, context) is sent once; its attempts are shared by every key holding it.
+    distinct = todo.groupBy("_fp").agg(F.first("request").alias("request"), F.first("context").alias("context"))
+    distinct = distinct.select(F.col("_fp").alias("key"), "request", "context")
     if partitions:
-        todo = todo.repartition(partitions)
+        distinct = distinct.repartition(partitions)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
@@ -160,10 +167,13 @@ def classify_calls(
                 for attempt, at, status, text in call_with_retries(
                     lambda: client.send(req, ctx), max_attempts=max_attempts, sleep=sleep
                 ):
-                    out.append((k, model, attempt, pd.Timestamp(at, unit="s"), status, text))
+                    out.append((k, model, attempt, pd.Timestamp(int(at * 1_000_000), unit="us"), status, text))
             yield pd.DataFrame(out, columns=["key", "model", "attempt", "requested_at", "http_status", "reply_text"])
 
-    return todo.mapInPandas(run, ATTEMPT_SCHEMA).withColumnRenamed("key", key)
+    attempts = distinct.mapInPandas(run, ATTEMPT_SCHEMA).withColumnRenamed("key", "_fp")
+    return attempts.join(todo.select("_key", "_fp"), "_fp").select(
+        F.col("_key").alias(key), "model", "attempt", "requested_at", "http_status", "reply_text"
+    )
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:

@@ -344,6 +344,23 @@ def town_daily_vs_norm(spark: SparkSession, lake: str) -> DataFrame:
     return marts.town_daily_vs_norm(_silver(spark, lake))
 
 
+def lifecycle_unpivot(spark: SparkSession, lake: str) -> DataFrame:
+    """Clean incidents turned back into their five lifecycle events, for replay and backfill."""
+    return incidents.lifecycle_unpivot(_silver(spark, lake))
+
+
 def lake_health(spark: SparkSession, lake: str) -> DataFrame:
     """Write silver, read it back from storage, and report its rows and latest call date."""
     return marts.lake_health(silver_build(spark, lake))
+
+LIFECYCLE_UNPIVOT_SQL = f"""{_GOLD}
+SELECT 'call_received' AS event_type, ts_call AS event_ts, incident_id, town, lat, lon, incident_type, severity,
+  call_text, is_raining, NULL::VARCHAR AS ambulance_id, NULL::VARCHAR AS station, NULL::VARCHAR AS hospital FROM silver
+UNION ALL SELECT 'ambulance_dispatched', ts_dispatch, incident_id, town, lat, lon, incident_type, severity, NULL,
+  is_raining, ambulance_id, station, NULL FROM silver
+UNION ALL SELECT 'arrived_on_scene', ts_scene, incident_id, town, lat, lon, incident_type, severity, NULL,
+  is_raining, ambulance_id, station, NULL FROM silver
+UNION ALL SELECT 'departed_scene', ts_depart, incident_id, town, lat, lon, incident_type, severity, NULL,
+  is_raining, ambulance_id, station, hospital FROM silver
+UNION ALL SELECT 'arrived_hospital', ts_hospital, incident_id, town, lat, lon, incident_type, severity, NULL,
+  is_raining, ambulance_id, station, hospital FROM silver"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sirenflow.functions.json_text import strict_json_object
 from sirenflow.schema import BRONZE_SCHEMA, EVENT_FIELD_NAMES, EVENT_SCHEMA
 
 # Options of the payload reader. ISO-8601 times parse with up to six fraction
@@ -19,21 +20,17 @@ PAYLOAD_OPTIONS: dict[str, str] = {}
 EVENT_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def is_json_object(text: Column) -> Column:
-    """True when `text` starts, after white space, with a JSON object (a cheap shape test)."""
-    return F.coalesce(F.regexp_like(text, F.lit(r"^\s*\{")), F.lit(False))
-
-
 def parse_events(messages: DataFrame, value: str = "value", timestamp: str = "timestamp") -> DataFrame:
     """Bronze rows from broker messages: the 13 payload fields, raw text, broker time, event date.
 
     Nothing is dropped or de-duplicated. Keys match case-sensitively, unknown
-    keys are ignored and values are kept as sent. A payload that is not a JSON
-    object gives null fields with its raw text kept.
+    keys are ignored and values are kept as sent. A payload that is not exactly
+    one JSON object (empty, truncated, an array, prose, an object followed by
+    stray text) gives null fields with its raw text kept.
     """
     raw = F.col(value).cast("string")
     parsed = F.from_json(raw, EVENT_SCHEMA, PAYLOAD_OPTIONS)
-    payload = F.when(is_json_object(raw), parsed)
+    payload = F.when(strict_json_object(raw).isNotNull(), parsed)
     return (
         messages.select(payload.alias("e"), raw.alias("raw_json"), F.col(timestamp).alias("kafka_ts"))
         .select(*[F.col("e").getField(n).alias(n) for n in EVENT_FIELD_NAMES], "raw_json", "kafka_ts")
