@@ -122,6 +122,8 @@ def audit_calls(events: DataFrame, lat_box=AREA_LAT, lon_box=AREA_LON) -> DataFr
 def unit_movements(events: DataFrame) -> DataFrame:
     """Dispatch and release events of units, identical ones once, with their order within a unit.
 
+    Repeats of one movement that disagree on the station keep the smallest.
+
     `seq` orders a unit's events: time, a release before a dispatch at the same
     instant, then incident id (null first).
     """
@@ -131,8 +133,8 @@ def unit_movements(events: DataFrame) -> DataFrame:
             & F.col("event_ts").isNotNull()
             & F.col("event_type").isin(DISPATCH_EVENT, RELEASE_EVENT)
         )
-        .select("ambulance_id", "event_type", "event_ts", "incident_id", "station")
-        .dropDuplicates(["ambulance_id", "event_type", "event_ts", "incident_id"])
+        .groupBy("ambulance_id", "event_type", "event_ts", "incident_id")
+        .agg(F.min("station").alias("station"))
     )
     is_dispatch = (F.col("event_type") == DISPATCH_EVENT).cast("int")
     return moves.withColumn(

@@ -141,10 +141,10 @@ WHERE ambulance_count > 0"""
 
 FLEET_UTILISATION_SQL = """
 WITH m AS (
-  SELECT DISTINCT ON (ambulance_id, event_type, event_ts, incident_id) ambulance_id, event_type,
-    timezone('UTC', event_ts) AS ts, incident_id, station
+  SELECT ambulance_id, event_type, timezone('UTC', event_ts) AS ts, incident_id, min(station) AS station
   FROM event_log WHERE ambulance_id IS NOT NULL AND event_ts IS NOT NULL
     AND event_type IN ('ambulance_dispatched', 'ambulance_available')
+  GROUP BY ambulance_id, event_type, event_ts, incident_id
 ),
 o AS (
   SELECT *, coalesce(sum(CASE WHEN event_type = 'ambulance_available' THEN 1 ELSE 0 END) OVER (
@@ -155,7 +155,7 @@ o AS (
   FROM m
 ),
 spells AS (
-  SELECT ambulance_id, g, arg_min(event_type, rn) AS first_type, arg_min(station, rn) AS station,
+  SELECT ambulance_id, g, arg_min_null(event_type, rn) AS first_type, arg_min_null(station, rn) AS station,
     min(ts) AS start_ts, min(ts) FILTER (WHERE event_type = 'ambulance_available') AS end_ts
   FROM o GROUP BY ambulance_id, g
 ),
