@@ -16,9 +16,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenflow.operators import dashboard, incidents, marts
+from sirenflow.operators import incidents, marts
 from sirenflow.sources import tables
-from sirenflow.sources.sinks import publish_view, store_table
+from sirenflow.schema import SILVER_COLUMNS
+from sirenflow.sources.sinks import store_table
 from sirenflow.session import run_dir
 
 log = logging.getLogger("sirenflow")
@@ -228,23 +229,25 @@ def write_silver(events: DataFrame, path: str) -> tuple[DataFrame, dict[str, int
     """Build silver from all of bronze, write it partitioned by call date, and count the build.
 
     The counts (incidents in, kept, dropped) are observed during the write, so
-    bronze is scanned once. Bronze must be read whole: an incident's events can
-    sit in several date partitions.
+    bronze is scanned once. They are taken after the range exchange that lays
+    the rows out by date: the exchange samples its input in a separate pass,
+    which would otherwise be counted too. Bronze must be read whole: an
+    incident's events can sit in several date partitions.
     """
     from pyspark.sql import Observation
 
-    seen, kept = Observation("incidents_in"), Observation("incidents_clean")
-    stitched = incidents.add_durations(incidents.stitch_incidents(events)).observe(
-        seen, F.count(F.lit(1)).alias("n")
+    build = Observation("silver_build")
+    judged = incidents.add_durations(incidents.stitch_incidents(events)).withColumn("_pass", incidents.passes_gate())
+    spread = judged.repartitionByRange("event_date", "incident_id").observe(
+        build, F.count(F.lit(1)).alias("incidents_in"), F.count_if(F.col("_pass")).alias("incidents_clean")
     )
-    clean = incidents.quality_gate(stitched).select(*incidents.SILVER_COLUMNS).observe(
-        kept, F.count(F.lit(1)).alias("n")
-    )
-    stored = store_table(clean, path, partition_by="event_date")
-    n_in, n_clean = seen.get.get("n", 0), kept.get.get("n", 0)
+    clean = spread.where(F.col("_pass")).select(*SILVER_COLUMNS)
+    clean.write.mode("errorifexists").partitionBy("event_date").parquet(path)
+    seen = build.get
+    n_in, n_clean = seen.get("incidents_in", 0), seen.get("incidents_clean", 0)
     counts = {"incidents_in": n_in, "incidents_clean": n_clean, "incidents_dropped": n_in - n_clean}
     log.info("silver build at %s: %s", path, counts)
-    return stored, counts
+    return tables.read_silver(events.sparkSession, path), counts
 
 
 def silver_build(spark: SparkSession, lake: str) -> DataFrame:

@@ -14,11 +14,21 @@ from pyspark.sql import DataFrame
 log = logging.getLogger("sirenflow")
 
 
-def store_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write `df` as Parquet to a new folder and return the stored table read back."""
-    writer = df.write.mode("errorifexists")
+def store_table(
+    df: DataFrame, path: str, partition_by: str | None = None, cluster_by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Write `df` as Parquet to a new folder and return the stored table read back.
+
+    A partitioned table is first range-partitioned on the partition column
+    (then `cluster_by`), so each task writes a few neighbouring partition
+    folders instead of a file in every folder, and a large folder is still
+    split across tasks.
+    """
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        df = df.repartitionByRange(partition_by, *cluster_by)
+        writer = df.write.mode("errorifexists").partitionBy(partition_by)
+    else:
+        writer = df.write.mode("errorifexists")
     writer.parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
     return stored.select(*df.columns)

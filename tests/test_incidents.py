@@ -165,3 +165,16 @@ def test_silver_ignores_row_order_and_partitioning(spark, lake_small):
     base = sorted(incidents.silver_incidents(events).collect())
     shuffled = events.unionByName(events).repartition(7, "raw_json").orderBy(F.rand(3))
     assert sorted(incidents.silver_incidents(shuffled).collect()) == base
+
+
+def test_silver_write_counts_match_reconciliation(spark, lake_small):
+    from sirenflow.plans.gold import write_silver
+    from sirenflow.session import run_dir
+    from sirenflow.sources import tables
+
+    events = tables.event_log(spark, lake_small)
+    stored, counts = write_silver(events, run_dir(spark, "silver"))
+    recon = incidents.build_reconciliation(events).first().asDict()
+    assert counts == recon
+    assert stored.count() == recon["incidents_clean"]
+    assert sorted(stored.collect()) == sorted(incidents.silver_incidents(events).collect())
