@@ -13,13 +13,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark import StorageLevel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenflow.session import checkpoint_dir
 
 log = logging.getLogger("sirenflow")
 
@@ -37,26 +36,27 @@ def split_by_time(calls: DataFrame, cutoff: str, ts: str = "ts_call") -> tuple[D
     return calls.where(F.col(ts) < boundary), calls.where(F.col(ts) >= boundary)
 
 
-def text_pipeline(label: str, features: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:
-    """Tokenise, hash words and word pairs into counts, and fit multinomial naive Bayes.
-
-    Naive Bayes trains in one aggregation pass over the training rows (term
-    counts per label), so fitting costs about one scan however large the history.
-    """
-    indexer = StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc")
+def featurize(calls: DataFrame, features: int = 1 << 16) -> DataFrame:
+    """Add `_features`: hashed counts of words and word pairs (stateless transformers, no fitting)."""
     half = features // 2
-    return Pipeline(
-        stages=[
-            indexer,
-            RegexTokenizer(inputCol="call_text", outputCol="_words", pattern=TOKEN_SPLIT, toLowercase=True),
-            NGram(n=2, inputCol="_words", outputCol="_pairs"),
-            HashingTF(inputCol="_words", outputCol="_tf1", numFeatures=half),
-            HashingTF(inputCol="_pairs", outputCol="_tf2", numFeatures=half),
-            VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="_features"),
-            NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_pred",
-                       modelType="multinomial", smoothing=smoothing),
-        ]
-    )
+    words = RegexTokenizer(inputCol="call_text", outputCol="_words", pattern=TOKEN_SPLIT, toLowercase=True)
+    stages = [
+        words,
+        NGram(n=2, inputCol="_words", outputCol="_pairs"),
+        HashingTF(inputCol="_words", outputCol="_tf1", numFeatures=half),
+        HashingTF(inputCol="_pairs", outputCol="_tf2", numFeatures=half),
+        VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="_features"),
+    ]
+    out = calls
+    for stage in stages:
+        out = stage.transform(out)
+    return out.drop("_words", "_pairs", "_tf1", "_tf2")
+
+
+def naive_bayes(smoothing: float = 1.0) -> NaiveBayes:
+    """Multinomial naive Bayes: one aggregation pass over the training rows (term counts per label)."""
+    return NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_pred",
+                      modelType="multinomial", smoothing=smoothing)
 
 
 @dataclass
@@ -69,22 +69,6 @@ class TextModelRun:
     chosen: str
 
 
-def _majority(df: DataFrame, label: str) -> str | None:
-    top = df.groupBy(label).count().orderBy(F.desc("count"), label).first()
-    return top[label] if top else None
-
-
-def _fit_predict(train: DataFrame, test: DataFrame, label: str, output: str) -> DataFrame:
-    model = text_pipeline(label).fit(train)
-    to_label = IndexToString(inputCol="_pred", outputCol=output, labels=model.stages[0].labels)
-    return to_label.transform(model.transform(test))
-
-
-def _accuracy(scored: DataFrame, output: str, label: str) -> tuple[int, float]:
-    row = scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(output) == F.col(label)).alias("hits")).first()
-    return row["n"], (row["hits"] / row["n"]) if row["n"] else float("nan")
-
-
 def train_and_predict(
     incidents: DataFrame,
     label: str,
@@ -96,31 +80,65 @@ def train_and_predict(
     """Fit on calls before `cutoff` whose label is canonical, predict the later ones, and score.
 
     The last `validation_days` before the cutoff decide between the text model
-    and always answering the most common training label: the model is kept
-    only when it does at least as well there. The chosen predictor is then
-    refitted on all training calls. Test accuracy is reported next to the
+    and always answering the most common label of the earlier calls: the model
+    is kept only when it does at least as well there. The chosen predictor is
+    then refitted on all training calls. Test accuracy is logged next to the
     majority baseline.
     """
-    calls = usable_calls(incidents).where(F.col(label).isin(*labels)).select("incident_id", "ts_call", "call_text", label)
-    train, test = split_by_time(calls, cutoff)
-    valid_from = F.to_timestamp(F.lit(cutoff)) - F.expr(f"INTERVAL {validation_days} DAYS")
-    early, valid = train.where(F.col("ts_call") < valid_from), train.where(F.col("ts_call") >= valid_from)
+    vocab = list(labels)
+    as_index = (F.array_position(F.array(*[F.lit(v) for v in vocab]), F.col(label)) - 1).cast("double")
+    calls = (
+        usable_calls(incidents)
+        .where(F.col(label).isin(*vocab))
+        .select("incident_id", "ts_call", "call_text", label, as_index.alias("_label"))
+    )
+    cut = F.to_timestamp(F.lit(cutoff))
+    valid_from = cut - F.expr(f"INTERVAL {validation_days} DAYS")
+    phase = (
+        F.when(F.col("ts_call") >= cut, "test").when(F.col("ts_call") >= valid_from, "valid").otherwise("early")
+    )
+    feats = featurize(calls.withColumn("_phase", phase)).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = {(r["_phase"], r[label]): r["n"] for r in feats.groupBy("_phase", label).agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    def majority(phases: tuple[str, ...]) -> str | None:
+        totals = {v: sum(counts.get((p, v), 0) for p in phases) for v in vocab}
+        best = max(totals.items(), key=lambda kv: (kv[1], -vocab.index(kv[0])))
+        return best[0] if best[1] else None
+
+    def hits(predicted: dict[str, str | None] | None, phase_name: str, model=None) -> tuple[int, int]:
+        rows = feats.where(F.col("_phase") == phase_name)
+        if model is not None:
+            rows = model.transform(rows).withColumn(output, F.element_at(F.array(*[F.lit(v) for v in vocab]),
+                                                                          F.col("_pred").cast("int") + 1))
+        else:
+            rows = rows.withColumn(output, F.lit(predicted))
+        r = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(output) == F.col(label)).alias("h")).first()
+        return r["n"], r["h"]
+
     chosen = "text_model"
-    early_major = _majority(early, label)
-    if early_major is not None and valid.limit(1).count():
-        _, model_acc = _accuracy(_fit_predict(early, valid, label, output), output, label)
-        _, major_acc = _accuracy(valid.withColumn(output, F.lit(early_major)), output, label)
-        if model_acc < major_acc:
+    early_major = majority(("early",))
+    if early_major is not None and any(counts.get(("valid", v)) for v in vocab):
+        model_early = naive_bayes().fit(feats.where(F.col("_phase") == "early"))
+        n, h_model = hits(None, "valid", model_early)
+        _, h_major = hits(early_major, "valid")
+        if h_model < h_major:
             chosen = "majority"
-    majority = _majority(train, label)
+    train_major = majority(("early", "valid"))
+    test = feats.where(F.col("_phase") == "test")
     if chosen == "text_model":
-        scored = _fit_predict(train, test, label, output).select("incident_id", output, label)
+        model = naive_bayes().fit(feats.where(F.col("_phase") != "test"))
+        decoded = F.element_at(F.array(*[F.lit(v) for v in vocab]), F.col("_pred").cast("int") + 1)
+        scored = model.transform(test).withColumn(output, decoded)
     else:
-        scored = test.select("incident_id", F.lit(majority).alias(output), label)
-    checkpoint_dir(incidents.sparkSession)
-    scored = scored.checkpoint(eager=True)
-    n, acc = _accuracy(scored, output, label)
-    _, base = _accuracy(test.withColumn(output, F.lit(majority)), output, label)
+        scored = test.withColumn(output, F.lit(train_major))
+    scored = scored.select("incident_id", output, label)
+    stats = scored.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col(output) == F.col(label)).alias("hits"),
+        F.count_if(F.col(label) == F.lit(train_major)).alias("base"),
+    ).first()
+    n = stats["n"]
+    acc = stats["hits"] / n if n else float("nan")
+    base = stats["base"] / n if n else float("nan")
     log.info("%s: %s, test accuracy %.4f, majority baseline %.4f, %d test calls", label, chosen, acc, base, n)
     return TextModelRun(scored.select("incident_id", output), acc, base, chosen)
-
