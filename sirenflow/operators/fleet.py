@@ -1,15 +1,15 @@
 """Fleet and geography: nearest hospitals, drive times, earliest arrival, weather and calendar context.
 
-Small dimensions (hospitals, stations, units) are packed into a literal array
-after a size check, and each incident scores every entry inside one column
-expression: no join, no shuffle, and no row per (incident, entry) pair.
+Small dimensions (hospitals, stations, units) are packed into one array value
+(a scalar subquery) after a size check, and each incident scores every entry
+inside one column expression: no join, no shuffle, and no row per
+(incident, entry) pair.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sirenflow.functions.geo import haversine_km, speed_kmh, travel_minutes
 from sirenflow.functions.numeric import exact_minutes_between, minutes_between
@@ -22,33 +22,20 @@ MAX_PACKED_ROWS = 50_000
 
 
 def pack_dimension(dim: DataFrame, columns: list[str], max_rows: int = MAX_PACKED_ROWS) -> Column:
-    """A literal array of structs holding `columns` of a small dimension table.
+    """A small dimension as one array-of-structs value (a scalar subquery Spark evaluates once).
 
-    The table's size is checked before it is read into the plan.
+    The table's row count is checked first: only a table of proven small size
+    is folded into a value that every task receives.
     """
     n = dim.count()
     if n > max_rows:
         raise ValueError(f"dimension has {n} rows, more than the {max_rows} that may be packed")
-    fields = dim.select(*columns).schema.fields
-    # Times travel as epoch microseconds, so no time zone touches them on the way.
-    plain = dim.select(*[F.unix_micros(f.name).alias(f.name) if f.dataType == T.TimestampType() else F.col(f.name)
-                         for f in fields])
-    rows = plain.collect()
-
-    def value(r, f) -> Column:
-        if f.dataType == T.TimestampType():
-            return F.timestamp_micros(F.lit(r[f.name]).cast("bigint"))
-        return F.lit(r[f.name]).cast(f.dataType)
-
-    entries = [F.struct(*[value(r, f).alias(f.name) for f in fields]) for r in rows]
-    if not entries:
-        return F.array().cast(T.ArrayType(T.StructType(fields)))
-    return F.array(*entries)
+    return dim.select(F.collect_list(F.struct(*columns)).alias("_packed")).scalar()
 
 
 def _nearest(hospitals: Column, lat: Column, lon: Column) -> Column:
     scored = F.transform(
-        hospitals,
+        F.col("_hospitals"),
         lambda h: F.struct(
             haversine_km(lat, lon, h["lat"], h["lon"]).alias("km"),
             h["hospital_id"].alias("hospital_id"),
@@ -64,6 +51,7 @@ def nearest_facility(incidents: DataFrame, hospitals: DataFrame) -> DataFrame:
     best = _nearest(packed, F.col("lat"), F.col("lon"))
     return (
         incidents.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        .withColumn("_hospitals", packed)
         .select("incident_id", best.alias("b"))
         .select("incident_id", F.col("b.hospital_id").alias("hospital_id"), F.col("b.name").alias("hospital"),
                 F.col("b.km").alias("km"))
@@ -76,13 +64,14 @@ def nearest_hospital_audit(incidents: DataFrame, hospitals: DataFrame) -> DataFr
     best = _nearest(packed, F.col("lat"), F.col("lon"))
     named = F.array_min(
         F.transform(
-            F.filter(packed, lambda h: h["name"] == F.col("hospital")),
+            F.filter(F.col("_hospitals"), lambda h: h["name"] == F.col("hospital")),
             lambda h: F.struct(h["hospital_id"].alias("id"), haversine_km(F.col("lat"), F.col("lon"), h["lat"], h["lon"]).alias("km")),
         )
     )
     located = incidents.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("hospital").isNotNull())
     return (
-        located.select("incident_id", "hospital", best.alias("b"), named.alias("t"))
+        located.withColumn("_hospitals", packed)
+        .select("incident_id", "hospital", best.alias("b"), named.alias("t"))
         .where(F.col("hospital") != F.col("b.name"))
         .select(
             "incident_id",
@@ -118,14 +107,20 @@ def travel_estimate(incidents: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def earliest_arrival(
-    incidents: DataFrame, units: DataFrame, stations: DataFrame, handling_min: float = 2.0
+    incidents: DataFrame,
+    units: DataFrame,
+    stations: DataFrame,
+    handling_min: float = 2.0,
+    chunk_rows: int = MAX_PACKED_ROWS,
 ) -> DataFrame:
     """For each located call, the unit that could reach it first given a fixed availability snapshot.
 
     Each call is scored alone against every unit: dispatch is the later of call
     plus handling time and the unit's free time; travel uses the speed at the
     dispatch hour and the call's rain flag. Ties go to roster order (station id,
-    then unit number).
+    then unit number). The fleet is scored as one packed value when it is
+    small enough, else in hash chunks of at most `chunk_rows` units whose
+    winners are merged per call.
     """
     if stations.count() > MAX_PACKED_ROWS:
         raise ValueError("station table too large to broadcast")
@@ -139,7 +134,6 @@ def earliest_arrival(
         F.coalesce(F.col("station_id"), F.lit(2**62)).alias("station_rank"),
         F.coalesce(F.regexp_extract("ambulance_id", r"-(\d+)$", 1).try_cast("bigint"), F.lit(2**62)).alias("unit_n"),
     )
-    packed = pack_dimension(roster, roster.columns)
     call = F.col("ts_call")
     ready = F.timestamp_micros(F.unix_micros(call) + F.lit(int(handling_min * 60_000_000)))
 
@@ -156,12 +150,28 @@ def earliest_arrival(
             wait.alias("wait_min"),
         )
 
-    best = F.array_min(F.transform(packed, score))
-    return (
-        incidents.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & call.isNotNull())
-        .select("incident_id", best.alias("b"))
-        .select("incident_id", "b.ambulance_id", "b.eta_min", "b.wait_min")
-    )
+    calls = incidents.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & call.isNotNull())
+    fleet_size = roster.count()
+    chunks = max(1, -(-fleet_size // (chunk_rows // 2)))
+    if chunks == 1:
+        packed = pack_dimension(roster, roster.columns, chunk_rows)
+        best = calls.withColumn("_units", packed).select(
+            "incident_id", F.array_min(F.transform(F.col("_units"), score)).alias("b")
+        )
+    else:
+        # A fleet too large for one value is scored in hash chunks; the per-chunk winners are merged.
+        keyed = roster.withColumn("_chunk", F.pmod(F.xxhash64("ambulance_id"), F.lit(chunks)))
+        parts = [
+            calls.withColumn(
+                "_units", pack_dimension(keyed.where(F.col("_chunk") == c).drop("_chunk"), roster.columns, chunk_rows)
+            ).select("incident_id", F.array_min(F.transform(F.col("_units"), score)).alias("b"))
+            for c in range(chunks)
+        ]
+        merged = parts[0]
+        for part in parts[1:]:
+            merged = merged.unionByName(part)
+        best = merged.groupBy("incident_id").agg(F.min("b").alias("b"))
+    return best.select("incident_id", "b.ambulance_id", "b.eta_min", "b.wait_min")
 
 
 def attach_weather(incidents: DataFrame, weather: DataFrame) -> DataFrame:

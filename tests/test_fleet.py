@@ -91,3 +91,11 @@ def test_busy_intervals_brute_force(spark, lake_small):
                 start = None
     got = {(r.ambulance_id, r.station, r.start_ts, r.end_ts) for r in fleet.busy_intervals(events).collect()}
     assert got == expected
+
+
+def test_chunked_fleet_gives_the_same_winners(spark, lake_small):
+    silver = _silver(spark, lake_small)
+    units, stations = tables.fleet_units(spark, lake_small), tables.stations(spark, lake_small)
+    whole = sorted(fleet.earliest_arrival(silver, units, stations).collect())
+    chunked = sorted(fleet.earliest_arrival(silver, units, stations, chunk_rows=24).collect())
+    assert whole == chunked
