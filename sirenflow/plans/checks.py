@@ -154,3 +154,21 @@ o AS (
 SELECT ambulance_id, incident_id, ts AS event_ts, prev_id AS previous_incident_id FROM o
 WHERE event_type = 'ambulance_dispatched' AND prev_type = 'ambulance_dispatched'
   AND (prev_id IS NULL OR incident_id IS NULL OR prev_id <> incident_id)"""
+
+SCHEMA_DRIFT_SQL = r"""
+WITH objects AS (
+  SELECT raw_json FROM event_log
+  WHERE json_valid(raw_json) AND json_type(raw_json) = 'OBJECT' AND regexp_matches(raw_json, '\}\s*$')
+),
+seen AS (
+  SELECT key, count(*) AS rows FROM (SELECT unnest(list_distinct(json_keys(raw_json))) AS key FROM objects)
+  GROUP BY key
+),
+declared AS (
+  SELECT unnest(['event_type', 'event_ts', 'incident_id', 'town', 'lat', 'lon', 'incident_type', 'severity',
+    'call_text', 'is_raining', 'ambulance_id', 'station', 'hospital']) AS key
+)
+SELECT coalesce(s.key, d.key) AS key,
+  CASE WHEN s.rows IS NULL THEN 'never_seen' WHEN d.key IS NOT NULL THEN 'expected' ELSE 'unexpected' END AS status,
+  coalesce(s.rows, 0) AS rows
+FROM seen s FULL OUTER JOIN declared d ON s.key = d.key"""

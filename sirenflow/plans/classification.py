@@ -82,32 +82,32 @@ def confusion_matrix(spark: SparkSession, lake: str) -> DataFrame:
     return classify.confusion_matrix(_predictions(spark, lake))
 
 
-# Canonical label of a raw type / severity text, as a DuckDB expression over `x`.
+# Canonical label of a raw type / severity text, as a DuckDB expression over `raw_label`.
 _TYPE_SQL = """CASE
-  WHEN translate(lower(regexp_replace(x, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')), ' -', '__') IN
+  WHEN translate(lower(regexp_replace(raw_label, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')), ' -', '__') IN
     ('road_accident', 'cardiac', 'heat_stroke', 'violence', 'fall', 'respiratory', 'maternity', 'other')
-  THEN translate(lower(regexp_replace(x, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')), ' -', '__')
+  THEN translate(lower(regexp_replace(raw_label, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')), ' -', '__')
   ELSE map_extract(MAP {'accident': 'road_accident', 'traffic_accident': 'road_accident', 'rta': 'road_accident',
     'heart': 'cardiac', 'heart_attack': 'cardiac', 'heatstroke': 'heat_stroke', 'heat': 'heat_stroke',
     'assault': 'violence', 'fight': 'violence', 'breathing': 'respiratory', 'asthma': 'respiratory',
     'pregnancy': 'maternity', 'labour': 'maternity', 'labor': 'maternity', 'delivery': 'maternity',
-    'unknown': 'other'}, translate(lower(regexp_replace(x, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')), ' -', '__'))[1]
+    'unknown': 'other'}, translate(lower(regexp_replace(raw_label, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')), ' -', '__'))[1]
 END"""
 
 _SEVERITY_SQL = """CASE
-  WHEN lower(regexp_replace(x, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')) IN ('critical', 'serious', 'moderate', 'minor')
-  THEN lower(regexp_replace(x, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g'))
+  WHEN lower(regexp_replace(raw_label, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')) IN ('critical', 'serious', 'moderate', 'minor')
+  THEN lower(regexp_replace(raw_label, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g'))
   ELSE map_extract(MAP {'severe': 'critical', 'urgent': 'serious', 'medium': 'moderate', 'mild': 'minor',
-    'low': 'minor'}, lower(regexp_replace(x, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')))[1]
+    'low': 'minor'}, lower(regexp_replace(raw_label, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')))[1]
 END"""
 
 NORMALIZE_TYPE_SQL = f"""
-SELECT x AS raw, {_TYPE_SQL} AS canonical, rows
-FROM (SELECT incident_type AS x, count(*) AS rows FROM event_log WHERE incident_type IS NOT NULL GROUP BY 1)"""
+SELECT raw_label AS raw, {_TYPE_SQL} AS canonical, rows
+FROM (SELECT incident_type AS raw_label, count(*) AS rows FROM event_log WHERE incident_type IS NOT NULL GROUP BY 1)"""
 
 NORMALIZE_SEVERITY_SQL = f"""
-SELECT x AS raw, {_SEVERITY_SQL} AS canonical, rows
-FROM (SELECT severity AS x, count(*) AS rows FROM event_log WHERE severity IS NOT NULL GROUP BY 1)"""
+SELECT raw_label AS raw, {_SEVERITY_SQL} AS canonical, rows
+FROM (SELECT severity AS raw_label, count(*) AS rows FROM event_log WHERE severity IS NOT NULL GROUP BY 1)"""
 
 REPLY_RETRY_SUMMARY_SQL = """
 WITH r AS (
@@ -120,3 +120,72 @@ SELECT model,
     WHEN attempts >= 5 THEN 'exhausted' ELSE 'open' END AS outcome,
   count(*) AS requests, sum(attempts) AS attempts
 FROM r GROUP BY ALL"""
+
+# Canonical labels of each reply: status 200, unfenced text that is one JSON object, string labels.
+REPLY_LABELS_CTE = r"""
+unfenced AS (
+  SELECT reply_id, incident_id, model, attempt,
+    CASE WHEN http_status = 200 THEN
+      regexp_replace(regexp_replace(regexp_replace(reply_text, '^\s+|\s+$', '', 'g'), '^```json|^```', ''), '```$', '')
+    END AS body
+  FROM model_replies
+),
+objects AS (
+  SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND regexp_matches(body, '\}\s*$')
+    THEN CAST(body AS JSON) END AS j
+  FROM unfenced
+),
+raw_labels AS (
+  SELECT reply_id, incident_id, model, attempt,
+    CASE WHEN json_type(j, '$.incident_type') = 'VARCHAR' THEN j->>'$.incident_type' END AS t,
+    CASE WHEN json_type(j, '$.severity') = 'VARCHAR' THEN j->>'$.severity' END AS s
+  FROM objects
+),
+reply_labels AS (
+  SELECT reply_id, incident_id, model, attempt, TYPE_OF_T AS pred_type, SEVERITY_OF_S AS pred_severity FROM raw_labels
+)"""
+REPLY_LABELS_CTE = REPLY_LABELS_CTE.replace("TYPE_OF_T", _TYPE_SQL.replace("raw_label", "t")).replace(
+    "SEVERITY_OF_S", _SEVERITY_SQL.replace("raw_label", "s")
+)
+
+PARSE_REPLIES_SQL = f"WITH {REPLY_LABELS_CTE} SELECT reply_id, pred_type, pred_severity FROM reply_labels"
+
+PREDICTIONS_CTE = f"""{REPLY_LABELS_CTE},
+final AS (
+  SELECT incident_id, model, arg_max(reply_id, (attempt, reply_id)) AS reply_id FROM model_replies
+  GROUP BY incident_id, model
+),
+predictions AS (
+  SELECT f.incident_id, f.model, s.call_text, s.incident_type, s.severity, s.town, l.pred_type, l.pred_severity
+  FROM final f JOIN reply_labels l ON l.reply_id = f.reply_id JOIN silver s ON s.incident_id = f.incident_id
+)"""
+
+CLASSIFY_AND_EVALUATE_SQL = f"{_GOLD}, {PREDICTIONS_CTE} SELECT * FROM predictions"
+
+CLASSIFIER_ACCURACY_SQL = f"""{_GOLD}, {PREDICTIONS_CTE}
+SELECT model, count(*) AS sample_size,
+  count(*) FILTER (WHERE pred_type = incident_type) / count(*) AS type_accuracy,
+  count(*) FILTER (WHERE pred_severity = severity) / count(*) AS severity_accuracy,
+  count(*) FILTER (WHERE pred_type IS NULL) AS unparseable
+FROM predictions GROUP BY model"""
+
+PER_CLASS_ACCURACY_SQL = f"""{_GOLD}, {PREDICTIONS_CTE}
+SELECT model, incident_type, count(*) FILTER (WHERE pred_type = incident_type) / count(*) AS accuracy,
+  count(*) AS n
+FROM predictions WHERE incident_type IS NOT NULL GROUP BY model, incident_type"""
+
+TOP_CONFUSIONS_SQL = f"""{_GOLD}, {PREDICTIONS_CTE},
+pairs AS (
+  SELECT model, incident_type AS truth, pred_type AS predicted, count(*) AS n FROM predictions
+  WHERE pred_type IS NOT NULL AND pred_type IS DISTINCT FROM incident_type GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY model ORDER BY n DESC, truth NULLS FIRST, predicted) AS rank FROM pairs
+)
+SELECT model, rank, truth, predicted, n FROM ranked WHERE rank <= 5"""
+
+CONFUSION_MATRIX_SQL = f"""{_GOLD}, {PREDICTIONS_CTE}
+SELECT model, 'incident_type' AS field, incident_type AS truth, pred_type AS predicted, count(*) AS n
+FROM predictions GROUP BY ALL
+UNION ALL
+SELECT model, 'severity', severity, pred_severity, count(*) FROM predictions GROUP BY ALL"""

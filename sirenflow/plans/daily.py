@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenflow.operators import incidents, marts
-from sirenflow.plans.checks import model_checks
-from sirenflow.plans.gold import write_silver
+from sirenflow.plans.checks import CHECK_ACCEPTED_VALUES_SQL, CHECK_NOT_NULL_SQL, CHECK_UNIQUE_SQL, model_checks
+from sirenflow.plans.gold import SPIKE_ALERTS_SQL, write_silver
 from sirenflow.sources import tables
 from sirenflow.sources.sinks import publish_view, store_table
 from sirenflow.session import run_dir
@@ -91,3 +91,12 @@ def daily_run(spark: SparkSession, lake: str, deliver: Callable[[str], None] | N
     silver, _ = write_silver(tables.event_log(spark, lake), run_dir(spark, "silver"))
     report = refresh_gold(silver, run_dir(spark, "gold"))
     return daily_alerts(report, deliver)
+
+
+
+# Spike alerts, returned only when every data test passes.
+DAILY_RUN_SQL = f"""
+SELECT * FROM ({SPIKE_ALERTS_SQL})
+WHERE (SELECT count(*) FROM ({CHECK_UNIQUE_SQL})) = 0
+  AND (SELECT coalesce(sum(null_rows), 0) FROM ({CHECK_NOT_NULL_SQL})) = 0
+  AND (SELECT count(*) FROM ({CHECK_ACCEPTED_VALUES_SQL})) = 0"""

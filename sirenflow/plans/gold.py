@@ -168,11 +168,17 @@ FROM town_stats WHERE incidents >= 5 ORDER BY worst_rank"""
 SPIKE_ALERTS_SQL = f"""{_GOLD}, {TOWN_STATS_CTE}, {SPIKE_ALERTS_CTE}
 SELECT * FROM spike_alerts ORDER BY median_response_min DESC"""
 
-ALERT_DIGEST_COUNT_SQL = f"""{_GOLD}, {TOWN_STATS_CTE}, {SPIKE_ALERTS_CTE}
-SELECT count(*) AS alert_count,
-  list(printf('- %s: median %.1f min, %.1f%% over 15 min', coalesce(town, ''), median_response_min,
-    pct_over_15min) ORDER BY median_response_min DESC, coalesce(town, '')) AS alert_lines
-FROM spike_alerts HAVING count(*) > 0"""
+ALERT_DIGEST_SQL = f"""{_GOLD}, {TOWN_STATS_CTE}, {SPIKE_ALERTS_CTE},
+folded AS (
+  SELECT count(*) AS alert_count,
+    list(printf('- %s: median %.1f min, %.1f%% over 15 min', coalesce(town, ''), median_response_min,
+      pct_over_15min) ORDER BY median_response_min DESC, coalesce(town, '')) AS alert_lines
+  FROM spike_alerts HAVING count(*) > 0
+)
+SELECT alert_count, alert_lines,
+  printf('Response-time alerts: %d town(s) need attention', alert_count) || chr(10) || array_to_string(alert_lines, chr(10))
+    AS message
+FROM folded"""
 
 WORST_TOWN_EACH_MONTH_SQL = f"""{_GOLD}, {RESPONSE_BY_TOWN_CTE},
 kept AS (SELECT * FROM response_by_town WHERE incidents >= 5 AND town IS NOT NULL)

@@ -65,12 +65,15 @@ feed_bronze AS (
     j->>'call_text' AS call_text, TRY_CAST(j->>'is_raining' AS BOOLEAN) AS is_raining,
     j->>'ambulance_id' AS ambulance_id, j->>'station' AS station, j->>'hospital' AS hospital,
     value AS raw_json, timestamp AS kafka_ts, CAST(TRY_CAST(j->>'event_ts' AS TIMESTAMP) AS DATE) AS event_date
-  FROM (SELECT *, CASE WHEN regexp_matches(value, '^\s*\{') AND json_valid(value) THEN CAST(value AS JSON) END AS j
+  FROM (SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' AND regexp_matches(value, '\}\s*$')
+          THEN CAST(value AS JSON) END AS j
         FROM feed_messages)
 )"""
 
 BRONZE_INGEST_SQL = f"WITH {FEED_BRONZE_CTE} SELECT * FROM feed_bronze"
 
+BRONZE_INGEST_ONCE_SQL = BRONZE_INGEST_SQL
+
 LATE_EVENT_REBUILD_SQL = _GOLD.replace(
     "bronze AS (SELECT * FROM event_log)",
     f"{FEED_BRONZE_CTE.strip()}, bronze AS (SELECT * FROM event_log UNION ALL SELECT * FROM feed_bronze)",
