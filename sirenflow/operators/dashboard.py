@@ -49,16 +49,19 @@ def slice_incidents(fact: DataFrame, severities=None, types=None, weather: str =
     return fact.where(slice_predicate(severities, types, weather))
 
 
-def kpi_summary(fact: DataFrame, severities=None, types=None, weather: str = "all") -> DataFrame:
+def kpi_summary(
+    fact: DataFrame, severities=None, types=None, weather: str = "all", p90: str = "interpolated"
+) -> DataFrame:
     """Headline numbers of a slice against the whole fact table, in one pass.
 
-    An empty slice gives incidents 0 and null statistics.
+    `p90="upper"` takes the sorted value at position ceil(0.9 (n - 1)) instead
+    of interpolating. An empty slice gives incidents 0 and null statistics.
     """
     inside = slice_predicate(severities, types, weather)
     critical = inside & (F.col("severity") == F.lit(CRITICAL))
     in_hour = critical & (F.col("total_minutes") <= F.lit(GOLDEN_HOUR_MIN))
     q = F.percentile(F.when(inside, F.col("minutes_to_scene")), F.array(F.lit(0.5), F.lit(0.9)))
-    return fact.agg(
+    summary = fact.agg(
         F.count_if(inside).alias("incidents"),
         F.count(F.lit(1)).alias("total_incidents"),
         q.alias("q"),
@@ -72,6 +75,13 @@ def kpi_summary(fact: DataFrame, severities=None, types=None, weather: str = "al
         "golden_hour_pct",
         "towns",
     )
+    if p90 == "upper":
+        counts = value_counts(fact.where(inside).withColumn("_all", F.lit(0)), ["_all"], "minutes_to_scene")
+        upper = value_at_rank(counts, ["_all"], "minutes_to_scene", F.ceil(F.lit(0.9) * (F.col("n") - 1)))
+        return summary.withColumn("p90_response_min", upper.select(round1("_at")).scalar())
+    if p90 != "interpolated":
+        raise ValueError("p90 must be 'interpolated' or 'upper'")
+    return summary
 
 
 def town_profile(fact: DataFrame) -> DataFrame:
@@ -141,20 +151,26 @@ def hourly_demand(fact: DataFrame) -> DataFrame:
     )
 
 
+def dense_grid(aggregate: DataFrame, domain: DataFrame, counts: tuple[str, ...]) -> DataFrame:
+    """Every key of `domain` with its aggregate row; missing keys get 0 in `counts` and null elsewhere.
+
+    The domain is a small, fixed set of keys (24 hours, 4 severities, stations
+    by hours); the aggregate is one row per observed key, so the broadcast side
+    is bounded by the domain.
+    """
+    keys = domain.columns
+    filled = domain.join(F.broadcast(aggregate), keys, "left")
+    cols = [F.col(k) for k in keys] + [
+        (F.coalesce(F.col(c), F.lit(0)).cast("bigint") if c in counts else F.col(c)).alias(c)
+        for c in aggregate.columns if c not in keys
+    ]
+    return filled.select(*cols)
+
+
 def hourly_demand_dense(fact: DataFrame) -> DataFrame:
     """`hourly_demand` over all 24 hours: count 0 and null mean where no call came in."""
-    spark = fact.sparkSession
-    hours = spark.range(24).select(F.col("id").alias("call_hour"))
-    observed = hourly_demand(fact)
-    return (
-        hours.join(F.broadcast(observed), "call_hour", "left")
-        .select(
-            "call_hour",
-            F.coalesce(F.col("incidents"), F.lit(0)).cast("bigint").alias("incidents"),
-            "avg_response_min",
-        )
-        .orderBy("call_hour")
-    )
+    hours = fact.sparkSession.range(24).select(F.col("id").alias("call_hour"))
+    return dense_grid(hourly_demand(fact), hours, ("incidents",)).orderBy("call_hour")
 
 
 def type_counts(fact: DataFrame) -> DataFrame:
@@ -167,9 +183,16 @@ def type_counts(fact: DataFrame) -> DataFrame:
     )
 
 
-def severity_mix(fact: DataFrame, order: tuple[str, ...] = SEVERITIES) -> DataFrame:
-    """Count and share per stored severity, in clinical order, then other values; absent levels omitted."""
+def severity_mix(fact: DataFrame, order: tuple[str, ...] = SEVERITIES, dense: bool = False) -> DataFrame:
+    """Count and share per stored severity, in clinical order, then other values.
+
+    Absent levels are omitted, or shown with 0 when `dense`.
+    """
     counts = fact.where(F.col("severity").isNotNull()).groupBy("severity").agg(F.count(F.lit(1)).alias("incidents"))
+    if dense:
+        levels = fact.sparkSession.createDataFrame([(s,) for s in order], "severity string")
+        others = counts.join(F.broadcast(levels), "severity", "left_anti")
+        counts = dense_grid(counts, levels, ("incidents",)).unionByName(others)
     total = F.sum("incidents").over(Window.partitionBy())
     pos = F.array_position(F.array(*[F.lit(s) for s in order]), F.col("severity"))
     return (

@@ -104,3 +104,16 @@ def test_daily_run_alerts_only_when_tests_pass(spark):
 def test_daily_run_fails_on_empty_silver(spark):
     with pytest.raises(daily.EmptyLakeError):
         daily.refresh_gold(_clean_silver(spark).where(F.lit(False)), run_dir(spark, "gold"))
+
+
+def test_dense_severity_mix_and_upper_p90(spark, lake_small):
+    fact = _fact(spark, lake_small)
+    only_minor = fact.where("severity = 'minor'")
+    dense = [(r.severity, r.incidents) for r in dashboard.severity_mix(only_minor, dense=True).collect()]
+    assert [s for s, _ in dense] == ["critical", "serious", "moderate", "minor"]
+    assert [n for s, n in dense if s != "minor"] == [0, 0, 0]
+    values = sorted(r.minutes_to_scene for r in fact.collect())
+    import math
+
+    want = round(round(values[math.ceil(0.9 * (len(values) - 1))], 6) + 1e-12, 1)
+    assert dashboard.kpi_summary(fact, p90="upper").first().p90_response_min == want
