@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 
 def strict_json_object(text: Column) -> Column:
-    """VARIANT of `text` when it is exactly one JSON object (white space around it allowed), else null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
+    """VARIANT of `text` when it is exactly one JSON object (white space around it allowed), else null.
+
+    Cheap tests only: the text ends with a brace, the bracketed text parses,
+    it has no second element, and the first one reads as a map (an object).
+    """
+    closes = F.coalesce(F.regexp_like(text, F.lit(r"\}\s*$")), F.lit(False))
+    wrapped = F.try_parse_json(F.when(closes, F.concat(F.lit("["), text, F.lit("]"))))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    closes = F.regexp_like(text, F.lit(r"\}\s*$"))
-    ok = (F.size(items) == 1) & F.schema_of_variant(first).startswith("OBJECT") & closes
-    return F.when(F.coalesce(ok, F.lit(False)), first)
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    is_object = F.try_variant_get(wrapped, "$[0]", "map<string,variant>").isNotNull()
+    return F.when(single & is_object, first)
 
 
 def json_kind(value: Column, path: str) -> Column:
