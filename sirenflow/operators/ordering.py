@@ -90,9 +90,12 @@ def with_position_within(df: DataFrame, group: list[str], order: list[Column], n
     Global positions over (group, order) minus the group's first position.
     """
     numbered = with_position(df, [F.col(g) for g in group] + order, "_global")
-    firsts = numbered.groupBy(*group).agg(F.min("_global").alias("_first"))
+    firsts = numbered.groupBy(*group).agg(F.min("_global").alias("_first")).select(
+        *[F.col(g).alias(f"_g_{g}") for g in group], "_first"
+    )
+    same_group = [numbered[g].eqNullSafe(firsts[f"_g_{g}"]) for g in group]
     return (
-        numbered.join(firsts, group)
+        numbered.join(firsts, same_group)
         .withColumn(name, (F.col("_global") - F.col("_first") + 1).cast("bigint"))
-        .drop("_global", "_first")
+        .drop("_global", "_first", *[f"_g_{g}" for g in group])
     )

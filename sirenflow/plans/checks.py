@@ -79,7 +79,8 @@ def validate_events(spark: SparkSession, lake: str) -> DataFrame:
     checked = quality.validate_events(tables.feed_messages(spark, lake))
     routed = checked.withColumn("outcome", F.when(F.col("valid"), "valid").otherwise("quarantine"))
     # One pass writes both outputs: <root>/outcome=valid and <root>/outcome=quarantine.
-    stored = store_table(routed, run_dir(spark, "validated_feed"), partition_by="outcome")
+    stored = store_table(routed, run_dir(spark, "validated_feed"), partition_by="outcome",
+                         cluster_by=("partition", "offset"))
     return stored.select("partition", "offset", "valid", "reason")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 log = logging.getLogger("sirenflow")
 
@@ -19,13 +20,15 @@ def store_table(
 ) -> DataFrame:
     """Write `df` as Parquet to a new folder and return the stored table read back.
 
-    A partitioned table is first range-partitioned on the partition column
-    (then `cluster_by`), so each task writes a few neighbouring partition
-    folders instead of a file in every folder, and a large folder is still
-    split across tasks.
+    A partitioned table is first range-partitioned on the partition column,
+    then on `cluster_by` (or a hash of the row when none is given), so each
+    task writes a few neighbouring partition folders instead of a file in
+    every folder, and a large folder, or a column with few values, is still
+    split across many tasks.
     """
     if partition_by:
-        df = df.repartitionByRange(partition_by, *cluster_by)
+        spread = [F.col(c) for c in cluster_by] or [F.xxhash64(*[F.col(c) for c in df.columns])]
+        df = df.repartitionByRange(F.col(partition_by), *spread)
         writer = df.write.mode("errorifexists").partitionBy(partition_by)
     else:
         writer = df.write.mode("errorifexists")
