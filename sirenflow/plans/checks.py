@@ -173,3 +173,59 @@ SELECT coalesce(s.key, d.key) AS key,
   CASE WHEN s.rows IS NULL THEN 'never_seen' WHEN d.key IS NOT NULL THEN 'expected' ELSE 'unexpected' END AS status,
   coalesce(s.rows, 0) AS rows
 FROM seen s FULL OUTER JOIN declared d ON s.key = d.key"""
+
+
+VALIDATE_EVENTS_SQL = r"""
+WITH o AS (
+  SELECT "partition", "offset",
+    CASE WHEN coalesce(json_valid(value) AND regexp_matches(value, '\}\s*$'), false) AND json_type(value) = 'OBJECT'
+      THEN CAST(value AS JSON) END AS j
+  FROM feed_messages
+),
+k AS (
+  SELECT *,
+    json_type(j, '$.event_type') AS k_event_type,
+    json_type(j, '$.event_ts') AS k_event_ts,
+    json_type(j, '$.incident_id') AS k_incident_id,
+    json_type(j, '$.town') AS k_town,
+    json_type(j, '$.lat') AS k_lat,
+    json_type(j, '$.lon') AS k_lon,
+    json_type(j, '$.incident_type') AS k_incident_type,
+    json_type(j, '$.severity') AS k_severity,
+    json_type(j, '$.call_text') AS k_call_text,
+    json_type(j, '$.is_raining') AS k_is_raining,
+    json_type(j, '$.ambulance_id') AS k_ambulance_id,
+    json_type(j, '$.station') AS k_station,
+    json_type(j, '$.hospital') AS k_hospital,
+    j->>'$.event_type' AS s_event_type, j->>'$.event_ts' AS s_event_ts, j->>'$.incident_type' AS s_incident_type,
+    j->>'$.severity' AS s_severity,
+    len(list_filter(json_keys(j), lambda x: x NOT IN ('event_type', 'event_ts', 'incident_id', 'town', 'lat', 'lon', 'incident_type', 'severity', 'call_text', 'is_raining', 'ambulance_id', 'station', 'hospital'))) AS extra
+  FROM o
+),
+r AS (
+  SELECT "partition", "offset", CASE
+  WHEN j IS NULL THEN 'not one JSON object'
+  WHEN extra > 0 THEN 'unknown keys'
+  WHEN NOT coalesce(k_event_type = 'VARCHAR' AND s_event_type IN ('call_received', 'ambulance_dispatched',
+    'arrived_on_scene', 'departed_scene', 'arrived_hospital', 'ambulance_available'), false)
+    THEN 'event_type missing or unknown'
+  WHEN NOT coalesce(k_event_ts = 'VARCHAR'
+    AND regexp_matches(s_event_ts, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?$')
+    AND TRY_CAST(replace(s_event_ts, 'T', ' ') AS TIMESTAMPTZ) IS NOT NULL, false)
+    THEN 'event_ts missing or not ISO-8601'
+  WHEN NOT (k_incident_type IS NULL OR k_incident_type = 'NULL' OR (k_incident_type = 'VARCHAR' AND s_incident_type IN ('road_accident', 'cardiac',
+    'heat_stroke', 'violence', 'fall', 'respiratory', 'maternity', 'other'))) THEN 'incident_type not in vocabulary'
+  WHEN NOT (k_severity IS NULL OR k_severity = 'NULL' OR (k_severity = 'VARCHAR' AND s_severity IN ('critical', 'serious', 'moderate',
+    'minor'))) THEN 'severity not in vocabulary'
+  WHEN NOT (k_lat IS NULL OR k_lat = 'NULL' OR k_lat IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT')) THEN 'lat not a number'
+  WHEN NOT (k_lon IS NULL OR k_lon = 'NULL' OR k_lon IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT')) THEN 'lon not a number'
+  WHEN NOT (k_is_raining IS NULL OR k_is_raining = 'NULL' OR k_is_raining = 'BOOLEAN') THEN 'is_raining not a boolean'
+  WHEN NOT (k_incident_id IS NULL OR k_incident_id = 'NULL' OR k_incident_id = 'VARCHAR') THEN 'incident_id not a string'
+  WHEN NOT (k_town IS NULL OR k_town = 'NULL' OR k_town = 'VARCHAR') THEN 'town not a string'
+  WHEN NOT (k_call_text IS NULL OR k_call_text = 'NULL' OR k_call_text = 'VARCHAR') THEN 'call_text not a string'
+  WHEN NOT (k_ambulance_id IS NULL OR k_ambulance_id = 'NULL' OR k_ambulance_id = 'VARCHAR') THEN 'ambulance_id not a string'
+  WHEN NOT (k_station IS NULL OR k_station = 'NULL' OR k_station = 'VARCHAR') THEN 'station not a string'
+  WHEN NOT (k_hospital IS NULL OR k_hospital = 'NULL' OR k_hospital = 'VARCHAR') THEN 'hospital not a string'
+  END AS reason FROM k
+)
+SELECT "partition", "offset", reason IS NULL AS valid, reason FROM r"""
