@@ -76,3 +76,26 @@ SELECT row_number() OVER (ORDER BY ts, coalesce(incident_id, ''), event_type NUL
     raw_json NULLS FIRST) AS position,
   ts AS event_ts, incident_id, event_type, ambulance_id, raw_json
 FROM (SELECT *, timezone('UTC', event_ts) AS ts FROM event_log WHERE event_ts IS NOT NULL)"""
+
+# One JSON object per parsed event: non-null fields in declared order, six-digit fraction times.
+EVENT_LINE_SQL = """'{' || array_to_string(list_filter([
+    CASE WHEN event_type IS NOT NULL THEN '"event_type":' || to_json(event_type) END,
+    CASE WHEN event_ts IS NOT NULL THEN '"event_ts":"' || strftime(timezone('UTC', event_ts), '%Y-%m-%dT%H:%M:%S.%f') || '"' END,
+    CASE WHEN incident_id IS NOT NULL THEN '"incident_id":' || to_json(incident_id) END,
+    CASE WHEN town IS NOT NULL THEN '"town":' || to_json(town) END,
+    CASE WHEN lat IS NOT NULL THEN '"lat":' || to_json(lat) END,
+    CASE WHEN lon IS NOT NULL THEN '"lon":' || to_json(lon) END,
+    CASE WHEN incident_type IS NOT NULL THEN '"incident_type":' || to_json(incident_type) END,
+    CASE WHEN severity IS NOT NULL THEN '"severity":' || to_json(severity) END,
+    CASE WHEN call_text IS NOT NULL THEN '"call_text":' || to_json(call_text) END,
+    CASE WHEN is_raining IS NOT NULL THEN '"is_raining":' || to_json(is_raining) END,
+    CASE WHEN ambulance_id IS NOT NULL THEN '"ambulance_id":' || to_json(ambulance_id) END,
+    CASE WHEN station IS NOT NULL THEN '"station":' || to_json(station) END,
+    CASE WHEN hospital IS NOT NULL THEN '"hospital":' || to_json(hospital) END
+  ], lambda x: x IS NOT NULL), ',') || '}'"""
+
+EVENTS_JSONL_EXPORT_SQL = f"SELECT {EVENT_LINE_SQL} AS line FROM event_log WHERE event_type IS NOT NULL"
+
+KEYED_EVENT_PUBLISH_SQL = f"""
+SELECT coalesce(incident_id, ambulance_id) AS key, {EVENT_LINE_SQL} AS value FROM event_log
+WHERE event_type IS NOT NULL"""
