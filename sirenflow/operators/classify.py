@@ -27,10 +27,10 @@ MAX_WAIT_S = 30.0
 def seeded_sample(incidents: DataFrame, limit: int = 100, seed: int = 42) -> DataFrame:
     """Exactly min(limit, n) distinct incidents, repeatable for a seed, any incident eligible.
 
-    Rows are ranked by a seeded 64-bit hash of the incident id and the first
+    Rows are ranked by the MD5 digest of "<seed>:<incident id>" and the first
     `limit` are kept: a top-k that holds `limit` rows per task, never the table.
     """
-    key = F.xxhash64(F.lit(seed), F.col("incident_id"))
+    key = F.md5(F.concat(F.lit(f"{seed}:"), F.col("incident_id")))
     return (
         incidents.where(F.col("incident_id").isNotNull())
         .select("incident_id", "call_text", "incident_type", "severity", "town")

@@ -10,6 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from sirenflow.operators import classify
+from sirenflow.operators.classify import DEFAULT_MODEL, INSTRUCTIONS
 from sirenflow.plans.gold import _GOLD, _silver
 from sirenflow.sources import tables
 from sirenflow.sources.sinks import store_table, write_csv
@@ -189,3 +190,17 @@ SELECT model, 'incident_type' AS field, incident_type AS truth, pred_type AS pre
 FROM predictions GROUP BY ALL
 UNION ALL
 SELECT model, 'severity', severity, pred_severity, count(*) FROM predictions GROUP BY ALL"""
+
+SEEDED_SAMPLE_SQL = f"""{_GOLD}
+SELECT incident_id, call_text, incident_type, severity, town FROM silver WHERE incident_id IS NOT NULL
+ORDER BY md5('42:' || incident_id), incident_id LIMIT 100"""
+
+_INSTRUCTIONS_SQL = INSTRUCTIONS.replace("'", "''")
+
+CLASSIFICATION_REQUESTS_SQL = f"""{_GOLD}
+SELECT incident_id, CASE WHEN call_text IS NOT NULL THEN CAST(to_json(struct_pack(
+    model := '{DEFAULT_MODEL}', temperature := 0.0::DOUBLE, max_tokens := 60::INTEGER,
+    response_format := struct_pack(type := 'json_object'),
+    messages := [struct_pack(role := 'system', content := '{_INSTRUCTIONS_SQL}'),
+                 struct_pack(role := 'user', content := 'Call: "' || call_text || '"')])) AS VARCHAR) END AS request
+FROM silver"""
