@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sirenflow.operators import feed
 from sirenflow.sources import events as event_io
 from sirenflow.sources import tables
-from sirenflow.sources.sinks import write_lines
+from sirenflow.sources.sinks import publish_to_topic, record_topic, write_lines
 from sirenflow.session import run_dir
 
 
@@ -38,18 +38,22 @@ def events_jsonl_export(spark: SparkSession, lake: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def keyed_event_publish(spark: SparkSession, lake: str, bootstrap: str | None = None, topic: str | None = None) -> DataFrame:
-    """Messages for the event topic, keyed by incident id, else unit id.
+def keyed_event_publish(
+    spark: SparkSession, lake: str, bootstrap: str | None = None, topic: str = "dispatch.lifecycle.v1"
+) -> DataFrame:
+    """Publish the events keyed by incident id, else unit id; returns the messages as sent.
 
-    With a broker address and topic the messages are sent (Kafka connector
-    needed); the returned rows are the messages.
+    With a broker address the messages go to the Kafka topic (connector
+    needed); without one they are appended to a Parquet recording of the topic
+    under the lake root, which `recorded_topic_stream` can replay.
     """
     messages = event_io.keyed_messages(tables.event_log(spark, lake))
-    if bootstrap and topic:
-        from sirenflow.sources.sinks import publish_to_topic
-
+    if bootstrap:
         publish_to_topic(messages, bootstrap, topic)
-    return messages
+        return messages
+    path = run_dir(spark, "topic_recording")
+    record_topic(messages, path, topic)
+    return spark.read.parquet(path).select("key", "value")
 
 
 FEED_SUMMARY_SQL = """

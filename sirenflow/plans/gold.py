@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sirenflow.operators import incidents, marts
 from sirenflow.sources import tables
 from sirenflow.schema import SILVER_COLUMNS
-from sirenflow.sources.sinks import store_table
+from sirenflow.sources.sinks import publish_view, store_table
 from sirenflow.session import run_dir
 
 log = logging.getLogger("sirenflow")
@@ -277,15 +277,20 @@ def stage_funnel(spark: SparkSession, lake: str) -> DataFrame:
     return incidents.stage_funnel(_events(spark, lake))
 
 
+def _publish(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Store a gold table in a new folder and make it the current `name` view, replacing the previous one."""
+    return publish_view(store_table(df, run_dir(spark, name)), name)
+
+
 def fact_incidents(spark: SparkSession, lake: str) -> DataFrame:
     """Build and store the incident fact table; returns the stored rows."""
-    return store_table(_fact(spark, lake), run_dir(spark, "fact_incidents"))
+    return _publish(_fact(spark, lake), spark, "fct_incidents")
 
 
 def response_by_town(spark: SparkSession, lake: str) -> DataFrame:
     """Store and return the town-month response mart."""
     mart = marts.response_by_town(_fact(spark, lake))
-    return store_table(mart, run_dir(spark, "response_by_town")).orderBy(
+    return _publish(mart, spark, "response_by_town").orderBy(
         "call_month", F.desc("median_response_min"), "town"
     )
 
@@ -297,7 +302,7 @@ def response_by_town_approx(spark: SparkSession, lake: str) -> DataFrame:
 
 def golden_hour(spark: SparkSession, lake: str) -> DataFrame:
     """Store and return the monthly golden-hour mart."""
-    return store_table(marts.golden_hour(_fact(spark, lake)), run_dir(spark, "golden_hour")).orderBy("call_month")
+    return _publish(marts.golden_hour(_fact(spark, lake)), spark, "golden_hour").orderBy("call_month")
 
 
 def golden_hour_by_town(spark: SparkSession, lake: str) -> DataFrame:
@@ -307,7 +312,7 @@ def golden_hour_by_town(spark: SparkSession, lake: str) -> DataFrame:
 def station_hourly(spark: SparkSession, lake: str) -> DataFrame:
     """Store and return the station-by-hour mart."""
     mart = marts.station_hourly(_fact(spark, lake))
-    return store_table(mart, run_dir(spark, "station_hourly")).orderBy("station", "call_hour")
+    return _publish(mart, spark, "station_hourly").orderBy("station", "call_hour")
 
 
 def town_stats(spark: SparkSession, lake: str) -> DataFrame:
@@ -317,7 +322,7 @@ def town_stats(spark: SparkSession, lake: str) -> DataFrame:
 def coverage_gaps(spark: SparkSession, lake: str) -> DataFrame:
     """Store and return the ranked shortlist of poorly covered towns."""
     mart = marts.coverage_gaps(marts.town_stats(_fact(spark, lake)))
-    return store_table(mart, run_dir(spark, "coverage_gaps")).orderBy("worst_rank", "town")
+    return _publish(mart, spark, "coverage_gaps").orderBy("worst_rank", "town")
 
 
 def spike_alerts(spark: SparkSession, lake: str) -> DataFrame:

@@ -64,6 +64,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("header", True).csv(path)
 
 
+def record_topic(messages: DataFrame, path: str, topic: str) -> None:
+    """Append (key, value) messages to a Parquet recording of a topic, readable by `recorded_topic_stream`.
+
+    Offsets number the messages of this write from 0 per recording partition;
+    the timestamp is the write time.
+    """
+    numbered = messages.withColumns({"partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    numbered.select(
+        F.lit(topic).alias("topic"),
+        "partition",
+        (F.col("_id") - F.shiftleft(F.col("partition").cast("bigint"), 33)).alias("offset"),
+        F.current_timestamp().alias("timestamp"), "key", "value",
+    ).write.mode("append").parquet(path)
+
+
 def publish_to_topic(messages: DataFrame, bootstrap: str, topic: str) -> None:
     """Send (key, value) rows to a Kafka topic (needs the Spark Kafka connector)."""
     (
