@@ -74,3 +74,17 @@ def test_late_events_complete_incidents(spark, lake_small):
     before = {r.incident_id for r in gold.silver_build(spark, lake_small).collect()}
     after = {r.incident_id for r in ingest.late_event_rebuild(spark, lake_small).collect()}
     assert before <= after and len(after) > len(before)
+
+
+def test_published_events_replay_into_the_same_bronze_fields(spark, lake_small):
+    from sirenflow.schema import EVENT_FIELD_NAMES
+    from sirenflow.sources.events import keyed_messages
+    from sirenflow.sources.sinks import record_topic
+
+    events = tables.event_log(spark, lake_small).where("event_type IS NOT NULL")
+    recording = run_dir(spark, "recording")
+    record_topic(keyed_messages(events), recording, "events")
+    location = BronzeLocation(run_dir(spark, "bronze"))
+    ingest_once(recorded_topic_stream(spark, recording), location)
+    replayed = read_bronze(spark, location).select(*EVENT_FIELD_NAMES, "event_date")
+    assert_same_rows(replayed.collect(), events.select(*EVENT_FIELD_NAMES, "event_date").collect())
