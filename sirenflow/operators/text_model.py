@@ -19,6 +19,8 @@ from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sirenflow.session import checkpoint_dir
+
 
 log = logging.getLogger("sirenflow")
 
@@ -131,7 +133,9 @@ def train_and_predict(
         scored = model.transform(test).withColumn(output, decoded)
     else:
         scored = test.withColumn(output, F.lit(train_major))
-    scored = scored.select("incident_id", output, label)
+    checkpoint_dir(incidents.sparkSession)
+    scored = scored.select("incident_id", output, label).checkpoint(eager=True)
+    feats.unpersist()
     stats = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col(output) == F.col(label)).alias("hits"),
