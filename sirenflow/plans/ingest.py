@@ -70,7 +70,10 @@ feed_bronze AS (
         FROM feed_messages)
 )"""
 
-BRONZE_INGEST_SQL = f"WITH {FEED_BRONZE_CTE} SELECT * FROM feed_bronze"
+BRONZE_INGEST_SQL = f"""WITH {FEED_BRONZE_CTE}
+SELECT event_type, timezone('UTC', event_ts) AS event_ts, incident_id, town, lat, lon, incident_type, severity,
+  call_text, is_raining, ambulance_id, station, hospital, raw_json, timezone('UTC', kafka_ts) AS kafka_ts, event_date
+FROM feed_bronze"""
 
 BRONZE_INGEST_ONCE_SQL = BRONZE_INGEST_SQL
 
