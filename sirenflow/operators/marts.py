@@ -285,6 +285,29 @@ def town_daily_vs_norm(silver: DataFrame, norm_days: int = 30) -> DataFrame:
     )
 
 
+def norm_spike_alerts(
+    daily: DataFrame, ratio: float = 1.5, min_day: int = 3, min_norm: int = 10
+) -> DataFrame:
+    """Town-days whose median response exceeds `ratio` times the town's trailing norm.
+
+    Reads `town_daily_vs_norm` rows; a day needs `min_day` incidents and its
+    norm `min_norm`, so one slow call or a thin history does not alert.
+    """
+    return daily.where(
+        (F.col("day_incidents") >= min_day)
+        & (F.col("norm_incidents") >= min_norm)
+        & (F.col("day_median_min") > F.col("norm_median_min") * F.lit(ratio))
+    ).select(
+        "town",
+        "day",
+        "day_incidents",
+        "day_median_min",
+        "norm_incidents",
+        "norm_median_min",
+        F.round(F.round(F.col("day_median_min") / F.col("norm_median_min"), 6), 2).alias("ratio"),
+    )
+
+
 def lake_health(silver: DataFrame) -> DataFrame:
     """Rows and latest call date of a stored silver table; 'error' when it is empty."""
     return silver.agg(

@@ -214,6 +214,12 @@ FROM daily d LEFT JOIN days p
   ON p.town = d.town AND p.day >= d.day - INTERVAL 30 DAY AND p.day <= d.day - INTERVAL 1 DAY
 GROUP BY d.town, d.day, d.day_incidents, d.day_median_min"""
 
+NORM_SPIKE_ALERTS_SQL = f"""
+SELECT town, day, day_incidents, day_median_min, norm_incidents, norm_median_min,
+  round(round(day_median_min / norm_median_min, 6)::DECIMAL(18,6), 2)::DOUBLE AS ratio
+FROM ({TOWN_DAILY_VS_NORM_SQL})
+WHERE day_incidents >= 3 AND norm_incidents >= 10 AND day_median_min > norm_median_min * 1.5"""
+
 LAKE_HEALTH_SQL = f"""{_GOLD}
 SELECT count(*) AS row_count, max(event_date) AS latest_event_date,
   CASE WHEN count(*) = 0 THEN 'error' ELSE 'ok' END AS status FROM silver"""
@@ -358,6 +364,11 @@ def town_daily_vs_norm(spark: SparkSession, lake: str) -> DataFrame:
     return marts.town_daily_vs_norm(_silver(spark, lake))
 
 
+def norm_spike_alerts(spark: SparkSession, lake: str) -> DataFrame:
+    """Town-days far slower than the town's own previous 30 days."""
+    return marts.norm_spike_alerts(marts.town_daily_vs_norm(_silver(spark, lake)))
+
+
 def lifecycle_unpivot(spark: SparkSession, lake: str) -> DataFrame:
     """Clean incidents turned back into their five lifecycle events, for replay and backfill."""
     return incidents.lifecycle_unpivot(_silver(spark, lake))

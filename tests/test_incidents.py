@@ -178,3 +178,15 @@ def test_silver_write_counts_match_reconciliation(spark, lake_small):
     assert counts == recon
     assert stored.count() == recon["incidents_clean"]
     assert sorted(stored.collect()) == sorted(incidents.silver_incidents(events).collect())
+
+
+def test_norm_spike_alert_thresholds(spark):
+    daily = spark.createDataFrame(
+        [("A", "2026-03-31", 3, 30.0, 10, 19.9), ("B", "2026-03-31", 3, 30.0, 10, 20.0),
+         ("C", "2026-03-31", 2, 60.0, 50, 10.0), ("D", "2026-03-31", 5, 60.0, 9, 10.0),
+         ("E", "2026-03-31", 5, 60.0, 12, None)],
+        "town string, day string, day_incidents long, day_median_min double, norm_incidents long, "
+        "norm_median_min double",
+    )
+    alerts = marts.norm_spike_alerts(daily).collect()
+    assert [(a.town, a.ratio) for a in alerts] == [("A", 1.51)]
