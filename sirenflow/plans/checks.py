@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenflow.operators import incidents, marts, quality
-from sirenflow.plans.gold import _GOLD, RESPONSE_BY_TOWN_CTE
+from sirenflow.plans.gold import GOLD_CTES, RESPONSE_BY_TOWN_CTE
 from sirenflow.schema import INCIDENT_TYPES, SEVERITIES
 from sirenflow.sources import tables
 from sirenflow.sources.sinks import store_table
@@ -84,14 +84,14 @@ def validate_events(spark: SparkSession, lake: str) -> DataFrame:
     return stored.select("partition", "offset", "valid", "reason")
 
 
-CHECK_UNIQUE_SQL = f"""{_GOLD}
+CHECK_UNIQUE_SQL = f"""{GOLD_CTES}
 SELECT 'staging' AS model, incident_id, count(*) AS n FROM silver
 WHERE incident_id IS NOT NULL GROUP BY incident_id HAVING count(*) > 1
 UNION ALL
 SELECT 'fact_incidents', incident_id, count(*) FROM fact
 WHERE incident_id IS NOT NULL GROUP BY incident_id HAVING count(*) > 1"""
 
-CHECK_NOT_NULL_SQL = f"""{_GOLD}, {RESPONSE_BY_TOWN_CTE}
+CHECK_NOT_NULL_SQL = f"""{GOLD_CTES}, {RESPONSE_BY_TOWN_CTE}
 SELECT 'staging' AS model, 'incident_id' AS column_name, count(*) FILTER (WHERE incident_id IS NULL) AS null_rows
   FROM silver
 UNION ALL SELECT 'fact_incidents', 'incident_id', count(*) FILTER (WHERE incident_id IS NULL) FROM fact
@@ -102,7 +102,7 @@ UNION ALL SELECT 'fact_incidents', 'town', count(*) FILTER (WHERE town IS NULL)
 UNION ALL SELECT 'response_by_town', 'median_response_min', count(*) FILTER (WHERE median_response_min IS NULL)
   FROM response_by_town"""
 
-CHECK_ACCEPTED_VALUES_SQL = f"""{_GOLD}
+CHECK_ACCEPTED_VALUES_SQL = f"""{GOLD_CTES}
 SELECT 'severity' AS column_name, severity AS value, count(*) AS rows FROM fact
 WHERE severity IS NOT NULL AND severity NOT IN ('critical', 'serious', 'moderate', 'minor') GROUP BY severity
 UNION ALL

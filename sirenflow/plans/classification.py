@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sirenflow.operators import classify
 from sirenflow.operators.classify import DEFAULT_MODEL, INSTRUCTIONS
-from sirenflow.plans.gold import _GOLD, _silver
+from sirenflow.plans.gold import GOLD_CTES, lake_silver
 from sirenflow.sources import tables
 from sirenflow.sources.sinks import store_table, write_csv
 from sirenflow.session import run_dir
@@ -20,11 +20,11 @@ log = logging.getLogger("sirenflow")
 
 
 def seeded_sample(spark: SparkSession, lake: str, limit: int = 100, seed: int = 42) -> DataFrame:
-    return classify.seeded_sample(_silver(spark, lake), limit, seed)
+    return classify.seeded_sample(lake_silver(spark, lake), limit, seed)
 
 
 def classification_requests(spark: SparkSession, lake: str) -> DataFrame:
-    return classify.classification_requests(_silver(spark, lake))
+    return classify.classification_requests(lake_silver(spark, lake))
 
 
 def parse_replies(spark: SparkSession, lake: str) -> DataFrame:
@@ -44,7 +44,7 @@ def reply_retry_summary(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, lake: str) -> DataFrame:
-    return classify.predictions(_silver(spark, lake), tables.model_replies(spark, lake))
+    return classify.predictions(lake_silver(spark, lake), tables.model_replies(spark, lake))
 
 
 def evaluate(preds: DataFrame, out_dir: str) -> dict[str, DataFrame]:
@@ -161,21 +161,21 @@ predictions AS (
   FROM final f JOIN reply_labels l ON l.reply_id = f.reply_id JOIN silver s ON s.incident_id = f.incident_id
 )"""
 
-CLASSIFY_AND_EVALUATE_SQL = f"{_GOLD}, {PREDICTIONS_CTE} SELECT * FROM predictions"
+CLASSIFY_AND_EVALUATE_SQL = f"{GOLD_CTES}, {PREDICTIONS_CTE} SELECT * FROM predictions"
 
-CLASSIFIER_ACCURACY_SQL = f"""{_GOLD}, {PREDICTIONS_CTE}
+CLASSIFIER_ACCURACY_SQL = f"""{GOLD_CTES}, {PREDICTIONS_CTE}
 SELECT model, count(*) AS sample_size,
   count(*) FILTER (WHERE pred_type = incident_type) / count(*) AS type_accuracy,
   count(*) FILTER (WHERE pred_severity = severity) / count(*) AS severity_accuracy,
   count(*) FILTER (WHERE pred_type IS NULL) AS unparseable
 FROM predictions GROUP BY model"""
 
-PER_CLASS_ACCURACY_SQL = f"""{_GOLD}, {PREDICTIONS_CTE}
+PER_CLASS_ACCURACY_SQL = f"""{GOLD_CTES}, {PREDICTIONS_CTE}
 SELECT model, incident_type, count(*) FILTER (WHERE pred_type = incident_type) / count(*) AS accuracy,
   count(*) AS n
 FROM predictions WHERE incident_type IS NOT NULL GROUP BY model, incident_type"""
 
-TOP_CONFUSIONS_SQL = f"""{_GOLD}, {PREDICTIONS_CTE},
+TOP_CONFUSIONS_SQL = f"""{GOLD_CTES}, {PREDICTIONS_CTE},
 pairs AS (
   SELECT model, incident_type AS truth, pred_type AS predicted, count(*) AS n FROM predictions
   WHERE pred_type IS NOT NULL AND pred_type IS DISTINCT FROM incident_type GROUP BY ALL
@@ -185,19 +185,19 @@ ranked AS (
 )
 SELECT model, rank, truth, predicted, n FROM ranked WHERE rank <= 5"""
 
-CONFUSION_MATRIX_SQL = f"""{_GOLD}, {PREDICTIONS_CTE}
+CONFUSION_MATRIX_SQL = f"""{GOLD_CTES}, {PREDICTIONS_CTE}
 SELECT model, 'incident_type' AS field, incident_type AS truth, pred_type AS predicted, count(*) AS n
 FROM predictions GROUP BY ALL
 UNION ALL
 SELECT model, 'severity', severity, pred_severity, count(*) FROM predictions GROUP BY ALL"""
 
-SEEDED_SAMPLE_SQL = f"""{_GOLD}
+SEEDED_SAMPLE_SQL = f"""{GOLD_CTES}
 SELECT incident_id, call_text, incident_type, severity, town FROM silver WHERE incident_id IS NOT NULL
 ORDER BY md5('42:' || incident_id), incident_id LIMIT 100"""
 
 _INSTRUCTIONS_SQL = INSTRUCTIONS.replace("'", "''")
 
-CLASSIFICATION_REQUESTS_SQL = f"""{_GOLD}
+CLASSIFICATION_REQUESTS_SQL = f"""{GOLD_CTES}
 SELECT incident_id, CASE WHEN call_text IS NOT NULL THEN CAST(to_json(struct_pack(
     model := '{DEFAULT_MODEL}', temperature := 0.0::DOUBLE, max_tokens := 60::INTEGER,
     response_format := struct_pack(type := 'json_object'),

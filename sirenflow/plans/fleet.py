@@ -8,38 +8,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sirenflow.operators import fleet
-from sirenflow.plans.gold import _GOLD, _silver
+from sirenflow.plans.gold import GOLD_CTES, lake_silver
 from sirenflow.sources import tables
 
 
 def nearest_facility(spark: SparkSession, lake: str) -> DataFrame:
-    return fleet.nearest_facility(_silver(spark, lake), tables.hospitals(spark, lake))
+    return fleet.nearest_facility(lake_silver(spark, lake), tables.hospitals(spark, lake))
 
 
 def nearest_hospital_audit(spark: SparkSession, lake: str) -> DataFrame:
-    return fleet.nearest_hospital_audit(_silver(spark, lake), tables.hospitals(spark, lake))
+    return fleet.nearest_hospital_audit(lake_silver(spark, lake), tables.hospitals(spark, lake))
 
 
 def travel_estimate(spark: SparkSession, lake: str) -> DataFrame:
-    return fleet.travel_estimate(_silver(spark, lake), tables.stations(spark, lake))
+    return fleet.travel_estimate(lake_silver(spark, lake), tables.stations(spark, lake))
 
 
 def earliest_arrival(spark: SparkSession, lake: str, handling_min: float = 2.0) -> DataFrame:
     return fleet.earliest_arrival(
-        _silver(spark, lake), tables.fleet_units(spark, lake), tables.stations(spark, lake), handling_min
+        lake_silver(spark, lake), tables.fleet_units(spark, lake), tables.stations(spark, lake), handling_min
     )
 
 
 def attach_weather(spark: SparkSession, lake: str) -> DataFrame:
-    return fleet.attach_weather(_silver(spark, lake), tables.weather_days(spark, lake))
+    return fleet.attach_weather(lake_silver(spark, lake), tables.weather_days(spark, lake))
 
 
 def calendar_context(spark: SparkSession, lake: str) -> DataFrame:
-    return fleet.calendar_context(_silver(spark, lake))
+    return fleet.calendar_context(lake_silver(spark, lake))
 
 
 def peak_demand_context(spark: SparkSession, lake: str) -> DataFrame:
-    return fleet.peak_demand_context(_silver(spark, lake))
+    return fleet.peak_demand_context(lake_silver(spark, lake))
 
 
 def fleet_roster(spark: SparkSession, lake: str) -> DataFrame:
@@ -59,7 +59,7 @@ _SPEED = """CAST((CASE WHEN {h} BETWEEN 8 AND 11 OR {h} BETWEEN 17 AND 21 THEN 1
   WHEN {h} = 23 OR {h} BETWEEN 0 AND 5 THEN 34.0 ELSE 24.0 END)::DOUBLE
   * (CASE WHEN coalesce({rain}, false) THEN 0.65 ELSE 1.0 END)::DOUBLE AS DOUBLE)"""
 
-NEAREST_FACILITY_SQL = f"""{_GOLD},
+NEAREST_FACILITY_SQL = f"""{GOLD_CTES},
 scored AS (
   SELECT s.incident_id, h.hospital_id, h.name,
     {_KM.format(a_lat='s.lat', a_lon='s.lon', b_lat='h.lat', b_lon='h.lon')} AS km
@@ -70,7 +70,7 @@ SELECT incident_id, (min({{'km': km, 'id': hospital_id, 'name': name}})).id AS h
   (min({{'km': km, 'id': hospital_id, 'name': name}})).km AS km
 FROM scored GROUP BY incident_id"""
 
-NEAREST_HOSPITAL_AUDIT_SQL = f"""{_GOLD},
+NEAREST_HOSPITAL_AUDIT_SQL = f"""{GOLD_CTES},
 scored AS (
   SELECT s.incident_id, s.hospital, h.hospital_id, h.name,
     {_KM.format(a_lat='s.lat', a_lon='s.lon', b_lat='h.lat', b_lon='h.lon')} AS km
@@ -84,7 +84,7 @@ best AS (
 SELECT incident_id, hospital, b.name AS nearest_hospital, t.km AS taken_km, b.km AS nearest_km
 FROM best WHERE hospital <> b.name"""
 
-TRAVEL_ESTIMATE_SQL = f"""{_GOLD},
+TRAVEL_ESTIMATE_SQL = f"""{GOLD_CTES},
 j AS (
   SELECT s.incident_id, s.station, s.ts_dispatch, s.ts_scene, s.is_raining,
     {_KM.format(a_lat='st.lat', a_lon='st.lon', b_lat='s.lat', b_lon='s.lon')} AS km,
@@ -95,7 +95,7 @@ SELECT incident_id, station, km, speed_kmh, greatest(2.0, km * 1.4 / speed_kmh *
   round((epoch_us(ts_scene) // 1000000 - epoch_us(ts_dispatch) // 1000000) / 60.0, 2) AS actual_travel_min
 FROM j"""
 
-EARLIEST_ARRIVAL_SQL = f"""{_GOLD},
+EARLIEST_ARRIVAL_SQL = f"""{GOLD_CTES},
 roster AS (
   SELECT u.ambulance_id, u.lat, u.lon, timezone('UTC', u.free_at) AS free_at,
     coalesce(st.station_id, 4611686018427387904) AS station_rank,
@@ -118,7 +118,7 @@ SELECT incident_id, b.ambulance_id, b.eta_min, b.wait_min FROM (
     'ambulance_id': ambulance_id, 'wait_min': wait_min}}) AS b
   FROM scored GROUP BY incident_id)"""
 
-ATTACH_WEATHER_SQL = f"""{_GOLD}
+ATTACH_WEATHER_SQL = f"""{GOLD_CTES}
 SELECT s.incident_id, CAST(s.ts_call AS DATE) AS day, w.is_raining AS day_is_raining, w.rain_mm,
   s.is_raining AS event_is_raining
 FROM silver s LEFT JOIN weather_days w ON w.day = CAST(s.ts_call AS DATE)"""
@@ -127,9 +127,9 @@ _FLAGS = """month(ts_call) BETWEEN 4 AND 9 AS heat_season,
   month(ts_call) BETWEEN 4 AND 9 AND hour(ts_call) BETWEEN 11 AND 17 AS heat_peak,
   dayofweek(ts_call) IN (5, 6) AND (hour(ts_call) >= 20 OR hour(ts_call) <= 2) AS weekend_night"""
 
-CALENDAR_CONTEXT_SQL = f"""{_GOLD} SELECT incident_id, {_FLAGS} FROM silver"""
+CALENDAR_CONTEXT_SQL = f"""{GOLD_CTES} SELECT incident_id, {_FLAGS} FROM silver"""
 
-PEAK_DEMAND_CONTEXT_SQL = f"""{_GOLD}
+PEAK_DEMAND_CONTEXT_SQL = f"""{GOLD_CTES}
 SELECT heat_season, heat_peak, weekend_night, incident_type, count(*) AS incidents
 FROM (SELECT incident_type, {_FLAGS} FROM silver)
 GROUP BY heat_season, heat_peak, weekend_night, incident_type"""

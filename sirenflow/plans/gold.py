@@ -110,13 +110,13 @@ spike_alerts AS (
   WHERE incidents >= 5 AND (median_response_min > 20 OR pct_over_15min > 80)
 )"""
 
-_GOLD = f"WITH {BRONZE_CTE}, {STITCHED_CTE}, {SILVER_CTE}, {FACT_CTE}"
+GOLD_CTES = f"WITH {BRONZE_CTE}, {STITCHED_CTE}, {SILVER_CTE}, {FACT_CTE}"
 
 STITCH_INCIDENTS_SQL = f"""WITH {BRONZE_CTE}, {STITCHED_CTE}
 SELECT incident_id, town, lat, lon, incident_type, severity, call_text, is_raining, ambulance_id, station,
   hospital, ts_call, ts_dispatch, ts_scene, ts_depart, ts_hospital FROM stitched"""
 
-SILVER_BUILD_SQL = f"{_GOLD} SELECT * FROM silver"
+SILVER_BUILD_SQL = f"{GOLD_CTES} SELECT * FROM silver"
 
 BUILD_RECONCILIATION_SQL = f"""WITH {BRONZE_CTE}, {STITCHED_CTE}
 SELECT count(*) AS incidents_in, count(*) FILTER (WHERE passed) AS incidents_clean,
@@ -132,12 +132,12 @@ SELECT * FROM (
   SELECT 'complete', count(*) FILTER (WHERE complete) FROM gated UNION ALL
   SELECT 'passed_gate', count(*) FILTER (WHERE passed) FROM gated)"""
 
-FACT_INCIDENTS_SQL = f"{_GOLD} SELECT * FROM fact"
+FACT_INCIDENTS_SQL = f"{GOLD_CTES} SELECT * FROM fact"
 
-RESPONSE_BY_TOWN_SQL = f"""{_GOLD}, {RESPONSE_BY_TOWN_CTE}
+RESPONSE_BY_TOWN_SQL = f"""{GOLD_CTES}, {RESPONSE_BY_TOWN_CTE}
 SELECT * FROM response_by_town ORDER BY call_month, median_response_min DESC"""
 
-GOLDEN_HOUR_SQL = f"""{_GOLD}
+GOLDEN_HOUR_SQL = f"""{GOLD_CTES}
 SELECT call_month, count(*) FILTER (WHERE severity = 'critical') AS critical_incidents,
   round((100.0 * count(*) FILTER (WHERE severity = 'critical' AND total_minutes <= 60)
     / nullif(count(*) FILTER (WHERE severity = 'critical'), 0))::DECIMAL(18,6), 1)::DOUBLE AS golden_hour_pct,
@@ -145,7 +145,7 @@ SELECT call_month, count(*) FILTER (WHERE severity = 'critical') AS critical_inc
     AS median_critical_total_min
 FROM fact GROUP BY call_month ORDER BY call_month"""
 
-GOLDEN_HOUR_BY_TOWN_SQL = f"""{_GOLD}
+GOLDEN_HOUR_BY_TOWN_SQL = f"""{GOLD_CTES}
 SELECT town, count(*) FILTER (WHERE severity = 'critical') AS critical_incidents,
   round((100.0 * count(*) FILTER (WHERE severity = 'critical' AND total_minutes <= 60)
     / nullif(count(*) FILTER (WHERE severity = 'critical'), 0))::DECIMAL(18,6), 1)::DOUBLE AS golden_hour_pct,
@@ -153,22 +153,22 @@ SELECT town, count(*) FILTER (WHERE severity = 'critical') AS critical_incidents
     AS median_critical_total_min
 FROM fact GROUP BY town"""
 
-STATION_HOURLY_SQL = f"""{_GOLD}
+STATION_HOURLY_SQL = f"""{GOLD_CTES}
 SELECT station, call_hour, count(*) AS dispatches,
   round(avg(minutes_to_scene)::DECIMAL(18,6), 1)::DOUBLE AS avg_response_min,
   round(avg(total_minutes)::DECIMAL(18,6), 1)::DOUBLE AS avg_total_min
 FROM fact GROUP BY station, call_hour ORDER BY station, call_hour"""
 
-TOWN_STATS_SQL = f"{_GOLD}, {TOWN_STATS_CTE} SELECT * FROM town_stats"
+TOWN_STATS_SQL = f"{GOLD_CTES}, {TOWN_STATS_CTE} SELECT * FROM town_stats"
 
-COVERAGE_GAPS_SQL = f"""{_GOLD}, {TOWN_STATS_CTE}
+COVERAGE_GAPS_SQL = f"""{GOLD_CTES}, {TOWN_STATS_CTE}
 SELECT *, CAST(rank() OVER (ORDER BY median_response_min DESC) AS BIGINT) AS worst_rank
 FROM town_stats WHERE incidents >= 5 ORDER BY worst_rank"""
 
-SPIKE_ALERTS_SQL = f"""{_GOLD}, {TOWN_STATS_CTE}, {SPIKE_ALERTS_CTE}
+SPIKE_ALERTS_SQL = f"""{GOLD_CTES}, {TOWN_STATS_CTE}, {SPIKE_ALERTS_CTE}
 SELECT * FROM spike_alerts ORDER BY median_response_min DESC"""
 
-ALERT_DIGEST_SQL = f"""{_GOLD}, {TOWN_STATS_CTE}, {SPIKE_ALERTS_CTE},
+ALERT_DIGEST_SQL = f"""{GOLD_CTES}, {TOWN_STATS_CTE}, {SPIKE_ALERTS_CTE},
 folded AS (
   SELECT count(*) AS alert_count,
     list(printf('- %s: median %.1f min, %.1f%% over 15 min', coalesce(town, ''), median_response_min,
@@ -180,17 +180,17 @@ SELECT alert_count, alert_lines,
     AS message
 FROM folded"""
 
-WORST_TOWN_EACH_MONTH_SQL = f"""{_GOLD}, {RESPONSE_BY_TOWN_CTE},
+WORST_TOWN_EACH_MONTH_SQL = f"""{GOLD_CTES}, {RESPONSE_BY_TOWN_CTE},
 kept AS (SELECT * FROM response_by_town WHERE incidents >= 5 AND town IS NOT NULL)
 SELECT call_month, town, incidents, median_response_min FROM kept k
 WHERE median_response_min = (SELECT max(median_response_min) FROM kept m WHERE m.call_month = k.call_month)"""
 
-RESPONSE_MAP_SQL = f"""{_GOLD}, {TOWN_STATS_CTE}
+RESPONSE_MAP_SQL = f"""{GOLD_CTES}, {TOWN_STATS_CTE}
 SELECT t.town_id, t.name AS town, t.lat, t.lon, coalesce(s.incidents, 0) AS incidents,
   s.median_response_min, s.pct_over_15min
 FROM towns t LEFT JOIN town_stats s ON s.town = t.name"""
 
-WEATHER_IMPACT_SQL = f"""{_GOLD}
+WEATHER_IMPACT_SQL = f"""{GOLD_CTES}
 SELECT town,
   count(*) FILTER (WHERE coalesce(is_raining, false)) AS rainy_incidents,
   round((quantile_cont(minutes_to_scene, 0.5) FILTER (WHERE coalesce(is_raining, false)))::DECIMAL(18,6), 1)::DOUBLE
@@ -200,7 +200,7 @@ SELECT town,
     AS dry_median_min
 FROM fact WHERE town IS NOT NULL GROUP BY town"""
 
-TOWN_DAILY_VS_NORM_SQL = f"""{_GOLD},
+TOWN_DAILY_VS_NORM_SQL = f"""{GOLD_CTES},
 days AS (SELECT town, CAST(ts_call AS DATE) AS day, minutes_to_scene FROM silver WHERE town IS NOT NULL),
 daily AS (
   SELECT town, day, count(*) AS day_incidents,
@@ -220,21 +220,24 @@ SELECT town, day, day_incidents, day_median_min, norm_incidents, norm_median_min
 FROM ({TOWN_DAILY_VS_NORM_SQL})
 WHERE day_incidents >= 3 AND norm_incidents >= 10 AND day_median_min > norm_median_min * 1.5"""
 
-LAKE_HEALTH_SQL = f"""{_GOLD}
+LAKE_HEALTH_SQL = f"""{GOLD_CTES}
 SELECT count(*) AS row_count, max(event_date) AS latest_event_date,
   CASE WHEN count(*) = 0 THEN 'error' ELSE 'ok' END AS status FROM silver"""
 
 
-def _events(spark: SparkSession, lake: str) -> DataFrame:
+def lake_events(spark: SparkSession, lake: str) -> DataFrame:
+    """The lake's landed bronze events."""
     return tables.event_log(spark, lake)
 
 
-def _silver(spark: SparkSession, lake: str) -> DataFrame:
-    return incidents.silver_incidents(_events(spark, lake))
+def lake_silver(spark: SparkSession, lake: str) -> DataFrame:
+    """Clean incidents stitched from the lake's bronze (lazy; nothing is written)."""
+    return incidents.silver_incidents(lake_events(spark, lake))
 
 
-def _fact(spark: SparkSession, lake: str) -> DataFrame:
-    return incidents.fact_incidents(_silver(spark, lake))
+def lake_fact(spark: SparkSession, lake: str) -> DataFrame:
+    """The incident fact table of the lake (lazy; nothing is written)."""
+    return incidents.fact_incidents(lake_silver(spark, lake))
 
 
 def write_silver(events: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
@@ -264,23 +267,23 @@ def write_silver(events: DataFrame, path: str) -> tuple[DataFrame, dict[str, int
 
 def silver_build(spark: SparkSession, lake: str) -> DataFrame:
     """Stitch bronze into clean incidents and write the silver table; returns the stored rows."""
-    stored, _ = write_silver(_events(spark, lake), run_dir(spark, "silver"))
+    stored, _ = write_silver(lake_events(spark, lake), run_dir(spark, "silver"))
     return stored
 
 
 def stitch_incidents(spark: SparkSession, lake: str) -> DataFrame:
     """Every incident id with its earliest attributes and stage times, complete or not."""
-    return incidents.stitch_incidents(_events(spark, lake))
+    return incidents.stitch_incidents(lake_events(spark, lake))
 
 
 def build_reconciliation(spark: SparkSession, lake: str) -> DataFrame:
     """Incidents seen in bronze, kept by the gate, and dropped."""
-    return incidents.build_reconciliation(_events(spark, lake))
+    return incidents.build_reconciliation(lake_events(spark, lake))
 
 
 def stage_funnel(spark: SparkSession, lake: str) -> DataFrame:
     """Incidents reaching each stage, complete, and passing the gate."""
-    return incidents.stage_funnel(_events(spark, lake))
+    return incidents.stage_funnel(lake_events(spark, lake))
 
 
 def _publish(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
@@ -290,12 +293,12 @@ def _publish(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 
 def fact_incidents(spark: SparkSession, lake: str) -> DataFrame:
     """Build and store the incident fact table; returns the stored rows."""
-    return _publish(_fact(spark, lake), spark, "fct_incidents")
+    return _publish(lake_fact(spark, lake), spark, "fct_incidents")
 
 
 def response_by_town(spark: SparkSession, lake: str) -> DataFrame:
     """Store and return the town-month response mart."""
-    mart = marts.response_by_town(_fact(spark, lake))
+    mart = marts.response_by_town(lake_fact(spark, lake))
     return _publish(mart, spark, "response_by_town").orderBy(
         "call_month", F.desc("median_response_min"), "town"
     )
@@ -303,41 +306,41 @@ def response_by_town(spark: SparkSession, lake: str) -> DataFrame:
 
 def response_by_town_approx(spark: SparkSession, lake: str) -> DataFrame:
     """Town-month response volume with sketch-based quantiles."""
-    return marts.response_by_town_approx(_fact(spark, lake))
+    return marts.response_by_town_approx(lake_fact(spark, lake))
 
 
 def golden_hour(spark: SparkSession, lake: str) -> DataFrame:
     """Store and return the monthly golden-hour mart."""
-    return _publish(marts.golden_hour(_fact(spark, lake)), spark, "golden_hour").orderBy("call_month")
+    return _publish(marts.golden_hour(lake_fact(spark, lake)), spark, "golden_hour").orderBy("call_month")
 
 
 def golden_hour_by_town(spark: SparkSession, lake: str) -> DataFrame:
-    return marts.golden_hour_by_town(_fact(spark, lake))
+    return marts.golden_hour_by_town(lake_fact(spark, lake))
 
 
 def station_hourly(spark: SparkSession, lake: str) -> DataFrame:
     """Store and return the station-by-hour mart."""
-    mart = marts.station_hourly(_fact(spark, lake))
+    mart = marts.station_hourly(lake_fact(spark, lake))
     return _publish(mart, spark, "station_hourly").orderBy("station", "call_hour")
 
 
 def town_stats(spark: SparkSession, lake: str) -> DataFrame:
-    return marts.town_stats(_fact(spark, lake))
+    return marts.town_stats(lake_fact(spark, lake))
 
 
 def coverage_gaps(spark: SparkSession, lake: str) -> DataFrame:
     """Store and return the ranked shortlist of poorly covered towns."""
-    mart = marts.coverage_gaps(marts.town_stats(_fact(spark, lake)))
+    mart = marts.coverage_gaps(marts.town_stats(lake_fact(spark, lake)))
     return _publish(mart, spark, "coverage_gaps").orderBy("worst_rank", "town")
 
 
 def spike_alerts(spark: SparkSession, lake: str) -> DataFrame:
-    return marts.spike_alerts(marts.town_stats(_fact(spark, lake)))
+    return marts.spike_alerts(marts.town_stats(lake_fact(spark, lake)))
 
 
 def alert_digest(spark: SparkSession, lake: str, deliver=None) -> DataFrame:
     """The folded alert message; delivered through `deliver(message)` (default: the log)."""
-    digest = marts.alert_digest(marts.spike_alerts(marts.town_stats(_fact(spark, lake))))
+    digest = marts.alert_digest(marts.spike_alerts(marts.town_stats(lake_fact(spark, lake))))
     send = deliver or (lambda text: log.warning("%s", text))
     for row in digest.select("message").take(1):
         send(row["message"])
@@ -345,40 +348,40 @@ def alert_digest(spark: SparkSession, lake: str, deliver=None) -> DataFrame:
 
 
 def worst_town_each_month(spark: SparkSession, lake: str) -> DataFrame:
-    return marts.worst_town_each_month(marts.response_by_town(_fact(spark, lake)))
+    return marts.worst_town_each_month(marts.response_by_town(lake_fact(spark, lake)))
 
 
 def response_map(spark: SparkSession, lake: str) -> DataFrame:
-    return marts.response_map(tables.towns(spark, lake), marts.town_stats(_fact(spark, lake)))
+    return marts.response_map(tables.towns(spark, lake), marts.town_stats(lake_fact(spark, lake)))
 
 
 def weather_impact(spark: SparkSession, lake: str) -> DataFrame:
-    return marts.weather_impact(_fact(spark, lake))
+    return marts.weather_impact(lake_fact(spark, lake))
 
 
 def active_units_approx(spark: SparkSession, lake: str) -> DataFrame:
-    return marts.active_units_approx(_fact(spark, lake))
+    return marts.active_units_approx(lake_fact(spark, lake))
 
 
 def town_daily_vs_norm(spark: SparkSession, lake: str) -> DataFrame:
-    return marts.town_daily_vs_norm(_silver(spark, lake))
+    return marts.town_daily_vs_norm(lake_silver(spark, lake))
 
 
 def norm_spike_alerts(spark: SparkSession, lake: str) -> DataFrame:
     """Town-days far slower than the town's own previous 30 days."""
-    return marts.norm_spike_alerts(marts.town_daily_vs_norm(_silver(spark, lake)))
+    return marts.norm_spike_alerts(marts.town_daily_vs_norm(lake_silver(spark, lake)))
 
 
 def lifecycle_unpivot(spark: SparkSession, lake: str) -> DataFrame:
     """Clean incidents turned back into their five lifecycle events, for replay and backfill."""
-    return incidents.lifecycle_unpivot(_silver(spark, lake))
+    return incidents.lifecycle_unpivot(lake_silver(spark, lake))
 
 
 def lake_health(spark: SparkSession, lake: str) -> DataFrame:
     """Write silver, read it back from storage, and report its rows and latest call date."""
     return marts.lake_health(silver_build(spark, lake))
 
-LIFECYCLE_UNPIVOT_SQL = f"""{_GOLD}
+LIFECYCLE_UNPIVOT_SQL = f"""{GOLD_CTES}
 SELECT 'call_received' AS event_type, ts_call AS event_ts, incident_id, town, lat, lon, incident_type, severity,
   call_text, is_raining, NULL::VARCHAR AS ambulance_id, NULL::VARCHAR AS station, NULL::VARCHAR AS hospital FROM silver
 UNION ALL SELECT 'ambulance_dispatched', ts_dispatch, incident_id, town, lat, lon, incident_type, severity, NULL,

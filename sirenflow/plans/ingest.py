@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sirenflow.plans.gold import _GOLD, write_silver
+from sirenflow.plans.gold import GOLD_CTES, write_silver
 from sirenflow.sources import tables
 from sirenflow.session import run_dir
 from sirenflow.streaming.ingest import (
@@ -77,7 +77,7 @@ FROM feed_bronze"""
 
 BRONZE_INGEST_ONCE_SQL = BRONZE_INGEST_SQL
 
-LATE_EVENT_REBUILD_SQL = _GOLD.replace(
+LATE_EVENT_REBUILD_SQL = GOLD_CTES.replace(
     "bronze AS (SELECT * FROM event_log)",
     f"{FEED_BRONZE_CTE.strip()}, bronze AS (SELECT * FROM event_log UNION ALL SELECT * FROM feed_bronze)",
 ) + " SELECT * FROM silver"

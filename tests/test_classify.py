@@ -105,9 +105,9 @@ def test_top_confusions_rank_ties_by_label(spark):
 
 
 def test_seeded_sample_is_repeatable_and_exact(spark, lake_small):
-    from sirenflow.plans.gold import _silver
+    from sirenflow.plans.gold import lake_silver
 
-    silver = _silver(spark, lake_small)
+    silver = lake_silver(spark, lake_small)
     a = [r.incident_id for r in classify.seeded_sample(silver, 20, 42).collect()]
     b = [r.incident_id for r in classify.seeded_sample(silver, 20, 42).collect()]
     c = [r.incident_id for r in classify.seeded_sample(silver, 20, 7).collect()]

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from conftest import lifecycle, make_events
 from sirenflow.operators import dashboard, incidents
 from sirenflow.plans import daily
-from sirenflow.plans.gold import _fact
+from sirenflow.plans.gold import lake_fact
 from sirenflow.session import run_dir
 from sirenflow.sources import tables
 from sirenflow.sources.events import event_lines
 
 
 def test_empty_sets_select_nothing_and_empty_slice_has_null_stats(spark, lake_small):
-    fact = _fact(spark, lake_small)
+    fact = lake_fact(spark, lake_small)
     assert dashboard.slice_incidents(fact, severities=[]).count() == 0
     kpi = dashboard.kpi_summary(fact, types=[]).first()
     assert kpi.incidents == 0 and kpi.total_incidents == fact.count()
@@ -24,7 +24,7 @@ def test_empty_sets_select_nothing_and_empty_slice_has_null_stats(spark, lake_sm
 
 
 def test_weather_slices_partition_the_fact(spark, lake_small):
-    fact = _fact(spark, lake_small)
+    fact = lake_fact(spark, lake_small)
     rainy = dashboard.slice_incidents(fact, weather="rainy").count()
     dry = dashboard.slice_incidents(fact, weather="dry").count()
     assert rainy + dry == fact.count()
@@ -33,7 +33,7 @@ def test_weather_slices_partition_the_fact(spark, lake_small):
 
 
 def test_upper_rank_p90_brute_force(spark, lake_small):
-    fact = _fact(spark, lake_small)
+    fact = lake_fact(spark, lake_small)
     per_town = {}
     for r in fact.where("town IS NOT NULL").collect():
         per_town.setdefault(r.town, []).append(r.minutes_to_scene)
@@ -47,13 +47,13 @@ def test_upper_rank_p90_brute_force(spark, lake_small):
 
 
 def test_dense_hours_cover_the_day(spark, lake_small):
-    rows = dashboard.hourly_demand_dense(_fact(spark, lake_small)).collect()
+    rows = dashboard.hourly_demand_dense(lake_fact(spark, lake_small)).collect()
     assert [r.call_hour for r in rows] == list(range(24))
     assert all(r.avg_response_min is None for r in rows if r.incidents == 0)
 
 
 def test_heatmap_has_no_nulls(spark, lake_small):
-    grid = dashboard.station_heatmap(_fact(spark, lake_small))
+    grid = dashboard.station_heatmap(lake_fact(spark, lake_small))
     assert grid.columns == ["station"] + [f"h{h:02d}" for h in range(24)]
     nulls = grid.select(sum(F.col(c).isNull().cast("int") for c in grid.columns[1:]).alias("n")).agg(F.sum("n")).first()[0]
     assert nulls == 0
@@ -107,7 +107,7 @@ def test_daily_run_fails_on_empty_silver(spark):
 
 
 def test_dense_severity_mix_and_upper_p90(spark, lake_small):
-    fact = _fact(spark, lake_small)
+    fact = lake_fact(spark, lake_small)
     only_minor = fact.where("severity = 'minor'")
     dense = [(r.severity, r.incidents) for r in dashboard.severity_mix(only_minor, dense=True).collect()]
     assert [s for s, _ in dense] == ["critical", "serious", "moderate", "minor"]

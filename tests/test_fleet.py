@@ -5,7 +5,7 @@ from datetime import timedelta
 
 from sirenflow.functions.geo import DAY_SPEED_KMH, NIGHT_SPEED_KMH, RUSH_SPEED_KMH
 from sirenflow.operators import fleet
-from sirenflow.plans.gold import _silver
+from sirenflow.plans.gold import lake_silver
 from sirenflow.sources import tables
 
 
@@ -21,7 +21,7 @@ def _speed(hour, rain):
 
 
 def test_nearest_facility_brute_force(spark, lake_small):
-    silver = _silver(spark, lake_small)
+    silver = lake_silver(spark, lake_small)
     hosp = tables.hospitals(spark, lake_small).collect()
     got = {r.incident_id: (r.hospital_id, r.km) for r in fleet.nearest_facility(silver, tables.hospitals(spark, lake_small)).collect()}
     for inc in silver.where("lat IS NOT NULL AND lon IS NOT NULL").collect():
@@ -31,7 +31,7 @@ def test_nearest_facility_brute_force(spark, lake_small):
 
 
 def test_earliest_arrival_brute_force(spark, lake_small):
-    silver = _silver(spark, lake_small)
+    silver = lake_silver(spark, lake_small)
     units = tables.fleet_units(spark, lake_small).collect()
     station_id = {s.name: s.station_id for s in tables.stations(spark, lake_small).collect()}
     got = {r.incident_id: r for r in fleet.earliest_arrival(
@@ -94,7 +94,7 @@ def test_busy_intervals_brute_force(spark, lake_small):
 
 
 def test_chunked_fleet_gives_the_same_winners(spark, lake_small):
-    silver = _silver(spark, lake_small)
+    silver = lake_silver(spark, lake_small)
     units, stations = tables.fleet_units(spark, lake_small), tables.stations(spark, lake_small)
     whole = sorted(fleet.earliest_arrival(silver, units, stations).collect())
     chunked = sorted(fleet.earliest_arrival(silver, units, stations, chunk_rows=24).collect())
