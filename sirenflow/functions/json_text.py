@@ -7,7 +7,7 @@ into a syntax error, so "exactly one JSON object" is decided without Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,6 +25,22 @@ def strict_json_object(text: Column) -> Column:
     return F.when(single & is_object, first)
 
 
+def with_json_object(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add `name`: the VARIANT of column `text` when it is exactly one JSON object, else null.
+
+    The bracketed text is parsed once into its own column; the tests read that
+    column, so the parse is not repeated for each test.
+    """
+    closes = F.coalesce(F.regexp_like(F.col(text), F.lit(r"\}\s*$")), F.lit(False))
+    parsed = df.withColumn(f"_{name}_wrapped", F.try_parse_json(F.when(closes, F.concat(F.lit("["), F.col(text), F.lit("]")))))
+    wrapped = F.col(f"_{name}_wrapped")
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    is_object = F.try_variant_get(wrapped, "$[0]", "map<string,variant>").isNotNull()
+    return parsed.withColumn(name, F.when(single & is_object, F.try_variant_get(wrapped, "$[0]", "variant"))).drop(
+        f"_{name}_wrapped"
+    )
+
+
 def json_kind(value: Column, path: str) -> Column:
     """Type name of the JSON value at `path` ('STRING', 'BOOLEAN', 'BIGINT', 'DOUBLE', 'DECIMAL(p,s)',
     'VOID' for null, 'OBJECT<...>', 'ARRAY<...>'), or null when absent."""

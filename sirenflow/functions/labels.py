@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenflow.functions.json_text import json_string, strict_json_object
+from sirenflow.functions.json_text import json_string, strict_json_object, with_json_object
 from sirenflow.schema import INCIDENT_TYPES, SEVERITIES
 
 # Accepted synonyms of the canonical incident types (after cleaning).
@@ -96,10 +96,10 @@ def reply_labels(text: Column) -> Column:
 
 def with_reply_labels(replies: DataFrame, text: str = "reply_text", name: str = "labels") -> DataFrame:
     """Add `name` = `reply_labels(text)`, parsing each reply once before reading both labels."""
-    parsed = replies.withColumn("_obj", strict_json_object(unfence(F.col(text))))
+    parsed = with_json_object(replies.withColumn("_unfenced", unfence(F.col(text))), "_unfenced", "_obj")
     obj = F.col("_obj")
     labels = F.struct(
         normalize_type(json_string(obj, "$.incident_type")).alias("incident_type"),
         normalize_severity(json_string(obj, "$.severity")).alias("severity"),
     )
-    return parsed.withColumn(name, labels).drop("_obj")
+    return parsed.withColumn(name, labels).drop("_obj", "_unfenced")

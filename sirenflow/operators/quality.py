@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenflow.functions.json_text import is_json_number, json_kind, object_keys, strict_json_object
+from sirenflow.functions.json_text import is_json_number, json_kind, object_keys, with_json_object
 from sirenflow.operators.ordering import previous_in_sequence
 from sirenflow.schema import (
     CALL_EVENT,
@@ -166,7 +166,7 @@ def validate_events(messages: DataFrame, value: str = "value") -> DataFrame:
     numbers; is_raining a boolean; the other fields strings. Matching is exact.
     The payload is parsed once; each field's JSON type is projected once.
     """
-    parsed = messages.withColumn("_obj", strict_json_object(F.col(value)))
+    parsed = with_json_object(messages, value, "_obj")
     obj = F.col("_obj")
     typed = parsed.withColumns(
         {f"_k_{n}": json_kind(obj, f"$.{n}") for n in EVENT_FIELD_NAMES}
@@ -215,7 +215,7 @@ def schema_drift(events: DataFrame, declared: tuple[str, ...] = EVENT_FIELD_NAME
 
     Each row counts how many stored payloads (repeats included) hold the key.
     """
-    parsed = events.select(strict_json_object(F.col("raw_json")).alias("_obj"))
+    parsed = with_json_object(events.select("raw_json"), "raw_json", "_obj")
     keys = parsed.select(F.explode(F.array_distinct(object_keys(F.col("_obj")))).alias("key"))
     seen = keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
     spark = events.sparkSession

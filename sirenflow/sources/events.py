@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenflow.functions.json_text import strict_json_object
+from sirenflow.functions.json_text import with_json_object
 from sirenflow.schema import BRONZE_SCHEMA, EVENT_FIELD_NAMES, EVENT_SCHEMA
 
 # Options of the payload reader. ISO-8601 times parse with up to six fraction
@@ -28,11 +28,11 @@ def parse_events(messages: DataFrame, value: str = "value", timestamp: str = "ti
     one JSON object (empty, truncated, an array, prose, an object followed by
     stray text) gives null fields with its raw text kept.
     """
-    raw = F.col(value).cast("string")
-    parsed = F.from_json(raw, EVENT_SCHEMA, PAYLOAD_OPTIONS)
-    payload = F.when(strict_json_object(raw).isNotNull(), parsed)
+    texts = messages.select(F.col(value).cast("string").alias("raw_json"), F.col(timestamp).alias("kafka_ts"))
+    checked = with_json_object(texts, "raw_json", "_obj")
+    payload = F.when(F.col("_obj").isNotNull(), F.from_json(F.col("raw_json"), EVENT_SCHEMA, PAYLOAD_OPTIONS))
     return (
-        messages.select(payload.alias("e"), raw.alias("raw_json"), F.col(timestamp).alias("kafka_ts"))
+        checked.select(payload.alias("e"), "raw_json", "kafka_ts")
         .select(*[F.col("e").getField(n).alias(n) for n in EVENT_FIELD_NAMES], "raw_json", "kafka_ts")
         .withColumn("event_date", F.to_date("event_ts"))
         .select(*BRONZE_SCHEMA.fieldNames())
