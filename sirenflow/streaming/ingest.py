@@ -90,16 +90,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def check_pairing(spark: SparkSession, location: BronzeLocation) -> None:
-    """Refuse a fresh checkpoint on a sink that already holds committed batches.
+    """Refuse a checkpoint and a sink that do not belong together.
 
     The file sink skips batch ids it has committed before, so a new checkpoint
-    on an old sink would silently drop new data.
+    on an old sink would silently drop new data; an old checkpoint on a new
+    sink would resume after offsets whose rows were never written there.
     """
     sink_log = f"{location.data}/_spark_metadata"
-    offsets = f"{location.checkpoint}/offsets"
-    if _exists(spark, sink_log) and not _exists(spark, offsets):
+    commits = f"{location.checkpoint}/commits"
+    sink_used, checkpoint_used = _exists(spark, sink_log), _exists(spark, commits)
+    if sink_used and not checkpoint_used:
         raise RuntimeError(f"{location.data} has committed batches but {location.checkpoint} is new; "
                            "use the checkpoint that wrote them or a new bronze root")
+    if checkpoint_used and not sink_used:
+        raise RuntimeError(f"{location.checkpoint} has progress but {location.data} holds no batches; "
+                           "use the sink it wrote to or a new bronze root")
 
 
 def start_bronze_ingest(

@@ -88,3 +88,16 @@ def test_published_events_replay_into_the_same_bronze_fields(spark, lake_small):
     ingest_once(recorded_topic_stream(spark, recording), location)
     replayed = read_bronze(spark, location).select(*EVENT_FIELD_NAMES, "event_date")
     assert_same_rows(replayed.collect(), events.select(*EVENT_FIELD_NAMES, "event_date").collect())
+
+
+def test_old_checkpoint_on_new_sink_is_refused(spark, lake_small):
+    root = run_dir(spark, "bronze")
+    ingest_once(recorded_topic_stream(spark, tables.table_path(lake_small, "feed_messages")), BronzeLocation(root))
+
+    class FreshSink(BronzeLocation):
+        @property
+        def data(self):
+            return f"{self.root}/another_sink"
+
+    with pytest.raises(RuntimeError):
+        ingest_once(recorded_topic_stream(spark, tables.table_path(lake_small, "feed_messages")), FreshSink(root))
