@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 LAKE_DIR_KEY = "sirenflow.lake.dir"
+# The same setting under a name spark-submit passes on (it drops --conf keys not starting with "spark.").
+LAKE_DIR_SUBMIT_KEY = "spark.sirenflow.lake.dir"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -39,9 +41,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def lake_dir(spark: SparkSession) -> str:
     """Root folder for tables the jobs write (silver, gold, bronze copies).
 
-    `sirenflow.lake.dir` when set; otherwise a folder next to the checkpoints.
+    `sirenflow.lake.dir` (or `spark.sirenflow.lake.dir`) when set; otherwise a
+    folder next to the checkpoints.
     """
-    configured = spark.conf.get(LAKE_DIR_KEY, None)
+    configured = spark.conf.get(LAKE_DIR_KEY, None) or spark.conf.get(LAKE_DIR_SUBMIT_KEY, None)
     if configured:
         return configured.rstrip("/")
     return checkpoint_dir(spark).rstrip("/") + "/lake"
