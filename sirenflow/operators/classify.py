@@ -8,17 +8,23 @@ request building, parsing replies, joining truth, scoring) is native Spark.
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenflow.functions.labels import normalize_severity, normalize_type, with_reply_labels
 from sirenflow.schema import INCIDENT_TYPES, SEVERITIES
 
+# The classifier loop runs in Python workers: ship this module's code with the tasks, so executors
+# need only pandas and PySpark installed, not this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_MODEL = "triage-classifier"
 MAX_ATTEMPTS = 5
 MAX_WAIT_S = 30.0
