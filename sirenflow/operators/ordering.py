@@ -84,15 +84,23 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     )
 
 
+# Most group rows broadcast with the first-position table; beyond it the join is shuffled.
+MAX_BROADCAST_GROUPS = 1_000_000
+
+
 def with_position_within(df: DataFrame, group: list[str], order: list[Column], name: str = "position") -> DataFrame:
     """Number rows 1..n within each group in `order`, without sorting a whole group in one task.
 
-    Global positions over (group, order) minus the group's first position.
+    Global positions over (group, order) minus the group's first position. The
+    first positions (one row per group) are broadcast after a row-count check,
+    so a group holding a large share of the rows is never gathered by a join.
     """
     numbered = with_position(df, [F.col(g) for g in group] + order, "_global")
     firsts = numbered.groupBy(*group).agg(F.min("_global").alias("_first")).select(
         *[F.col(g).alias(f"_g_{g}") for g in group], "_first"
     )
+    if firsts.count() <= MAX_BROADCAST_GROUPS:
+        firsts = F.broadcast(firsts)
     same_group = [numbered[g].eqNullSafe(firsts[f"_g_{g}"]) for g in group]
     return (
         numbered.join(firsts, same_group)
