@@ -151,6 +151,11 @@ def classify_calls(
     context)` returns a `Reply`. `partitions` bounds how many clients call the
     endpoint at once. Store the log before scoring: calls are side effects and
     Spark may recompute a lost partition.
+
+    Each distinct request is sent once and its attempts (at most
+    `max_attempts` rows) are joined back to every key holding it; when one
+    request text is shared by a large share of the keys, adaptive execution
+    splits that skewed join partition (`spark.sql.adaptive.skewJoin.enabled`).
     """
     ctx = F.col(context) if context else F.lit(None).cast("string")
     todo = requests.where(F.col(request).isNotNull()).select(
