@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from sirenflow.functions.geo import haversine_km, speed_kmh, travel_minutes
 from sirenflow.functions.numeric import exact_minutes_between, minutes_between
-from sirenflow.operators.ordering import count_before_in_sequence
+from sirenflow.functions.numeric import round1
+from sirenflow.operators.ordering import count_before_in_sequence, previous_in_sequence
 from sirenflow.operators.quality import unit_movements
 from sirenflow.schema import DISPATCH_EVENT, RELEASE_EVENT
 
@@ -259,7 +260,30 @@ def fleet_utilisation(events: DataFrame) -> DataFrame:
         "hour_start", F.explode(F.sequence(F.date_trunc("hour", "start_ts"), last_hour, F.expr("INTERVAL 1 HOUR")))
     )
     hour_end = F.timestamp_micros(F.unix_micros("hour_start") + F.lit(3_600_000_000))
-    inside = exact_minutes_between(F.greatest("start_ts", "hour_start"), F.least("end_ts", hour_end))
+    # Whole microseconds are summed, then turned into minutes once: exact in any order.
+    inside_us = F.unix_micros(F.least("end_ts", hour_end)) - F.unix_micros(F.greatest("start_ts", "hour_start"))
     return hours.groupBy("station", "hour_start").agg(
-        F.sum(inside).alias("busy_unit_minutes"), F.count(F.lit(1)).alias("intervals")
+        (F.sum(inside_us) / F.lit(60_000_000.0)).alias("busy_unit_minutes"), F.count(F.lit(1)).alias("intervals")
+    )
+
+
+def unit_idle_gaps(events: DataFrame) -> DataFrame:
+    """Idle time of units between a release and their next busy spell, per station and day.
+
+    Each busy interval is paired with the same unit's previous one (by start
+    time, split by day with the border carried over); the gap runs from that
+    release to this dispatch and is counted at the station and date of the
+    dispatch. Overlapping spells give no gap.
+    """
+    spans = busy_intervals(events).withColumn("seq", F.struct("start_ts", "end_ts"))
+    paired = previous_in_sequence(spans, "ambulance_id", F.to_date("start_ts"), "seq")
+    gap_us = F.unix_micros("start_ts") - F.unix_micros(F.col("_prev.end_ts"))
+    gaps = paired.where(F.col("_prev").isNotNull()).select(
+        "station", F.to_date("start_ts").alias("day"), gap_us.alias("gap_us")
+    ).where(F.col("gap_us") >= 0)
+    minutes = F.col("gap_us") / F.lit(60_000_000.0)
+    return gaps.groupBy("station", "day").agg(
+        F.count(F.lit(1)).alias("gaps"),
+        (F.sum("gap_us") / F.lit(60_000_000.0)).alias("idle_minutes"),
+        round1(F.percentile(minutes, F.lit(0.5))).alias("median_gap_min"),
     )

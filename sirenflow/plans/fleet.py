@@ -50,6 +50,11 @@ def fleet_utilisation(spark: SparkSession, lake: str) -> DataFrame:
     return fleet.fleet_utilisation(tables.event_log(spark, lake))
 
 
+def unit_idle_gaps(spark: SparkSession, lake: str) -> DataFrame:
+    """Idle minutes of units between release and next dispatch, per station and day."""
+    return fleet.unit_idle_gaps(tables.event_log(spark, lake))
+
+
 # Great-circle distance in km (sphere of radius 6371 km) between (a_lat, a_lon) and (b_lat, b_lon).
 _KM = """2 * 6371.0 * asin(sqrt(pow(sin((radians({b_lat}) - radians({a_lat})) / 2), 2)
   + cos(radians({a_lat})) * cos(radians({b_lat})) * pow(sin((radians({b_lon}) - radians({a_lon})) / 2), 2)))"""
@@ -139,8 +144,8 @@ SELECT printf('AMB-%s-%d', short_code, n) AS ambulance_id, name AS station, n, l
 FROM stations, LATERAL (SELECT unnest(range(1, ambulance_count + 1)) AS n)
 WHERE ambulance_count > 0"""
 
-FLEET_UTILISATION_SQL = """
-WITH m AS (
+BUSY_INTERVALS_CTE = """
+m AS (
   SELECT ambulance_id, event_type, timezone('UTC', event_ts) AS ts, incident_id, min(station) AS station
   FROM event_log WHERE ambulance_id IS NOT NULL AND event_ts IS NOT NULL
     AND event_type IN ('ambulance_dispatched', 'ambulance_available')
@@ -159,14 +164,30 @@ spells AS (
     min(ts) AS start_ts, min(ts) FILTER (WHERE event_type = 'ambulance_available') AS end_ts
   FROM o GROUP BY ambulance_id, g
 ),
-busy AS (SELECT * FROM spells WHERE first_type = 'ambulance_dispatched' AND end_ts IS NOT NULL AND end_ts > start_ts),
+busy AS (SELECT * FROM spells WHERE first_type = 'ambulance_dispatched' AND end_ts IS NOT NULL AND end_ts > start_ts)"""
+
+FLEET_UTILISATION_SQL = f"""
+WITH {BUSY_INTERVALS_CTE},
 hours AS (
   SELECT station, start_ts, end_ts, unnest(range(date_trunc('hour', start_ts),
     date_trunc('hour', end_ts - INTERVAL 1 MICROSECOND) + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour_start
   FROM busy
 )
 SELECT station, hour_start,
-  sum((epoch_us(least(end_ts, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(start_ts, hour_start))) / 60000000.0)
+  sum(epoch_us(least(end_ts, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(start_ts, hour_start))) / 60000000.0
     AS busy_unit_minutes,
   count(*) AS intervals
 FROM hours GROUP BY station, hour_start"""
+
+UNIT_IDLE_GAPS_SQL = f"""
+WITH {BUSY_INTERVALS_CTE},
+paired AS (
+  SELECT station, start_ts, lag(end_ts) OVER (PARTITION BY ambulance_id ORDER BY start_ts, end_ts) AS prev_end FROM busy
+),
+gaps AS (
+  SELECT station, CAST(start_ts AS DATE) AS day, epoch_us(start_ts) - epoch_us(prev_end) AS gap_us
+  FROM paired WHERE prev_end IS NOT NULL AND start_ts >= prev_end
+)
+SELECT station, day, count(*) AS gaps, sum(gap_us) / 60000000.0 AS idle_minutes,
+  round(quantile_cont(gap_us / 60000000.0, 0.5)::DECIMAL(18,6), 1)::DOUBLE AS median_gap_min
+FROM gaps GROUP BY station, day"""
