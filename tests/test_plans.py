@@ -61,3 +61,17 @@ def test_global_numbering_never_shuffles_rows_to_one_task(spark, lake_small):
         if "SinglePartition" in text:
             inputs = [line for line in lines if line.startswith("Input")][0]
             assert "_pid" in inputs and "_n" in inputs and "event_ts" not in inputs
+
+
+def test_unit_sequences_are_windowed_by_unit_and_day(spark, lake_small):
+    from sirenflow.operators import quality
+
+    events = tables.event_log(spark, lake_small)
+    for df in (quality.audit_double_booking(events), fleet.fleet_utilisation(events)):
+        windows = [lines for name, lines in _sections(_plan(df)) if name.startswith("Window")]
+        assert windows
+        for lines in windows:
+            inputs = [line for line in lines if line.startswith("Input")][0]
+            arguments = " ".join(line for line in lines if line.startswith("Arguments"))
+            if "event_type" in inputs:
+                assert "_chunk" in arguments.split("windowspecdefinition(")[1]
