@@ -52,15 +52,29 @@ class BronzeLocation:
         return f"{self.root.rstrip('/')}/_checkpoint"
 
 
-def topic_stream(spark: SparkSession, bootstrap: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
-    """Subscribe to a Kafka topic from the earliest offset (value as text, broker timestamp)."""
+def topic_stream(
+    spark: SparkSession,
+    bootstrap: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
+    """Subscribe to a Kafka topic from the earliest offset (value as text, broker timestamp).
+
+    `max_offsets_per_trigger` bounds each micro-batch, so draining a long
+    backlog (also with `available_now`) runs as several bounded batches.
+    """
     use_utc(spark)
-    return (
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .load()
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return (
+        reader.load()
         .selectExpr("topic", "partition", "offset", "timestamp", "CAST(key AS STRING) AS key",
                     "CAST(value AS STRING) AS value")
     )
