@@ -43,7 +43,8 @@ def reply_retry_summary(spark: SparkSession, lake: str) -> DataFrame:
     return classify.reply_retry_summary(tables.model_replies(spark, lake))
 
 
-def _predictions(spark: SparkSession, lake: str) -> DataFrame:
+def lake_predictions(spark: SparkSession, lake: str) -> DataFrame:
+    """Final classifier replies of the lake joined to the true labels of its clean incidents."""
     return classify.predictions(lake_silver(spark, lake), tables.model_replies(spark, lake))
 
 
@@ -64,23 +65,23 @@ def evaluate(preds: DataFrame, out_dir: str) -> dict[str, DataFrame]:
 
 def classify_and_evaluate(spark: SparkSession, lake: str) -> DataFrame:
     """Final replies joined to truth: stored, written as CSV and scored; returns the predictions."""
-    return evaluate(_predictions(spark, lake), run_dir(spark, "evaluation"))["predictions"]
+    return evaluate(lake_predictions(spark, lake), run_dir(spark, "evaluation"))["predictions"]
 
 
 def classifier_accuracy(spark: SparkSession, lake: str) -> DataFrame:
-    return classify.classifier_accuracy(_predictions(spark, lake))
+    return classify.classifier_accuracy(lake_predictions(spark, lake))
 
 
 def per_class_accuracy(spark: SparkSession, lake: str) -> DataFrame:
-    return classify.per_class_accuracy(_predictions(spark, lake))
+    return classify.per_class_accuracy(lake_predictions(spark, lake))
 
 
 def top_confusions(spark: SparkSession, lake: str) -> DataFrame:
-    return classify.top_confusions(_predictions(spark, lake))
+    return classify.top_confusions(lake_predictions(spark, lake))
 
 
 def confusion_matrix(spark: SparkSession, lake: str) -> DataFrame:
-    return classify.confusion_matrix(_predictions(spark, lake))
+    return classify.confusion_matrix(lake_predictions(spark, lake))
 
 
 # Canonical label of a raw type / severity text, as a DuckDB expression over `raw_label`.

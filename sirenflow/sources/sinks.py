@@ -60,8 +60,20 @@ def write_json_records(df: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write rows as CSV files with a header row."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    """Write rows as CSV files with a header row, text kept exactly.
+
+    Spark's CSV writer trims white space around values by default; that is
+    turned off, and every field is quoted so line breaks inside texts survive
+    (read back with `multiLine`).
+    """
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("quoteAll", True)
+        .csv(path)
+    )
 
 
 def record_topic(messages: DataFrame, path: str, topic: str) -> None:
