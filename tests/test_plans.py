@@ -75,3 +75,17 @@ def test_unit_sequences_are_windowed_by_unit_and_day(spark, lake_small):
             arguments = " ".join(line for line in lines if line.startswith("Arguments"))
             if "event_type" in inputs:
                 assert "_chunk" in arguments.split("windowspecdefinition(")[1]
+
+
+def test_silver_reads_prune_date_folders(spark, lake_small):
+    from sirenflow.plans.gold import write_silver
+    from sirenflow.session import run_dir
+
+    path = run_dir(spark, "silver")
+    stored, _ = write_silver(tables.event_log(spark, lake_small), path)
+    bounded = tables.read_silver(spark, path, first_day="2026-03-01", last_day="2026-03-31")
+    days = {r.event_date.isoformat() for r in bounded.select("event_date").distinct().collect()}
+    assert days and all("2026-03-01" <= d <= "2026-03-31" for d in days)
+    assert bounded.count() == stored.where("event_date BETWEEN '2026-03-01' AND '2026-03-31'").count()
+    scan = [lines for name, lines in _sections(_plan(bounded)) if name.startswith("Scan parquet")][0]
+    assert any(line.startswith("PartitionFilters") and "event_date" in line for line in scan)
