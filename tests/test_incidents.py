@@ -190,3 +190,11 @@ def test_norm_spike_alert_thresholds(spark):
     )
     alerts = marts.norm_spike_alerts(daily).collect()
     assert [(a.town, a.ratio) for a in alerts] == [("A", 1.51)]
+
+
+def test_lake_health_reports_empty_silver_as_error(spark):
+    empty = silver_of(spark, NORMAL).where(F.lit(False))
+    row = marts.lake_health(empty).first()
+    assert (row.row_count, row.latest_event_date, row.status) == (0, None, "error")
+    row = marts.lake_health(silver_of(spark, NORMAL)).first()
+    assert (row.row_count, str(row.latest_event_date), row.status) == (1, "2026-01-01", "ok")
