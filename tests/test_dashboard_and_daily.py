@@ -117,3 +117,14 @@ def test_dense_severity_mix_and_upper_p90(spark, lake_small):
 
     want = round(round(values[math.ceil(0.9 * (len(values) - 1))], 6) + 1e-12, 1)
     assert dashboard.kpi_summary(fact, p90="upper").first().p90_response_min == want
+
+
+def test_response_bands_default_and_explicit_highlight(spark):
+    stats = spark.createDataFrame(
+        [("Beta", 25.0), ("Alpha", 25.0), ("Gamma", 20.0), ("Delta", 20.1), (None, 99.0)],
+        "town string, median_response_min double",
+    )
+    bands = {r.town: r.band for r in dashboard.response_bands(stats).collect()}
+    assert bands == {"Alpha": "highlighted", "Beta": "slow", "Gamma": "fine", "Delta": "slow"}
+    chosen = {r.town: r.band for r in dashboard.response_bands(stats, highlighted="Gamma").collect()}
+    assert chosen == {"Alpha": "slow", "Beta": "slow", "Gamma": "highlighted", "Delta": "slow"}
