@@ -128,3 +128,10 @@ def test_response_bands_default_and_explicit_highlight(spark):
     assert bands == {"Alpha": "highlighted", "Beta": "slow", "Gamma": "fine", "Delta": "slow"}
     chosen = {r.town: r.band for r in dashboard.response_bands(stats, highlighted="Gamma").collect()}
     assert chosen == {"Alpha": "slow", "Beta": "slow", "Gamma": "highlighted", "Delta": "slow"}
+
+
+def test_severity_mix_order_and_shares(spark):
+    rows = [("minor",)] * 2 + [("critical",)] + [("Severe",)] + [("URGENT",)] + [(None,)] * 3
+    fact = spark.createDataFrame(rows, "severity string")
+    mix = [(r.severity, r.incidents, r.pct) for r in dashboard.severity_mix(fact).collect()]
+    assert mix == [("critical", 1, 20.0), ("minor", 2, 40.0), ("Severe", 1, 20.0), ("URGENT", 1, 20.0)]
