@@ -135,3 +135,13 @@ def test_severity_mix_order_and_shares(spark):
     fact = spark.createDataFrame(rows, "severity string")
     mix = [(r.severity, r.incidents, r.pct) for r in dashboard.severity_mix(fact).collect()]
     assert mix == [("critical", 1, 20.0), ("minor", 2, 40.0), ("Severe", 1, 20.0), ("URGENT", 1, 20.0)]
+
+
+def test_heatmap_cells_match_plain_counts(spark, lake_small):
+    fact = _fact(spark, lake_small)
+    counts = {}
+    for r in fact.where("station IS NOT NULL").select("station", "call_hour").collect():
+        counts[(r.station, r.call_hour)] = counts.get((r.station, r.call_hour), 0) + 1
+    for row in dashboard.station_heatmap(fact).collect():
+        for h in range(24):
+            assert row[f"h{h:02d}"] == counts.get((row.station, h), 0)
