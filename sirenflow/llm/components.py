@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from sirenflow.session import checkpoint_dir
 
+# Links that one task holds, about.
+LINKS = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of `edges` (columns a, b of type long); component is its smallest node.
@@ -28,14 +31,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while (state := _state(links)) != before:
         before = state
+        # Links get fewer with each round; so do the tasks and files that hold them.
+        parts = 1 + state[0] // LINKS
+        links = links.coalesce(parts)
         both = links.union(links.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")).checkpoint()
+        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")).coalesce(parts).checkpoint()
         large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        large = large.checkpoint()
+        large = large.coalesce(parts).checkpoint()
         # Each node now links to the minima of its neighbourhoods: few, so its links need no splitting.
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
-        links = small.union(lowest.select("a", F.col("low").alias("b"))).distinct().checkpoint()
+        links = small.union(lowest.select("a", F.col("low").alias("b"))).distinct().coalesce(parts).checkpoint()
     roots = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         roots.select("node", F.col("node").alias("component"))
