@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from sirenflow.session import checkpoint_dir
 
+# A tag ends before the next one at the latest, and nothing is tried twice, so that broken pages take no longer.
+_ATTRIBUTES = r"""(?:[^<>"']|"[^"]*"|'[^']*'|["'])*+"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|svg|iframe|object|canvas|textarea|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|\Z)|<[!?][^<>]*>"
+    rf"|<(script|style|noscript|template|svg|iframe|object|canvas|textarea|title)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/<>]*+)({_ATTRIBUTES})>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
