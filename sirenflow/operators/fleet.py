@@ -1,14 +1,14 @@
 """Fleet and geography: nearest hospitals, drive times, earliest arrival, weather and calendar context.
 
-Small dimensions (hospitals, stations, units) are packed into one array value
-(a scalar subquery) after a size check, and each incident scores every entry
+Hospitals and the units that can win are packed into array values (scalar
+subqueries), and each incident scores every entry
 inside one column expression: no join, no shuffle, and no row per
 (incident, entry) pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenflow.functions.geo import haversine_km, speed_kmh, travel_minutes
@@ -18,32 +18,35 @@ from sirenflow.operators.ordering import count_before_in_sequence, previous_in_s
 from sirenflow.operators.quality import unit_movements
 from sirenflow.schema import DISPATCH_EVENT, RELEASE_EVENT
 
-# Largest dimension packed into an expression; larger tables are refused rather than shipped.
-MAX_PACKED_ROWS = 50_000
+# Rows of a dimension that one packed value holds; larger dimensions make several values.
+PACKED_ROWS = 50_000
 
 
-def pack_dimension(dim: DataFrame, columns: list[str], max_rows: int = MAX_PACKED_ROWS) -> Column:
-    """A small dimension as one array-of-structs value (a scalar subquery Spark evaluates once).
+def pack_dimension(dim: DataFrame, columns: list[str], rows: int = PACKED_ROWS) -> Column:
+    """A dimension as an array of arrays of structs (scalar subqueries that Spark evaluates once).
 
-    The table's row count is checked first: only a table of proven small size
-    is folded into a value that every task receives.
+    Rows are dealt to the inner arrays by a hash, about `rows` to each.
     """
-    n = dim.count()
-    if n > max_rows:
-        raise ValueError(f"dimension has {n} rows, more than the {max_rows} that may be packed")
-    return dim.select(F.collect_list(F.struct(*columns)).alias("_packed")).scalar()
+    parts = 1 + dim.count() // rows
+    keyed = dim.withColumn("_part", F.pmod(F.xxhash64(*columns), F.lit(parts)))
+    packed = F.collect_list(F.struct(*columns)).alias("_packed")
+    return F.array(*[keyed.where(F.col("_part") == part).select(packed).scalar() for part in range(parts)])
+
+
+def _least(packed: str, score) -> Column:
+    """The least `score` over all entries of a packed dimension."""
+    return F.array_min(F.transform(F.col(packed), lambda part: F.array_min(F.transform(part, score))))
 
 
 def _nearest(hospitals: Column, lat: Column, lon: Column) -> Column:
-    scored = F.transform(
-        F.col("_hospitals"),
+    return _least(
+        "_hospitals",
         lambda h: F.struct(
             haversine_km(lat, lon, h["lat"], h["lon"]).alias("km"),
             h["hospital_id"].alias("hospital_id"),
             h["name"].alias("name"),
         ),
     )
-    return F.array_min(scored)
 
 
 def nearest_facility(incidents: DataFrame, hospitals: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def nearest_hospital_audit(incidents: DataFrame, hospitals: DataFrame) -> DataFr
     best = _nearest(packed, F.col("lat"), F.col("lon"))
     named = F.array_min(
         F.transform(
-            F.filter(F.col("_hospitals"), lambda h: h["name"] == F.col("hospital")),
+            F.filter(F.flatten("_hospitals"), lambda h: h["name"] == F.col("hospital")),
             lambda h: F.struct(h["hospital_id"].alias("id"), haversine_km(F.col("lat"), F.col("lon"), h["lat"], h["lon"]).alias("km")),
         )
     )
@@ -87,14 +90,12 @@ def nearest_hospital_audit(incidents: DataFrame, hospitals: DataFrame) -> DataFr
 def travel_estimate(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Expected drive minutes from the dispatching station next to the actual minutes.
 
-    The station dimension is joined by exact name after a size check
-    (broadcast); incidents whose station is unknown are left out.
+    Stations are joined by exact name; incidents whose station is unknown are
+    left out.
     """
-    if stations.count() > MAX_PACKED_ROWS:
-        raise ValueError("station table too large to broadcast")
     st = stations.select(F.col("name").alias("station"), F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
     located = incidents.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    joined = located.join(F.broadcast(st), "station")
+    joined = located.join(st, "station")
     km = haversine_km(F.col("s_lat"), F.col("s_lon"), F.col("lat"), F.col("lon"))
     speed = speed_kmh(F.hour("ts_dispatch"), F.col("is_raining"))
     return joined.withColumns({"km": km, "speed_kmh": speed}).select(
@@ -107,26 +108,39 @@ def travel_estimate(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def _candidates(roster: DataFrame) -> DataFrame:
+    """The units that can reach some call first; each other one is beaten by a unit at the same place.
+
+    Of units free when a call is ready, the first in roster order wins: it is
+    free earlier than all units before it. Of units that the call has to wait
+    for, drive times differ by clock hour only, so the first one free in its
+    hour wins.
+    """
+    place = ["station_rank", "lat", "lon"]
+    free = F.coalesce("free_at", F.timestamp_seconds(F.lit(0)))
+    before = Window.partitionBy(place).orderBy("unit_n", "ambulance_id").rowsBetween(Window.unboundedPreceding, -1)
+    in_hour = Window.partitionBy(*place, F.date_trunc("hour", free)).orderBy(free, "unit_n", "ambulance_id")
+    ranked = roster.withColumns({"_before": F.min(free).over(before), "_nth": F.row_number().over(in_hour)})
+    return ranked.where(F.col("_before").isNull() | (free < F.col("_before")) | (F.col("_nth") == 1)).drop("_before", "_nth")
+
+
 def earliest_arrival(
     incidents: DataFrame,
     units: DataFrame,
     stations: DataFrame,
     handling_min: float = 2.0,
-    chunk_rows: int = MAX_PACKED_ROWS,
+    chunk_rows: int = PACKED_ROWS,
 ) -> DataFrame:
     """For each located call, the unit that could reach it first given a fixed availability snapshot.
 
     Each call is scored alone against every unit: dispatch is the later of call
     plus handling time and the unit's free time; travel uses the speed at the
     dispatch hour and the call's rain flag. Ties go to roster order (station id,
-    then unit number). The fleet is scored as one packed value when it is
-    small enough, else in hash chunks of at most `chunk_rows` units whose
-    winners are merged per call.
+    then unit number). Only the units of each station that can win are scored
+    (see `_candidates`), so the work per call hardly grows with the fleet.
     """
-    if stations.count() > MAX_PACKED_ROWS:
-        raise ValueError("station table too large to broadcast")
     roster = units.join(
-        F.broadcast(stations.select(F.col("name").alias("station"), "station_id")), "station", "left"
+        stations.select(F.col("name").alias("station"), "station_id"), "station", "left"
     ).select(
         "ambulance_id",
         "lat",
@@ -152,37 +166,17 @@ def earliest_arrival(
         )
 
     calls = incidents.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & call.isNotNull())
-    fleet_size = roster.count()
-    chunks = max(1, -(-fleet_size // (chunk_rows // 2)))
-    if chunks == 1:
-        packed = pack_dimension(roster, roster.columns, chunk_rows)
-        best = calls.withColumn("_units", packed).select(
-            "incident_id", F.array_min(F.transform(F.col("_units"), score)).alias("b")
-        )
-    else:
-        # A fleet too large for one value is scored in hash chunks; the per-chunk winners are merged.
-        keyed = roster.withColumn("_chunk", F.pmod(F.xxhash64("ambulance_id"), F.lit(chunks)))
-        parts = [
-            calls.withColumn(
-                "_units", pack_dimension(keyed.where(F.col("_chunk") == c).drop("_chunk"), roster.columns, chunk_rows)
-            ).select("incident_id", F.array_min(F.transform(F.col("_units"), score)).alias("b"))
-            for c in range(chunks)
-        ]
-        merged = parts[0]
-        for part in parts[1:]:
-            merged = merged.unionByName(part)
-        best = merged.groupBy("incident_id").agg(F.min("b").alias("b"))
+    packed = pack_dimension(_candidates(roster), roster.columns, chunk_rows)
+    best = calls.withColumn("_units", packed).select("incident_id", _least("_units", score).alias("b"))
     return best.select("incident_id", "b.ambulance_id", "b.eta_min", "b.wait_min")
 
 
 def attach_weather(incidents: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each incident with the rain record of its calendar day (a broadcast, size-checked join)."""
-    if weather.count() > MAX_PACKED_ROWS:
-        raise ValueError("weather table too large to broadcast")
+    """Each incident with the rain record of its calendar day."""
     days = weather.select("day", F.col("is_raining").alias("day_is_raining"), "rain_mm")
     return (
         incidents.select("incident_id", F.to_date("ts_call").alias("day"), F.col("is_raining").alias("event_is_raining"))
-        .join(F.broadcast(days), "day", "left")
+        .join(days, "day", "left")
         .select("incident_id", "day", "day_is_raining", "rain_mm", "event_is_raining")
     )
 

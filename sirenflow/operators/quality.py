@@ -97,10 +97,10 @@ def _blank(col: Column) -> Column:
 def audit_calls(events: DataFrame, lat_box=AREA_LAT, lon_box=AREA_LON) -> DataFrame:
     """Calls with a bad label, empty text or town, or a position outside the service area.
 
-    Calls with the same raw payload count once. `reasons` lists the failed
-    rules in a fixed order.
+    Failing calls with the same raw payload count once, by the smallest of
+    their rows. `reasons` lists the failed rules in a fixed order.
     """
-    calls = events.where(F.col("event_type") == CALL_EVENT).dropDuplicates(["raw_json"])
+    calls = events.where(F.col("event_type") == CALL_EVENT)
     inside = (
         (F.col("lat") > lat_box[0]) & (F.col("lat") < lat_box[1])
         & (F.col("lon") > lon_box[0]) & (F.col("lon") < lon_box[1])
@@ -116,6 +116,8 @@ def audit_calls(events: DataFrame, lat_box=AREA_LAT, lon_box=AREA_LON) -> DataFr
     return (
         calls.select("raw_json", "incident_id", "event_ts", reasons.alias("reasons"))
         .where(F.size("reasons") > 0)
+        .groupBy("raw_json").agg(F.min(F.struct("incident_id", "event_ts", "reasons")).alias("row"))
+        .select("raw_json", "row.*")
     )
 
 

@@ -125,7 +125,7 @@ WHERE stages <> ['call_received', 'ambulance_dispatched', 'arrived_on_scene', 'd
 
 AUDIT_CALLS_SQL = r"""
 WITH c AS (
-  SELECT DISTINCT ON (raw_json) raw_json, incident_id, timezone('UTC', event_ts) AS event_ts, incident_type,
+  SELECT raw_json, incident_id, timezone('UTC', event_ts) AS event_ts, incident_type,
     severity, call_text, town, lat, lon
   FROM event_log WHERE event_type = 'call_received'
 ),
@@ -139,7 +139,8 @@ r AS (
     CASE WHEN NOT coalesce(lat > 24.7 AND lat < 25.2 AND lon > 66.8 AND lon < 67.4, false) THEN 'outside_area' END
   ], lambda x: x IS NOT NULL) AS reasons FROM c
 )
-SELECT * FROM r WHERE len(reasons) > 0"""
+SELECT DISTINCT ON (raw_json) * FROM r WHERE len(reasons) > 0
+ORDER BY raw_json, incident_id NULLS FIRST, event_ts NULLS FIRST, reasons"""
 
 AUDIT_DOUBLE_BOOKING_SQL = """
 WITH m AS (

@@ -135,3 +135,11 @@ ALERT_PCT_OVER = 80.0  # a share over 15 minutes strictly over this alerts
 MIN_TOWN_INCIDENTS = 5  # support needed before a town is ranked or alerted
 GOLDEN_HOUR_MIN = 60.0  # call to hospital within this (inclusive) is in the golden hour
 CRITICAL = "critical"
+
+# Types of the stored silver table.
+SILVER_SCHEMA = (
+    "incident_id string, town string, lat double, lon double, incident_type string, severity string, call_text string, "
+    "is_raining boolean, ambulance_id string, station string, hospital string, ts_call timestamp, ts_dispatch timestamp, "
+    "ts_scene timestamp, ts_depart timestamp, ts_hospital timestamp, minutes_to_dispatch double, minutes_to_scene double, "
+    "minutes_on_scene double, minutes_to_hospital double, total_minutes double, event_date date"
+)

@@ -13,8 +13,12 @@ LAKE_DIR_SUBMIT_KEY = "spark.sirenflow.lake.dir"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session zone to UTC: stored times are UTC wall-clock instants."""
+    """Pin the session zone to UTC: stored times are UTC wall-clock instants.
+
+    JSON objects that repeat a key stay readable; the last value counts.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

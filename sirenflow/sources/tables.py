@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sirenflow.schema import SILVER_COLUMNS
+from sirenflow.schema import SILVER_COLUMNS, SILVER_SCHEMA
 from sirenflow.session import use_utc
 
 # Dimension tables are small and fixed in size; operators may broadcast them after a size check.
@@ -62,11 +62,11 @@ def weather_days(spark: SparkSession, lake: str) -> DataFrame:
 def read_silver(spark: SparkSession, path: str, first_day=None, last_day=None) -> DataFrame:
     """Read a silver table written by `write_silver`, optionally pruned to call dates.
 
-    `event_date` comes from the partition folders; date bounds prune folders
+    An empty table holds no files, so the schema is given. `event_date` comes from the partition folders; date bounds prune folders
     before any file is opened.
     """
     use_utc(spark)
-    df = spark.read.parquet(path)
+    df = spark.read.schema(SILVER_SCHEMA).parquet(path)
     if first_day is not None:
         df = df.where(df.event_date >= first_day)
     if last_day is not None:
