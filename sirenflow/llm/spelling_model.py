@@ -33,7 +33,7 @@ from sirenflow.session import checkpoint_dir
 
 ORDER = 6
 # Contexts that at least one in so many bytes follows are kept: so many for each length at most.
-CONTEXTS = 1_000_000
+CONTEXTS = 500_000
 FREQUENT = 100_000
 _END = b""
 _OTHER = (np.nan, np.nan, np.nan)
@@ -172,12 +172,13 @@ def train_trie(words: DataFrame) -> list[Level]:
     grams = grams.withColumn("context", F.shiftright("gram", 8)).checkpoint()
     all_bytes = grams.where("length = 0").agg(F.sum("n")).first()[0] or 0
     frequent = grams.groupBy("length", "context").agg(F.sum("n").alias("total")).where(F.col("total") * CONTEXTS >= all_bytes)
-    kept = grams.join(frequent, ["length", "context"], "left_semi").select("length", "gram", "n").toPandas()
+    kept = grams.join(frequent, ["length", "context"], "left_semi").select("length", "gram", "n").toArrow()
+    lengths, grams_kept, counts = (kept[c].to_numpy() for c in ("length", "gram", "n"))
     found = {}
-    for length, part in kept.groupby("length"):
-        keys = part["gram"].to_numpy().astype(np.int64).view(np.uint64)
+    for length in np.unique(lengths).tolist():
+        keys = grams_kept[lengths == length].view(np.uint64)
         order = np.argsort(keys)
-        found[length] = keys[order], part["n"].to_numpy(float)[order]
+        found[length] = keys[order], counts[lengths == length][order].astype(float)
     return build_trie(found)
 
 
@@ -210,9 +211,11 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     scored = counted.mapInArrow(score, "word binary, key long, n long, score double").checkpoint()
     total, kinds = scored.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     total = total or 0
-    frequent = spark.sparkContext.broadcast({
-        bytes(r["word"]): (r["n"] > 0, np.log10(r["n"] + 1), r["score"]) for r in scored.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    })
+    top = scored.orderBy(F.desc("n"), "word").limit(FREQUENT).select(
+        "word", (F.col("n") > 0).cast("double"), F.log10(F.col("n") + 1), "score"
+    ).toArrow()
+    words, *values = (column.to_pylist() for column in top.columns)
+    frequent = spark.sparkContext.broadcast(dict(zip(words, zip(*values))))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per text, one row of the sums over frequent words, and one row per other word."""

@@ -73,8 +73,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = 8000, features: int =
     def found(text: pd.Series) -> pd.Series:
         return pd.Series([present(t, used) for t in text])
 
-    rows_found = texts.select("label", found("text").alias("grams")).toPandas()
-    return _fit(rows_found["label"].to_numpy(), rows_found["grams"].tolist(), ratios)
+    rows_found = texts.select("label", found("text").alias("grams")).toArrow().combine_chunks()
+    grams = [part for chunk in rows_found["grams"].chunks for part in np.split(chunk.values.to_numpy(), chunk.offsets.to_numpy()[1:-1])]
+    return _fit(rows_found["label"].to_numpy(), grams, ratios)
 
 
 def _fit(labels: np.ndarray, grams: list[np.ndarray], ratios: np.ndarray, steps: int = 400) -> ToxicityModel:
