@@ -28,6 +28,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DEFAULT_MODEL = "triage-classifier"
 MAX_ATTEMPTS = 5
 MAX_WAIT_S = 30.0
+REQUEST_TIMEOUT_S = 30.0
+
+
+class RequestRejected(RuntimeError):
+    """The model refused a request in a way that no further attempt can mend (a wrong key, say)."""
 
 
 def seeded_sample(incidents: DataFrame, limit: int = 100, seed: int = 42) -> DataFrame:
@@ -97,11 +102,10 @@ def is_retryable(status: int | None) -> bool:
 
 
 def retry_wait(status: int | None, attempt: int, retry_after: float | None) -> float:
-    """Seconds to wait before the next attempt: Retry-After for 429 (else 2^attempt), 2^attempt for
-    server errors, never more than 30."""
+    """Seconds to wait after an attempt: what a 429 asks for, else 1, 2, 4, 8 and so on; never more than 30."""
     if status == 429 and retry_after is not None:
         return min(float(retry_after), MAX_WAIT_S)
-    return min(float(2**attempt), MAX_WAIT_S)
+    return min(float(2 ** (attempt - 1)), MAX_WAIT_S)
 
 
 def call_with_retries(
@@ -109,11 +113,13 @@ def call_with_retries(
     max_attempts: int = MAX_ATTEMPTS,
     sleep: Callable[[float], None] = time.sleep,
     now: Callable[[], float] = time.time,
+    stop_on_rejection: bool = False,
 ) -> list[tuple[int, float, int | None, str | None]]:
     """Attempts of one request as (attempt, requested_at epoch seconds, status, text).
 
     Stops at the first 200, at a status that is not retried, or after `max_attempts`.
-    A transport error counts as a retryable attempt with no status.
+    A transport error or timeout counts as a retryable attempt with no status.
+    With `stop_on_rejection`, a status that is not retried raises RequestRejected.
     """
     attempts = []
     for attempt in range(1, max_attempts + 1):
@@ -123,6 +129,8 @@ def call_with_retries(
         except (OSError, TimeoutError):
             reply = Reply(status=None)
         attempts.append((attempt, started, reply.status, reply.text if reply.status == 200 else None))
+        if stop_on_rejection and reply.status != 200 and not is_retryable(reply.status):
+            raise RequestRejected(f"the model answered with status {reply.status}")
         if reply.status == 200 or not is_retryable(reply.status) or attempt == max_attempts:
             break
         sleep(retry_wait(reply.status, attempt, reply.retry_after))
@@ -130,7 +138,7 @@ def call_with_retries(
 
 
 ATTEMPT_SCHEMA = (
-    "key string, model string, attempt int, requested_at timestamp, http_status int, reply_text string"
+    "_request bigint, model string, attempt int, requested_at timestamp, http_status int, reply_text string"
 )
 
 
@@ -138,35 +146,26 @@ def classify_calls(
     requests: DataFrame,
     client_factory: Callable[[], object],
     model: str = DEFAULT_MODEL,
-    key: str = "incident_id",
-    request: str = "request",
-    context: str | None = None,
     max_attempts: int = MAX_ATTEMPTS,
     sleep: Callable[[float], None] = time.sleep,
     partitions: int | None = None,
+    stop_on_rejection: bool = True,
+    timeout: float = REQUEST_TIMEOUT_S,
 ) -> DataFrame:
-    """Send requests to a model and log every attempt (key, model, attempt, requested_at, status, reply).
+    """Send `requests` (incident_id, request) to a model and log every attempt, in the columns of recorded replies.
 
     `client_factory()` builds one client per partition; `client.send(request,
-    context)` returns a `Reply`. `partitions` bounds how many clients call the
-    endpoint at once. Store the log before scoring: calls are side effects and
-    Spark may recompute a lost partition.
+    timeout)` returns a `Reply`, or raises TimeoutError after `timeout` seconds.
+    `partitions` bounds how many clients call the endpoint at once. Store the
+    log before using it: calls are side effects and Spark may recompute a lost
+    partition. Null requests are not sent. A refused request (a wrong key, say)
+    fails the job, unless `stop_on_rejection` is off.
 
     Each distinct request is sent once and its attempts (at most
-    `max_attempts` rows) are joined back to every key holding it; when one
-    request text is shared by a large share of the keys, adaptive execution
-    splits that skewed join partition (`spark.sql.adaptive.skewJoin.enabled`).
+    `max_attempts` rows) are joined back to every incident holding it.
     """
-    ctx = F.col(context) if context else F.lit(None).cast("string")
-    todo = requests.where(F.col(request).isNotNull()).select(
-        F.col(key).alias("_key"),
-        F.col(request).alias("request"),
-        ctx.alias("context"),
-        F.sha2(F.concat_ws("\u0001", F.col(request), F.coalesce(ctx, F.lit(""))), 256).alias("_fp"),
-    )
-    # Each distinct (request, context) is sent once; its attempts are shared by every key holding it.
-    distinct = todo.groupBy("_fp").agg(F.first("request").alias("request"), F.first("context").alias("context"))
-    distinct = distinct.select(F.col("_fp").alias("key"), "request", "context")
+    todo = requests.where("request is not null").select("incident_id", "request", F.xxhash64("request").alias("_request"))
+    distinct = todo.groupBy("_request", "request").count().select("_request", "request")
     if partitions:
         distinct = distinct.repartition(partitions)
 
@@ -174,49 +173,62 @@ def classify_calls(
         client = client_factory()
         for pdf in batches:
             out = []
-            for k, req, ctx in zip(pdf["key"], pdf["request"], pdf["context"]):
+            for key, request in zip(pdf["_request"], pdf["request"]):
                 for attempt, at, status, text in call_with_retries(
-                    lambda: client.send(req, ctx), max_attempts=max_attempts, sleep=sleep
+                    lambda: client.send(request, timeout), max_attempts, sleep, stop_on_rejection=stop_on_rejection
                 ):
-                    out.append((k, model, attempt, pd.Timestamp(int(at * 1_000_000), unit="us"), status, text))
-            yield pd.DataFrame(out, columns=["key", "model", "attempt", "requested_at", "http_status", "reply_text"])
-
-    attempts = distinct.mapInPandas(run, ATTEMPT_SCHEMA).withColumnRenamed("key", "_fp")
-    return attempts.join(todo.select("_key", "_fp"), "_fp").select(
-        F.col("_key").alias(key), "model", "attempt", "requested_at", "http_status", "reply_text"
+                    out.append((key, model, attempt, pd.Timestamp(int(at * 1_000_000), unit="us"), status, text))
+            log = pd.DataFrame(out, columns=["_request", "model", "attempt", "requested_at", "http_status", "reply_text"])
+            yield log.astype({"http_status": "Int32"})
+
+    log = distinct.mapInPandas(run, ATTEMPT_SCHEMA).join(todo.select("incident_id", "_request"), "_request")
+    return log.select(
+        F.xxhash64("incident_id", "model", "attempt").alias("reply_id"),
+        "incident_id", "model", "attempt", "requested_at", "http_status", "reply_text",
     )
 
 
+def _with_predictions(replies: DataFrame) -> DataFrame:
+    """Add pred_type and pred_severity; nulls unless status 200 with a usable object."""
+    text = F.when(F.col("http_status") == 200, F.col("reply_text"))
+    labelled = with_reply_labels(replies.withColumn("_text", text), "_text")
+    return labelled.withColumns(
+        {"pred_type": F.col("labels.incident_type"), "pred_severity": F.col("labels.severity")}
+    ).drop("_text", "labels")
+
+
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Canonical (pred_type, pred_severity) per reply; nulls unless status 200 with a usable object."""
-    ok = (F.col("http_status") == 200) & F.col("reply_text").isNotNull()
-    text = F.when(ok, F.col("reply_text"))
-    return with_reply_labels(replies.withColumn("_text", text), "_text").select(
-        "reply_id",
-        F.col("labels.incident_type").alias("pred_type"),
-        F.col("labels.severity").alias("pred_severity"),
-    )
+    return _with_predictions(replies).select("reply_id", "pred_type", "pred_severity")
 
 
 def final_replies(replies: DataFrame) -> DataFrame:
-    """The last attempt of each (incident_id, model): highest attempt, then highest reply id."""
+    """The last attempt of each (incident_id, model): highest attempt, then highest reply id; with its labels."""
     last = F.max(F.struct("attempt", "reply_id", "http_status", "reply_text"))
-    return replies.groupBy("incident_id", "model").agg(last.alias("r")).select(
-        "incident_id", "model", "r.reply_id", "r.attempt", "r.http_status", "r.reply_text"
+    return _with_predictions(
+        replies.groupBy("incident_id", "model").agg(last.alias("r")).select("incident_id", "model", "r.*")
     )
 
 
 def predictions(incidents: DataFrame, replies: DataFrame) -> DataFrame:
     """Truth next to prediction for each (incident, model) with a final reply and a clean incident."""
-    final = final_replies(replies)
-    parsed = parse_replies(final).withColumnRenamed("reply_id", "_rid")
-    preds = final.join(parsed, final.reply_id == parsed._rid).select("incident_id", "model", "pred_type", "pred_severity")
+    preds = final_replies(replies).select("incident_id", "model", "pred_type", "pred_severity")
     truth = incidents.select("incident_id", "call_text", "incident_type", "severity", "town")
     return preds.join(truth, "incident_id").select(
         "incident_id", "model", "call_text", "incident_type", "severity", "town", "pred_type", "pred_severity"
     )
 
 
+def labelled_calls(incidents: DataFrame, log: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Every incident with the outcome of its request in an attempt log of `model`; 0 attempts where it had no text."""
+    final = final_replies(log).drop("reply_id", "model").withColumnRenamed("attempt", "attempts")
+    truth = incidents.select("incident_id", "call_text", "incident_type", "severity", "town")
+    return truth.join(final, "incident_id", "left").withColumns(
+        {"attempts": F.coalesce("attempts", F.lit(0)).cast("bigint"), "http_status": F.col("http_status").cast("bigint"),
+         "model": F.lit(model)}
+    )
+
+
 def _hit(pred: str, truth: str) -> Column:
     return F.coalesce(F.col(pred) == F.col(truth), F.lit(False))
 

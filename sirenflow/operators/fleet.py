@@ -15,7 +15,7 @@ from sirenflow.functions.geo import haversine_km, speed_kmh, travel_minutes
 from sirenflow.functions.numeric import exact_minutes_between, minutes_between
 from sirenflow.functions.numeric import round1
 from sirenflow.operators.ordering import count_before_in_sequence, previous_in_sequence
-from sirenflow.operators.quality import unit_movements
+from sirenflow.operators.quality import AREA_LAT, AREA_LON, unit_movements
 from sirenflow.schema import DISPATCH_EVENT, RELEASE_EVENT
 
 # Rows of a dimension that one packed value holds; larger dimensions make several values.
@@ -281,3 +281,69 @@ def unit_idle_gaps(events: DataFrame) -> DataFrame:
         (F.sum("gap_us") / F.lit(60_000_000.0)).alias("idle_minutes"),
         round1(F.percentile(minutes, F.lit(0.5))).alias("median_gap_min"),
     )
+
+
+def station_empty_periods(events: DataFrame, units: DataFrame) -> DataFrame:
+    """Unbroken periods in which every unit of a station was busy, by the station that `units` gives each of them.
+
+    Busy units are counted up at dispatches and down at releases; changes at
+    one instant are added up first. The count is carried from day to day, so
+    that a busy station's history isn't read in one task.
+    """
+    home = units.select("ambulance_id", F.col("station").alias("home"))
+    spans = busy_intervals(events).drop("station").join(home, "ambulance_id").where("home is not null")
+    steps = F.array(
+        F.struct(F.col("start_ts").alias("ts"), F.lit(1).alias("step")), F.struct(F.col("end_ts").alias("ts"), F.lit(-1).alias("step"))
+    )
+    changes = (
+        spans.select(F.col("home").alias("station"), F.inline(steps))
+        .groupBy("station", "ts").agg(F.sum("step").alias("step")).where("step <> 0")
+        .withColumns({"day": F.to_date("ts"), "at": F.struct("ts")})
+    )
+    earlier = Window.partitionBy("station").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = changes.groupBy("station", "day").agg(F.sum("step").alias("_day")).select(
+        "station", "day", F.coalesce(F.sum("_day").over(earlier), F.lit(0)).alias("_opening")
+    )
+    same_day = Window.partitionBy("station", "day").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_opening") + F.coalesce(F.sum("step").over(same_day), F.lit(0))
+    counted = previous_in_sequence(changes, "station", F.col("day"), "at").join(opening, ["station", "day"]).withColumn("busy", before)
+    fleet = units.groupBy("station").agg(F.count(F.lit(1)).alias("fleet"))
+    # After a time at which all were busy, the next change is the first release.
+    return counted.join(fleet, "station").where("busy = fleet").select(
+        "station",
+        F.col("_prev.ts").alias("from_ts"),
+        F.col("ts").alias("to_ts"),
+        exact_minutes_between(F.col("_prev.ts"), F.col("ts")).alias("minutes"),
+    )
+
+
+def next_station_site(incidents: DataFrame, stations: DataFrame, towns: DataFrame) -> DataFrame:
+    """Drive time to scenes that one more station would save, for a site in each town; most first.
+
+    Scenes outside the service area are left out. Each scene's present drive is
+    the shortest from any station with units. Savings are summed per town
+    before any shuffle.
+    """
+    inside = (
+        (F.col("lat") > AREA_LAT[0]) & (F.col("lat") < AREA_LAT[1]) & (F.col("lon") > AREA_LON[0]) & (F.col("lon") < AREA_LON[1])
+    )
+    speed = speed_kmh(F.hour("ts_dispatch"), F.col("is_raining"))
+
+    def drive(site: Column) -> Column:
+        return travel_minutes(haversine_km(site["lat"], site["lon"], F.col("lat"), F.col("lon")), F.col("_speed"))
+
+    scenes = incidents.where(inside).select("lat", "lon", speed.alias("_speed")).withColumns({
+        "_stations": pack_dimension(stations.where("ambulance_count > 0"), ["lat", "lon"]),
+        "_towns": pack_dimension(towns, ["town_id", "lat", "lon"]),
+    }).withColumn("_now", _least("_stations", drive))
+    saved = F.transform(
+        F.flatten("_towns"), lambda t: F.struct(t["town_id"].alias("town_id"), (F.col("_now") - drive(t)).alias("gain"))
+    )
+    gain = F.when(F.col("gain") >= 0.000001, F.col("gain"))
+    sums = scenes.select(F.inline(saved)).groupBy("town_id").agg(
+        F.count(gain).alias("calls_faster"),
+        F.when(F.count("gain") > 0, F.coalesce(F.sum(gain), F.lit(0.0)) / F.count(F.lit(1))).alias("mean_saved_min"),
+    )
+    return towns.select("town_id", F.col("name").alias("town")).join(sums, "town_id", "left").select(
+        "town_id", "town", F.coalesce("calls_faster", F.lit(0)).cast("bigint").alias("calls_faster"), "mean_saved_min"
+    ).orderBy(F.desc("mean_saved_min"), "town_id")

@@ -308,6 +308,34 @@ def norm_spike_alerts(
     )
 
 
+def town_hourly_norm_alerts(silver: DataFrame, weeks: int = 4, ratio: float = 1.5, min_norm: int = 5) -> DataFrame:
+    """Each town's median response per day and call hour, next to the same weekday and hour of the `weeks` weeks before.
+
+    An hour alerts when its median exceeds `ratio` times its norm, and the norm
+    rests on `min_norm` incidents. Minutes are counted per distinct value first;
+    only those counts are copied to the weeks that they are the norm of.
+    """
+    key = ["town", "day", "call_hour"]
+    counts = (
+        silver.where(F.col("town").isNotNull())
+        .groupBy("town", F.to_date("ts_call").alias("day"), F.hour("ts_call").cast("bigint").alias("call_hour"), "minutes_to_scene")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    median = F.percentile("minutes_to_scene", F.lit(0.5), F.col("n"))
+    today = counts.groupBy(*key).agg(F.sum("n").alias("incidents"), median.alias("_median"))
+    later = F.explode(F.array(*[F.date_add("day", 7 * week) for week in range(1, weeks + 1)]))
+    norm = counts.withColumn("day", later).groupBy(*key).agg(F.sum("n").alias("_norm_n"), median.alias("_norm"))
+    slow = F.round("_median", 6) > F.round(F.col("_norm") * F.lit(ratio), 6)
+    return today.join(norm, key, "left").select(
+        *key,
+        "incidents",
+        round1("_median").alias("median_min"),
+        F.coalesce("_norm_n", F.lit(0)).cast("bigint").alias("norm_incidents"),
+        round1("_norm").alias("norm_median_min"),
+        F.coalesce((F.col("_norm_n") >= min_norm) & slow, F.lit(False)).alias("alert"),
+    )
+
+
 def lake_health(silver: DataFrame) -> DataFrame:
     """Rows and latest call date of a stored silver table; 'error' when it is empty."""
     return silver.agg(

@@ -6,6 +6,7 @@ Reference SQL (DuckDB dialect) beside each job states what it returns.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +69,21 @@ def classify_and_evaluate(spark: SparkSession, lake: str) -> DataFrame:
     return evaluate(lake_predictions(spark, lake), run_dir(spark, "evaluation"))["predictions"]
 
 
+def label_all_calls(spark: SparkSession, lake: str, client_factory: Callable[[], object], **options) -> DataFrame:
+    """From the text of every clean incident to a model's labels, scored against the true ones.
+
+    `client_factory` and `options` are those of `classify.classify_calls`. All
+    attempts are stored before they are used, so that no request is sent again.
+    """
+    out = run_dir(spark, "labelled_calls")
+    silver = lake_silver(spark, lake)
+    log = store_table(classify.classify_calls(classify.classification_requests(silver), client_factory, **options), f"{out}/attempts")
+    labelled = classify.labelled_calls(silver, log, options.get("model", DEFAULT_MODEL))
+    return evaluate(labelled, out)["predictions"].select(
+        "incident_id", "incident_type", "severity", "attempts", "http_status", "reply_text", "pred_type", "pred_severity"
+    )
+
+
 def classifier_accuracy(spark: SparkSession, lake: str) -> DataFrame:
     return classify.classifier_accuracy(lake_predictions(spark, lake))
 
@@ -85,7 +101,7 @@ def confusion_matrix(spark: SparkSession, lake: str) -> DataFrame:
 
 
 # Canonical label of a raw type / severity text, as a DuckDB expression over `raw_label`.
-_TYPE_SQL = """CASE
+TYPE_LABEL_SQL = """CASE
   WHEN translate(lower(regexp_replace(raw_label, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')), ' -', '__') IN
     ('road_accident', 'cardiac', 'heat_stroke', 'violence', 'fall', 'respiratory', 'maternity', 'other')
   THEN translate(lower(regexp_replace(raw_label, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')), ' -', '__')
@@ -96,7 +112,7 @@ _TYPE_SQL = """CASE
     'unknown': 'other'}, translate(lower(regexp_replace(raw_label, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')), ' -', '__'))[1]
 END"""
 
-_SEVERITY_SQL = """CASE
+SEVERITY_LABEL_SQL = """CASE
   WHEN lower(regexp_replace(raw_label, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')) IN ('critical', 'serious', 'moderate', 'minor')
   THEN lower(regexp_replace(raw_label, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g'))
   ELSE map_extract(MAP {'severe': 'critical', 'urgent': 'serious', 'medium': 'moderate', 'mild': 'minor',
@@ -104,11 +120,11 @@ _SEVERITY_SQL = """CASE
 END"""
 
 NORMALIZE_TYPE_SQL = f"""
-SELECT raw_label AS raw, {_TYPE_SQL} AS canonical, rows
+SELECT raw_label AS raw, {TYPE_LABEL_SQL} AS canonical, rows
 FROM (SELECT incident_type AS raw_label, count(*) AS rows FROM event_log WHERE incident_type IS NOT NULL GROUP BY 1)"""
 
 NORMALIZE_SEVERITY_SQL = f"""
-SELECT raw_label AS raw, {_SEVERITY_SQL} AS canonical, rows
+SELECT raw_label AS raw, {SEVERITY_LABEL_SQL} AS canonical, rows
 FROM (SELECT severity AS raw_label, count(*) AS rows FROM event_log WHERE severity IS NOT NULL GROUP BY 1)"""
 
 REPLY_RETRY_SUMMARY_SQL = """
@@ -146,8 +162,8 @@ raw_labels AS (
 reply_labels AS (
   SELECT reply_id, incident_id, model, attempt, TYPE_OF_T AS pred_type, SEVERITY_OF_S AS pred_severity FROM raw_labels
 )"""
-REPLY_LABELS_CTE = REPLY_LABELS_CTE.replace("TYPE_OF_T", _TYPE_SQL.replace("raw_label", "t")).replace(
-    "SEVERITY_OF_S", _SEVERITY_SQL.replace("raw_label", "s")
+REPLY_LABELS_CTE = REPLY_LABELS_CTE.replace("TYPE_OF_T", TYPE_LABEL_SQL.replace("raw_label", "t")).replace(
+    "SEVERITY_OF_S", SEVERITY_LABEL_SQL.replace("raw_label", "s")
 )
 
 PARSE_REPLIES_SQL = f"WITH {REPLY_LABELS_CTE} SELECT reply_id, pred_type, pred_severity FROM reply_labels"

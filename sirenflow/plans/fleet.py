@@ -55,6 +55,16 @@ def unit_idle_gaps(spark: SparkSession, lake: str) -> DataFrame:
     return fleet.unit_idle_gaps(tables.event_log(spark, lake))
 
 
+def station_empty_periods(spark: SparkSession, lake: str) -> DataFrame:
+    """Periods in which a station had no unit left for a further call."""
+    return fleet.station_empty_periods(tables.event_log(spark, lake), tables.fleet_units(spark, lake))
+
+
+def next_station_site(spark: SparkSession, lake: str) -> DataFrame:
+    """Towns by the drive time that one more station there would save."""
+    return fleet.next_station_site(lake_silver(spark, lake), tables.stations(spark, lake), tables.towns(spark, lake))
+
+
 # Great-circle distance in km (sphere of radius 6371 km) between (a_lat, a_lon) and (b_lat, b_lon).
 _KM = """2 * 6371.0 * asin(sqrt(pow(sin((radians({b_lat}) - radians({a_lat})) / 2), 2)
   + cos(radians({a_lat})) * cos(radians({b_lat})) * pow(sin((radians({b_lon}) - radians({a_lon})) / 2), 2)))"""
@@ -191,3 +201,38 @@ gaps AS (
 SELECT station, day, count(*) AS gaps, sum(gap_us) / 60000000.0 AS idle_minutes,
   round(quantile_cont(gap_us / 60000000.0, 0.5)::DECIMAL(18,6), 1)::DOUBLE AS median_gap_min
 FROM gaps GROUP BY station, day"""
+
+STATION_EMPTY_PERIODS_SQL = f"""
+WITH {BUSY_INTERVALS_CTE},
+steps AS (
+  SELECT u.station, b.start_ts AS ts, 1 AS step FROM busy b JOIN fleet_units u USING (ambulance_id)
+  UNION ALL SELECT u.station, b.end_ts, -1 FROM busy b JOIN fleet_units u USING (ambulance_id)
+),
+changes AS (SELECT station, ts, sum(step) AS step FROM steps GROUP BY station, ts HAVING sum(step) <> 0),
+levels AS (
+  SELECT station, ts AS from_ts, sum(step) OVER w AS busy_units, lead(ts) OVER w AS to_ts FROM changes
+  WINDOW w AS (PARTITION BY station ORDER BY ts)
+)
+SELECT station, from_ts, to_ts, (epoch_us(to_ts) - epoch_us(from_ts)) / 60000000.0 AS minutes
+FROM levels l WHERE busy_units = (SELECT count(*) FROM fleet_units u WHERE u.station = l.station)"""
+
+NEXT_STATION_SITE_SQL = f"""{GOLD_CTES},
+scenes AS (
+  SELECT incident_id, lat, lon, (CASE WHEN hour(ts_dispatch) BETWEEN 8 AND 11 OR hour(ts_dispatch) BETWEEN 17 AND 21 THEN 16.0
+    WHEN hour(ts_dispatch) = 23 OR hour(ts_dispatch) <= 5 THEN 34.0 ELSE 24.0 END)::DOUBLE
+    * (CASE WHEN is_raining THEN 0.65 ELSE 1.0 END)::DOUBLE AS speed
+  FROM silver WHERE lat > 24.7 AND lat < 25.2 AND lon > 66.8 AND lon < 67.4
+),
+present AS (
+  SELECT s.*, (SELECT min(greatest(2.0, {_KM.format(a_lat="t.lat", a_lon="t.lon", b_lat="s.lat", b_lon="s.lon")} * 1.4 / s.speed * 60))
+    FROM stations t WHERE t.ambulance_count > 0) AS now_min
+  FROM scenes s
+),
+gains AS (
+  SELECT t.town_id, now_min - greatest(2.0, {_KM.format(a_lat="t.lat", a_lon="t.lon", b_lat="p.lat", b_lon="p.lon")} * 1.4 / speed * 60)
+    AS gain
+  FROM towns t, present p
+)
+SELECT t.town_id, t.name AS town, count(*) FILTER (WHERE gain >= 0.000001) AS calls_faster,
+  avg(CASE WHEN gain IS NULL THEN NULL WHEN gain >= 0.000001 THEN gain ELSE 0 END) AS mean_saved_min
+FROM towns t LEFT JOIN gains g ON g.town_id = t.town_id GROUP BY t.town_id, t.name"""

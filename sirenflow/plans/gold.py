@@ -220,6 +220,23 @@ SELECT town, day, day_incidents, day_median_min, norm_incidents, norm_median_min
 FROM ({TOWN_DAILY_VS_NORM_SQL})
 WHERE day_incidents >= 3 AND norm_incidents >= 10 AND day_median_min > norm_median_min * 1.5"""
 
+TOWN_HOURLY_NORM_ALERTS_SQL = f"""{GOLD_CTES},
+calls AS (
+  SELECT town, CAST(ts_call AS DATE) AS day, CAST(hour(ts_call) AS BIGINT) AS call_hour, minutes_to_scene AS m
+  FROM silver WHERE town IS NOT NULL
+),
+today AS (SELECT town, day, call_hour, count(*) AS n, quantile_cont(m, 0.5) AS med FROM calls GROUP BY ALL),
+norms AS (
+  SELECT t.town, t.day, t.call_hour, t.n, t.med, count(c.m) AS norm_n, quantile_cont(c.m, 0.5) AS norm
+  FROM today t LEFT JOIN calls c ON c.town = t.town AND c.call_hour = t.call_hour
+    AND t.day - c.day IN (7, 14, 21, 28)
+  GROUP BY ALL
+)
+SELECT town, day, call_hour, n AS incidents, round(med::DECIMAL(18,6), 1)::DOUBLE AS median_min,
+  norm_n AS norm_incidents, round(norm::DECIMAL(18,6), 1)::DOUBLE AS norm_median_min,
+  coalesce(norm_n >= 5 AND round(med, 6) > round(1.5 * norm, 6), false) AS alert
+FROM norms"""
+
 LAKE_HEALTH_SQL = f"""{GOLD_CTES}
 SELECT count(*) AS row_count, max(event_date) AS latest_event_date,
   CASE WHEN count(*) = 0 THEN 'error' ELSE 'ok' END AS status FROM silver"""
@@ -240,29 +257,36 @@ def lake_fact(spark: SparkSession, lake: str) -> DataFrame:
     return incidents.fact_incidents(lake_silver(spark, lake))
 
 
+def store_silver(clean: DataFrame, path: str, files_per_day: int = 4) -> DataFrame:
+    """Write silver rows to a new folder, partitioned by call date; returns the stored rows.
+
+    Each day is dealt to at most `files_per_day` tasks, so that a busy day is split.
+    """
+    part = F.pmod(F.xxhash64("incident_id"), F.lit(files_per_day))
+    clean.repartition("event_date", part).write.mode("errorifexists").partitionBy("event_date").parquet(path)
+    return tables.read_silver(clean.sparkSession, path)
+
+
 def write_silver(events: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
     """Build silver from all of bronze, write it partitioned by call date, and count the build.
 
     The counts (incidents in, kept, dropped) are observed during the write, so
-    bronze is scanned once. They are taken after the range exchange that lays
-    the rows out by date: the exchange samples its input in a separate pass,
-    which would otherwise be counted too. Bronze must be read whole: an
-    incident's events can sit in several date partitions.
+    bronze is scanned once. Bronze must be read whole: an incident's events can
+    sit in several date partitions.
     """
     from pyspark.sql import Observation
 
     build = Observation("silver_build")
     judged = incidents.add_durations(incidents.stitch_incidents(events)).withColumn("_pass", incidents.passes_gate())
-    spread = judged.repartitionByRange("event_date", "incident_id").observe(
+    counted = judged.observe(
         build, F.count(F.lit(1)).alias("incidents_in"), F.count_if(F.col("_pass")).alias("incidents_clean")
     )
-    clean = spread.where(F.col("_pass")).select(*SILVER_COLUMNS)
-    clean.write.mode("errorifexists").partitionBy("event_date").parquet(path)
+    stored = store_silver(counted.where(F.col("_pass")).select(*SILVER_COLUMNS), path)
     seen = build.get
     n_in, n_clean = seen.get("incidents_in", 0), seen.get("incidents_clean", 0)
     counts = {"incidents_in": n_in, "incidents_clean": n_clean, "incidents_dropped": n_in - n_clean}
     log.info("silver build at %s: %s", path, counts)
-    return tables.read_silver(events.sparkSession, path), counts
+    return stored, counts
 
 
 def silver_build(spark: SparkSession, lake: str) -> DataFrame:
@@ -372,6 +396,11 @@ def norm_spike_alerts(spark: SparkSession, lake: str) -> DataFrame:
     return marts.norm_spike_alerts(marts.town_daily_vs_norm(lake_silver(spark, lake)))
 
 
+def town_hourly_norm_alerts(spark: SparkSession, lake: str) -> DataFrame:
+    """Hours in which a town responds much slower than in the same hour of the weeks before."""
+    return marts.town_hourly_norm_alerts(lake_silver(spark, lake))
+
+
 def lifecycle_unpivot(spark: SparkSession, lake: str) -> DataFrame:
     """Clean incidents turned back into their five lifecycle events, for replay and backfill."""
     return incidents.lifecycle_unpivot(lake_silver(spark, lake))

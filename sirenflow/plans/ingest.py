@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sirenflow.plans.gold import GOLD_CTES, write_silver
+from sirenflow.operators import incidents
+from sirenflow.plans.gold import GOLD_CTES, store_silver, write_silver
+from sirenflow.schema import SILVER_COLUMNS
 from sirenflow.sources import tables
 from sirenflow.session import run_dir
+from sirenflow.streaming.fleet_board import read_fleet_board, start_fleet_board
 from sirenflow.streaming.ingest import (
     DEFAULT_INTERVAL,
     BronzeLocation,
@@ -56,6 +59,33 @@ def late_event_rebuild(spark: SparkSession, lake: str) -> DataFrame:
     return stored
 
 
+def merge_silver(silver: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Silver after `new` events landed next to `old` ones: only the incidents that they touch are stitched again.
+
+    Equal to a rebuild over all events. Rows of other incidents are copied.
+    """
+    touched = new.where("incident_id is not null").select("incident_id").distinct()
+    again = incidents.silver_incidents(old.unionByName(new).join(touched, "incident_id", "left_semi"))
+    return silver.join(touched, "incident_id", "left_anti").unionByName(again).select(*SILVER_COLUMNS)
+
+
+def stitch_late_only(spark: SparkSession, lake: str) -> DataFrame:
+    """Build silver from the landed history, land the feed into bronze, and merge it into silver."""
+    history = tables.event_log(spark, lake)
+    silver, _ = write_silver(history, run_dir(spark, "silver"))
+    location = BronzeLocation(run_dir(spark, "bronze"))
+    ingest_once(_recording(spark, lake), location)
+    return store_silver(merge_silver(silver, history, read_bronze(spark, location)), run_dir(spark, "silver"))
+
+
+def live_fleet_status(spark: SparkSession, lake: str) -> DataFrame:
+    """The fleet board after the whole recording has gone through its stream."""
+    location = BronzeLocation(run_dir(spark, "fleet_board"))
+    query = start_fleet_board(_recording(spark, lake), location, available_now=True)
+    query.awaitTermination()
+    return read_fleet_board(spark, location)
+
+
 # Parsed topic records, as the bronze sink lands them.
 FEED_BRONZE_CTE = r"""
 feed_bronze AS (
@@ -81,3 +111,16 @@ LATE_EVENT_REBUILD_SQL = GOLD_CTES.replace(
     "bronze AS (SELECT * FROM event_log)",
     f"{FEED_BRONZE_CTE.strip()}, bronze AS (SELECT * FROM event_log UNION ALL SELECT * FROM feed_bronze)",
 ) + " SELECT * FROM silver"
+
+STITCH_LATE_ONLY_SQL = LATE_EVENT_REBUILD_SQL
+
+LIVE_FLEET_STATUS_SQL = f"""WITH {FEED_BRONZE_CTE},
+moves AS (
+  SELECT ambulance_id, event_type, timezone('UTC', event_ts) AS ts, incident_id,
+    list_position(['ambulance_available', 'ambulance_dispatched', 'arrived_on_scene', 'departed_scene',
+      'arrived_hospital'], event_type) AS place
+  FROM feed_bronze WHERE ambulance_id IS NOT NULL AND event_ts IS NOT NULL
+)
+SELECT DISTINCT ON (ambulance_id) ambulance_id, event_type, ts AS event_ts, incident_id,
+  event_type = 'ambulance_available' AS is_free
+FROM moves WHERE place > 0 ORDER BY ambulance_id, ts DESC, place DESC, incident_id DESC NULLS LAST"""

@@ -33,8 +33,7 @@ def store_table(
     else:
         writer = df.write.mode("errorifexists")
     writer.parquet(path)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
-    return stored.select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -48,12 +47,6 @@ def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     lines.select(column).write.mode("errorifexists").text(path)
 
 
-def show_lines(lines: DataFrame, column: str = "line") -> None:
-    """Print lines to standard output, for piping a small export into another tool."""
-    for row in lines.select(column).toLocalIterator():
-        print(row[column])
-
-
 def write_json_records(df: DataFrame, path: str) -> None:
     """Write rows as JSON records, one object per line, nulls kept as JSON null."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)

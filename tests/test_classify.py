@@ -3,7 +3,7 @@
 import pytest
 
 from sirenflow.operators import classify
-from sirenflow.operators.classify import Reply, call_with_retries, retry_wait
+from sirenflow.operators.classify import Reply, RequestRejected, call_with_retries, retry_wait
 
 
 class Clock:
@@ -27,11 +27,13 @@ def _run(replies):
 def test_retry_rules():
     assert _run([Reply(429, retry_after=3), Reply(200, "{}")]) == ([429, 200], [3.0])
     assert _run([Reply(429, retry_after=90), Reply(200, "{}")]) == ([429, 200], [30.0])
-    assert _run([Reply(429), Reply(503), Reply(200, "{}")]) == ([429, 503, 200], [2.0, 4.0])
+    assert _run([Reply(429), Reply(503), Reply(200, "{}")]) == ([429, 503, 200], [1.0, 2.0])
     assert _run([Reply(400)]) == ([400], [])
     statuses, waits = _run([Reply(500)] * 5)
-    assert statuses == [500] * 5 and waits == [2.0, 4.0, 8.0, 16.0]
+    assert statuses == [500] * 5 and waits == [1.0, 2.0, 4.0, 8.0]
     assert retry_wait(500, 6, None) == 30.0
+    with pytest.raises(RequestRejected):
+        call_with_retries(lambda: Reply(401), stop_on_rejection=True)
 
 
 class EchoModel:
@@ -40,7 +42,7 @@ class EchoModel:
     def __init__(self):
         self.seen = {}
 
-    def send(self, request, context):
+    def send(self, request, timeout):
         n = self.seen.get(request, 0)
         self.seen[request] = n + 1
         if "bad" in request:
@@ -56,7 +58,8 @@ def test_classify_calls_logs_attempts_once_per_distinct_request(spark):
         [("i1", "chest pain"), ("i2", "fell down"), ("i3", "chest pain"), ("i4", "bad key"), ("i5", None)],
         "incident_id string, request string",
     )
-    log = classify.classify_calls(reqs, EchoModel, model="m", sleep=lambda s: None, partitions=2).collect()
+    log = classify.classify_calls(reqs, EchoModel, model="m", sleep=lambda s: None, partitions=2,
+                                  stop_on_rejection=False).collect()
     by = {}
     for r in log:
         by.setdefault(r.incident_id, []).append((r.attempt, r.http_status))
@@ -65,6 +68,30 @@ def test_classify_calls_logs_attempts_once_per_distinct_request(spark):
     assert by["i4"] == [(1, 401)]
 
 
+class LateModel:
+    """A stand-in endpoint that times out for texts with 'slow', and else calls everything a fall."""
+
+    def send(self, request, timeout):
+        if "slow" in request:
+            raise TimeoutError
+        return Reply(200, '{"incident_type": "fall", "severity": "minor"}')
+
+
+def test_from_texts_to_labels_and_scores(spark):
+    calls = spark.createDataFrame(
+        [("i1", "fell", "fall", "minor", "T"), ("i2", "slow", "fall", "minor", "T"), ("i3", None, "fall", "minor", "T"),
+         ("i4", "fell", "cardiac", "minor", "T")],
+        "incident_id string, call_text string, incident_type string, severity string, town string",
+    )
+    log = classify.classify_calls(classify.classification_requests(calls), LateModel, sleep=lambda s: None).cache()
+    labelled = classify.labelled_calls(calls, log)
+    got = {r.incident_id: (r.attempts, r.http_status, r.pred_type, r.pred_severity) for r in labelled.collect()}
+    assert got == {"i1": (1, 200, "fall", "minor"), "i2": (5, None, None, None), "i3": (0, None, None, None),
+                   "i4": (1, 200, "fall", "minor")}
+    score = classify.classifier_accuracy(labelled).first()
+    assert (score.sample_size, score.type_accuracy, score.severity_accuracy, score.unparseable) == (4, 0.25, 0.5, 2)
+
+
 def _preds(spark, rows):
     return spark.createDataFrame(rows, "incident_id string, model string, call_text string, incident_type string, "
                                        "severity string, town string, pred_type string, pred_severity string")

@@ -11,7 +11,7 @@ import pytest
 
 from conftest import assert_same_rows
 
-PLAN_MODULES = ["gold", "checks", "feed", "dashboard", "fleet", "classification", "ingest", "daily"]
+PLAN_MODULES = ["gold", "checks", "feed", "dashboard", "fleet", "classification", "ingest", "daily", "publishing"]
 
 
 def _pairs():
