@@ -190,9 +190,8 @@ def severity_mix(fact: DataFrame, order: tuple[str, ...] = SEVERITIES, dense: bo
     """
     counts = fact.where(F.col("severity").isNotNull()).groupBy("severity").agg(F.count(F.lit(1)).alias("incidents"))
     if dense:
-        levels = fact.sparkSession.createDataFrame([(s,) for s in order], "severity string")
-        others = counts.join(F.broadcast(levels), "severity", "left_anti")
-        counts = dense_grid(counts, levels, ("incidents",)).unionByName(others)
+        levels = fact.sparkSession.createDataFrame([(s, 0) for s in order], "severity string, incidents long")
+        counts = counts.unionByName(levels).groupBy("severity").agg(F.sum("incidents").alias("incidents"))
     total = F.sum("incidents").over(Window.partitionBy())
     pos = F.array_position(F.array(*[F.lit(s) for s in order]), F.col("severity"))
     return (
@@ -217,10 +216,8 @@ def station_heatmap(fact: DataFrame) -> DataFrame:
 
 def filter_options(fact: DataFrame) -> DataFrame:
     """Distinct incident types and stations for dashboard filters, numbered in code-point order."""
-    kinds = fact.select(F.lit("incident_type").alias("kind"), F.col("incident_type").alias("value")).unionByName(
-        fact.select(F.lit("station").alias("kind"), F.col("station").alias("value"))
-    )
-    distinct = kinds.where(F.col("value").isNotNull()).distinct()
+    pairs = F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("value")) for c in ("incident_type", "station")])
+    distinct = fact.select(F.inline(pairs)).where(F.col("value").isNotNull()).distinct()
     w = Window.partitionBy("kind").orderBy("value")
     return distinct.withColumn("position", F.row_number().over(w).cast("bigint"))
 

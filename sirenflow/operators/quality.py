@@ -61,9 +61,12 @@ def check_not_null(tests: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
 
 def check_accepted_values(df: DataFrame, accepted: dict[str, tuple[str, ...]]) -> DataFrame:
     """(column_name, value, rows) for non-null values outside the accepted lists (exact match)."""
-    stacked = [df.select(F.lit(c).alias("column_name"), F.col(c).alias("value")).where(
-        F.col("value").isNotNull() & ~F.col("value").isin(*values)) for c, values in accepted.items()]
-    return reduce(DataFrame.unionByName, stacked).groupBy("column_name", "value").agg(
+    # A value that is accepted or null becomes a null, and is left out.
+    bad = [
+        F.struct(F.lit(c).alias("column_name"), F.when(~F.col(c).isin(*values), F.col(c)).alias("value"))
+        for c, values in accepted.items()
+    ]
+    return df.select(F.inline(F.array(*bad))).where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("rows")
     )
 

@@ -364,7 +364,9 @@ def spike_alerts(spark: SparkSession, lake: str) -> DataFrame:
 
 def alert_digest(spark: SparkSession, lake: str, deliver=None) -> DataFrame:
     """The folded alert message; delivered through `deliver(message)` (default: the log)."""
-    digest = marts.alert_digest(marts.spike_alerts(marts.town_stats(lake_fact(spark, lake))))
+    digest = store_table(
+        marts.alert_digest(marts.spike_alerts(marts.town_stats(lake_fact(spark, lake)))), run_dir(spark, "alert_digest")
+    )
     send = deliver or (lambda text: log.warning("%s", text))
     for row in digest.select("message").take(1):
         send(row["message"])

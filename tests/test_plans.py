@@ -89,3 +89,16 @@ def test_silver_reads_prune_date_folders(spark, lake_small):
     assert bounded.count() == stored.where("event_date BETWEEN '2026-03-01' AND '2026-03-31'").count()
     scan = [lines for name, lines in _sections(_plan(bounded)) if name.startswith("Scan parquet")][0]
     assert any(line.startswith("PartitionFilters") and "event_date" in line for line in scan)
+
+
+def test_reports_on_several_columns_read_the_events_once(spark, lake_small):
+    from sirenflow.plans.checks import check_accepted_values
+    from sirenflow.plans.classification import classifier_accuracy
+    from sirenflow.plans.dashboard import filter_options
+
+    def scans(job) -> int:
+        return sum(name.startswith("Scan parquet") for name, _ in _sections(_plan(job(spark, lake_small))))
+
+    assert scans(filter_options) == 1 and scans(check_accepted_values) == 1
+    # One scan each of replies and events.
+    assert scans(classifier_accuracy) == 2
