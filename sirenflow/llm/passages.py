@@ -24,7 +24,7 @@ from sirenflow.session import checkpoint_dir
 # Perfect difference covers, by period: every difference modulo the period occurs among the residues.
 COVERS = {21: (3, 6, 7, 12, 14), 13: (0, 1, 3, 9), 7: (1, 2, 4), 3: (1, 2), 1: (0,)}
 
-_PLACES = "doc_id long, text_id long, position int, hash long, known boolean"
+_PLACES = "doc_id long, text_id long, position int, hash long, known boolean, more array<int>"
 
 
 def anchors(window: int) -> tuple[int, tuple[int, ...], int]:
@@ -34,30 +34,41 @@ def anchors(window: int) -> tuple[int, tuple[int, ...], int]:
 
 
 def _table(doc_ids: list, text_ids: list, counts: list[int], positions: list, hashes: list) -> pa.RecordBatch:
-    """One row per place; hashes that occur twice within the batch are known to repeat.
+    """One row per place, but for hashes that occur twice within the batch: these are known to repeat.
 
-    Of those, only the first place keeps the hash, so that a passage found in a
-    third of all texts doesn't meet in one task: the others get a hash of their own.
+    Of those, only the first place needs to meet the places of other batches. The
+    others come as one row per text that lists them in `more`, with a hash of its
+    own, so that a passage found in a third of all texts doesn't meet in one task.
     """
     position, h = (np.concatenate([np.empty(0, kind), *x]) for kind, x in ((np.int32, positions), (np.uint64, hashes)))
     _, first, inverse, n = np.unique(h, return_index=True, return_inverse=True, return_counts=True)
     known = n[inverse] > 1
     later = known.copy()
     later[first] = False
-    doc_id, text_id = (np.repeat(np.array(x, np.int64), counts) for x in (doc_ids, text_ids))
-    own = mixed(h + (text_id * 31 + doc_id).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + position.astype(np.uint64))
+    text = np.repeat(np.arange(len(counts)), counts)
+    listed = np.bincount(text[later], minlength=len(counts))
+    having, single = np.flatnonzero(listed), np.flatnonzero(~later)
+    rows = np.concatenate([text[single], having])
+    doc_id, text_id = (np.array(x, np.int64)[rows] for x in (doc_ids, text_ids))
+    own = mixed((text_id * 31 + doc_id)[len(single) :].astype(np.uint64))
+    is_list = np.arange(len(rows)) >= len(single)
+    ends = np.concatenate([np.zeros(len(single) + 1, np.int32), np.cumsum(listed[having], dtype=np.int32)])
     return pa.RecordBatch.from_arrays(
-        [pa.array(x) for x in (doc_id, text_id, position.astype(np.int32), np.where(later, own, h).view(np.int64), known)],
-        ["doc_id", "text_id", "position", "hash", "known"],
+        [pa.array(doc_id), pa.array(text_id), pa.array(np.append(position[single], np.zeros(len(having), np.int32)), mask=is_list),
+         pa.array(np.append(h[single], own).view(np.int64)), pa.array(np.append(known[single], np.ones(len(having), bool))),
+         pa.ListArray.from_arrays(pa.array(ends), pa.array(position[later]), mask=pa.array(~is_list))],
+        ["doc_id", "text_id", "position", "hash", "known", "more"],
     )
 
 
 def _repeated(places: DataFrame) -> DataFrame:
     """The places whose hash occurs elsewhere too, as arrays of positions per text."""
     twice = F.count("*").over(Window.partitionBy("hash")) > 1
+    # Neither list takes nulls in.
+    found = F.concat(F.collect_list("position"), F.flatten(F.collect_list("more")))
     return (
         places.withColumn("known", F.col("known") | twice).where("known")
-        .groupBy("doc_id", "text_id").agg(F.collect_list("position").alias("positions"))
+        .groupBy("doc_id", "text_id").agg(found.alias("positions"))
     )
 
 
