@@ -14,9 +14,11 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from sirenflow.llm.words import WindowHashes, WordHashes, mixed
 from sirenflow.session import checkpoint_dir
@@ -24,7 +26,8 @@ from sirenflow.session import checkpoint_dir
 # Perfect difference covers, by period: every difference modulo the period occurs among the residues.
 COVERS = {21: (3, 6, 7, 12, 14), 13: (0, 1, 3, 9), 7: (1, 2, 4), 3: (1, 2), 1: (0,)}
 
-_PLACES = "doc_id long, text_id long, position int, hash long, known boolean, more array<int>"
+# What differs from row to row stands together, and what doesn't, too, so that shuffles compress better.
+_PLACES = "hash long, position int, known boolean, more array<int>, text_id long, doc_id long"
 
 
 def anchors(window: int) -> tuple[int, tuple[int, ...], int]:
@@ -54,10 +57,12 @@ def _table(doc_ids: list, text_ids: list, counts: list[int], positions: list, ha
     is_list = np.arange(len(rows)) >= len(single)
     ends = np.concatenate([np.zeros(len(single) + 1, np.int32), np.cumsum(listed[having], dtype=np.int32)])
     return pa.RecordBatch.from_arrays(
-        [pa.array(doc_id), pa.array(text_id), pa.array(np.append(position[single], np.zeros(len(having), np.int32)), mask=is_list),
-         pa.array(np.append(h[single], own).view(np.int64)), pa.array(np.append(known[single], np.ones(len(having), bool))),
-         pa.ListArray.from_arrays(pa.array(ends), pa.array(position[later]), mask=pa.array(~is_list))],
-        ["doc_id", "text_id", "position", "hash", "known", "more"],
+        [pa.array(np.append(h[single], own).view(np.int64)),
+         pa.array(np.append(position[single], np.zeros(len(having), np.int32)), mask=is_list),
+         pa.array(np.append(known[single], np.ones(len(having), bool))),
+         pa.ListArray.from_arrays(pa.array(ends), pa.array(position[later]), mask=pa.array(~is_list)),
+         pa.array(text_id), pa.array(doc_id)],
+        ["hash", "position", "known", "more", "text_id", "doc_id"],
     )
 
 
@@ -107,17 +112,27 @@ def _anchor_places(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(places, _PLACES)
 
 
+def _packed(text: str) -> Column:
+    """A column of texts in compressed form, in which they are shuffled and stored. Null stays null."""
+
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        return texts.map(ZstdCompressor(level=1).compress, na_action="ignore")
+
+    return pack(text)
+
+
 def _window_places(candidates: DataFrame, window: int) -> DataFrame:
-    """Whole windows that hold a repeated anchor."""
+    """Whole windows that hold a repeated anchor; texts are `_packed`."""
     period, _, _ = anchors(window)
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, hashed = WordHashes(), WindowHashes(window)
+        ids, hashed, unpack = WordHashes(), WindowHashes(window), ZstdDecompressor().decompress
         for batch in batches:
             doc_ids, text_ids, counts, positions, hashes = [], [], [], [], []
             columns = (batch.column(c) for c in ("doc_id", "text_id", "text", "positions"))
             for doc_id, text_id, text, found in zip(*columns):
-                all_hashes = hashed(ids.of(text.as_py().split()))
+                all_hashes = hashed(ids.of(unpack(text.as_py()).split()))
                 # Windows from `period - 1` words before an anchor up to the anchor itself.
                 at = np.flatnonzero(_covered(len(all_hashes), found.values.to_numpy() - period + 1, period))
                 doc_ids.append(doc_id.as_py()), text_ids.append(text_id.as_py()), counts.append(len(at))
@@ -136,13 +151,14 @@ def _covered(n: int, starts: np.ndarray, length: int) -> np.ndarray:
 
 
 def _cut(candidates: DataFrame, window: int) -> DataFrame:
-    """Texts of `candidates` without the words covered by the windows that start at `positions`."""
+    """Texts of `candidates` (`_packed`) without the words covered by the windows that start at `positions`."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = ZstdDecompressor().decompress
         for batch in batches:
             removed, texts, digests = [], [], []
             for text, found in zip(batch.column("text"), batch.column("positions")):
-                text = text.as_py()
+                text = unpack(text.as_py())
                 words = text.split()
                 gone = _covered(len(words), found.values.to_numpy(), window)
                 kept, rest, at = [], [], 0
@@ -193,7 +209,7 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     # Texts with a repeated anchor; from here on only these are read.
     found = _repeated(_anchor_places(texts, window)).join(copies.where("other"), ["doc_id", "text_id"], "left_anti")
-    candidates = texts.join(found, ["doc_id", "text_id"]).checkpoint()
+    candidates = texts.withColumn("text", _packed("text")).join(found, ["doc_id", "text_id"]).checkpoint()
     starts = _repeated(_window_places(candidates, window))
     cut = _cut(candidates.drop("positions").join(starts, ["doc_id", "text_id"]), window).dropDuplicates(["doc_id", "text_id"])
 
