@@ -24,7 +24,7 @@ from sirenflow.llm.words import WindowHashes, WordHashes, mixed
 from sirenflow.session import checkpoint_dir
 
 # Perfect difference covers, by period: every difference modulo the period occurs among the residues.
-COVERS = {21: (3, 6, 7, 12, 14), 13: (0, 1, 3, 9), 7: (1, 2, 4), 3: (1, 2), 1: (0,)}
+COVERS = {31: (1, 5, 11, 24, 25, 27), 21: (3, 6, 7, 12, 14), 13: (0, 1, 3, 9), 7: (1, 2, 4), 3: (1, 2), 1: (0,)}
 
 # What differs from row to row stands together, and what doesn't, too, so that shuffles compress better.
 _PLACES = "hash long, position int, known boolean, more array<int>, text_id long, doc_id long"

@@ -102,7 +102,7 @@ def test_large_family_is_compared_in_tiles(spark):
 def test_passages_equal_all_windows(docs):
     for period, cover in COVERS.items():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
-    for window in (35, 5):
+    for window in (50, 35, 5):
         seen = collections.Counter(tuple(w[i : i + window]) for w in (words(t) for _, t in odd_texts()) for i in range(len(w) - window + 1))
         expected = collections.Counter()
         for doc_id, text in odd_texts():
