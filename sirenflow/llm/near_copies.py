@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenflow.llm.components import connected_components
@@ -35,7 +35,7 @@ SIGNATURE = 256
 # A tile holds at most about so many texts, and shingles, of either side.
 TILE_TEXTS, TILE_SHINGLES = 1024, 1_000_000
 
-_SKETCH = "doc_id long, n_shingles long, node long, bands array<long>, signature binary"
+_SKETCH = "doc_id long, id long, n_shingles long, node long, bands array<long>, signature binary"
 _random = np.random.default_rng(20240229)
 _A = _random.integers(0, 1 << 32, BANDS * ROWS, np.uint32)[:, None] | np.uint32(1)
 _B = _random.integers(0, 1 << 32, BANDS * ROWS, np.uint32)[:, None]
@@ -55,8 +55,13 @@ def _node(sets: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(sets.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _id() -> Column:
+    """What a row is joined by: its doc_id, or a digest of its text if it has none."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("id")
+
+
 def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per row of `docs`: set size, a digest of the set, band hashes and a signature; the last three null if it is empty."""
+    """Per row of `docs`: `_id`, set size, a digest of the set, band hashes and a signature; the last three null if it is empty."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, windows = WordHashes(), WindowHashes(shingle_words)
@@ -74,12 +79,12 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
                 bands.append(mixed(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
                 signatures.append(low[:SIGNATURE].astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                [batch.column("doc_id"), batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                  pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
-                ["doc_id", "n_shingles", "node", "bands", "signature"],
+                ["doc_id", "id", "n_shingles", "node", "bands", "signature"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(sketch, _SKETCH)
+    return docs.select(F.col("doc_id").cast("long"), _id(), F.col("text").cast("binary")).mapInArrow(sketch, _SKETCH)
 
 
 def _links(similarity: float, shingle_words: int):
@@ -124,24 +129,34 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
     component_id is the smallest doc_id reachable by links, and kept marks it.
     A text with fewer words is one window of all its words; one without words,
     or null, has none, and is linked with nothing. Rows that share a doc_id
-    are one document: repeated rows are all kept or all dropped.
+    are one document: repeated rows are all kept or all dropped. Rows without a
+    doc_id link others as any text does. They are kept only where no row of
+    their group has a doc_id, and its component_id is null.
     """
     checkpoint_dir(docs.sparkSession)
     sketch = sketches(docs, shingle_words).checkpoint()
-    nodes = sketch.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "n_shingles", "bands", "signature")).alias("first")
-    ).select("node", F.col("first.doc_id").alias("id"), "first.n_shingles", "first.bands", "first.signature").checkpoint()
+    # A row with a doc_id stands for its equals, if there is one.
+    first = F.min(F.struct(F.col("doc_id").isNull(), "id", "doc_id", "n_shingles", "bands", "signature"))
+    nodes = sketch.where("node is not null").groupBy("node").agg(first.alias("first")).select(
+        "node", "first.id", "first.doc_id", "first.n_shingles", "first.bands", "first.signature"
+    ).checkpoint()
 
-    links = _confirmed(docs, nodes, _loose_groups(nodes), similarity, shingle_words)
+    links = _confirmed(docs, nodes.drop("doc_id"), _loose_groups(nodes), similarity, shingle_words)
     components = connected_components(links).withColumnRenamed("node", "id")
-    named = nodes.select("node", "id").join(components, "id", "left").select(
-        "node", F.coalesce("component", "id").alias("component_id")
+    named = nodes.select("node", "id", "doc_id").join(components, "id", "left").select(
+        "node", "doc_id", F.coalesce("component", "id").alias("component")
+    ).checkpoint()
+    # Where texts without a doc_id take part, the smallest id may be a digest.
+    unnamed = named.where("doc_id is null").select("component").distinct()
+    smallest = named.join(unnamed, "component", "left_semi").groupBy("component").agg(
+        F.min("doc_id").alias("smallest"), F.lit(True).alias("mixed")
+    ).checkpoint()
+    named = named.join(smallest, "component", "left").select(
+        "node", F.when(F.col("mixed"), F.col("smallest")).otherwise(F.col("component")).alias("component_id")
     ).checkpoint()
+    component = F.coalesce("component_id", "doc_id")
     return sketch.select("doc_id", "n_shingles", "node").join(named, "node", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
+        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
 
@@ -157,7 +172,9 @@ def _confirmed(docs: DataFrame, nodes: DataFrame, loose: DataFrame, similarity:
     """Links (a, b) that connect whatever is linked within each loose group."""
     confirm, zero = _links(similarity, shingle_words), F.lit(0).cast("long")
     members = loose.join(nodes.drop("bands"), "id").checkpoint()
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary"))
+    named = docs.where("doc_id is not null").select(_id(), F.col("text").cast("binary"))
+    # Any number of equal texts without a doc_id share one id.
+    texts = named.union(docs.where("doc_id is null").select(_id(), F.col("text").cast("binary")).dropDuplicates(["id"]))
     texts = members.select("id", "node", "signature").join(texts, "id").checkpoint()
 
     def compare(placed: DataFrame) -> DataFrame:

@@ -84,12 +84,12 @@ def _base(docs: DataFrame) -> DataFrame:
         for batch in batches:
             words = [(t.as_py() or b"").split() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_id"), pa.array(map(len, words), pa.int64()),
+                [batch.column("doc_id"), batch.column("text_id"), batch.column("unnamed"), pa.array(map(len, words), pa.int64()),
                  pa.array([hashlib.sha256(b" ".join(w)).hexdigest() for w in words], pa.string())],
-                ["doc_id", "text_id", "n_words", "words_sha256"],
+                ["doc_id", "text_id", "unnamed", "n_words", "words_sha256"],
             )
 
-    return docs.mapInArrow(base, "doc_id long, text_id long, n_words long, words_sha256 string")
+    return docs.mapInArrow(base, "doc_id long, text_id long, unnamed boolean, n_words long, words_sha256 string")
 
 
 def _anchor_places(docs: DataFrame, window: int) -> DataFrame:
@@ -195,10 +195,16 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     lose all words. Words are compared by 64-bit hashes of whole windows.
     """
     checkpoint_dir(docs.sparkSession)
+    doc_id, text_id = F.col("doc_id").cast("long"), F.xxhash64("text")
+    # Joins match no nulls: until the end, a row without a doc_id has 0, and the complement of its digest.
     texts = docs.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), F.col("text").cast("binary")
+        F.coalesce(doc_id, F.lit(0)).alias("doc_id"),
+        F.when(doc_id.isNull(), F.bitwise_not(text_id)).otherwise(text_id).alias("text_id"),
+        F.col("text").cast("binary"),
+        doc_id.isNull().alias("unnamed"),
     )
     base = _base(texts).checkpoint()
+    texts = texts.drop("unnamed")
 
     # Whole copies lose every word. One of them still stands for its windows when others are compared.
     long = base.where(F.col("n_words") >= window)
@@ -215,8 +221,8 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     whole = F.col("other").isNotNull()
     return base.join(copies, ["doc_id", "text_id"], "left").join(cut, ["doc_id", "text_id"], "left").select(
-        "doc_id",
-        "text_id",
+        F.when(~F.col("unnamed"), F.col("doc_id")).alias("doc_id"),
+        F.when(F.col("unnamed"), F.bitwise_not("text_id")).otherwise(F.col("text_id")).alias("text_id"),
         "n_words",
         F.when(whole, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).cast("long").alias("n_removed"),
         F.when(whole, F.lit("")).otherwise(F.col("kept_text")).alias("kept_text"),

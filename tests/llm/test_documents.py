@@ -99,6 +99,28 @@ def test_large_family_is_compared_in_tiles(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(label))
 
 
+def test_texts_without_doc_id_link_others(spark):
+    base = [prose(200, 31), prose(200, 32)]
+    # The two ends are alike only by way of the text without a doc_id.
+    path = [prose(200, 33)]
+    for i in range(2):
+        path.append(path[-1].replace(" ".join(path[0].split()[40 * i + 20 : 40 * i + 24]), f"new{i} words{i}"))
+    rows = [(5, base[0]), (None, base[0]), (7, base[0]), (None, edited(base[0], 1, 1)), (9, edited(base[0], 2, 2)),
+            (None, base[1]), (None, base[1]), (None, None), (20, path[0]), (None, path[1]), (21, path[2])]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 0.93).drop("n_shingles").collect()
+    expected = [(5, 5, True), (None, 5, False), (7, 5, False), (None, None, True), (None, None, True), (None, None, True),
+                (20, 20, True), (None, 20, False), (21, 20, False), (None, 5, False), (9, 5, False)]
+    assert collections.Counter(map(tuple, found)) == collections.Counter(expected)
+
+
+def test_passages_without_doc_id(spark):
+    passage = prose(60, 51)
+    rows = [(None, passage), (None, passage), (1, f"{prose(9, 52)} {passage}"), (None, f"{prose(8, 53)} {passage}"), (None, prose(70, 54))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 50).collect()
+    expected = [(None, 60, 60), (None, 60, 60), (1, 69, 60), (None, 68, 60), (None, 70, 0)]
+    assert collections.Counter((r["doc_id"], r["n_words"], r["n_removed"]) for r in found) == collections.Counter(expected)
+
+
 def test_passages_equal_all_windows(docs):
     for period, cover in COVERS.items():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
