@@ -29,8 +29,16 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: those whose sets of five-word shingles are 0.8 alike or more."""
-    dropped = near_copies(docs.select("doc_id", "text")).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    # Not all rows have a doc_id of their own.
+    key = F.xxhash64("doc_id", "text")
+    groups = near_copies(docs.select(key.alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("_key")).agg(
+        F.first("kept").alias("kept"), F.count("*").alias("n")
+    ).where("n > 1 or not kept").checkpoint()
+    keyed = docs.withColumn("_key", key)
+    single = keyed.join(groups, "_key", "left_anti")
+    # Of rows that are repeated, one stays.
+    repeated = keyed.join(groups.where("kept"), "_key", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.union(repeated).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,9 +46,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
     cut = repeated_passages(docs.select("doc_id", "text"), window=50).where("n_removed > 0").select(
         F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"), F.col("kept_text").alias("_kept")
     ).distinct()
-    same = (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text"))
     text = F.coalesce("_kept", "text")
-    changed = {"text": text, "n_chars": F.when(F.col("_doc").isNull(), F.col("n_chars")).otherwise(F.char_length(text).cast("long"))}
+    changed = {"text": text, "n_chars": F.when(F.col("_text").isNull(), F.col("n_chars")).otherwise(F.char_length(text).cast("long"))}
     return docs.join(cut, same, "left").select(*[changed.get(c, docs[c]).alias(c) for c in docs.columns])
 
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sirenflow.llm import packing
 from sirenflow.llm.components import connected_components
 from sirenflow.llm.jobs import tokenizer_json
@@ -113,6 +114,18 @@ def test_texts_without_doc_id_link_others(spark):
     assert collections.Counter(map(tuple, found)) == collections.Counter(expected)
 
 
+def test_one_row_stays_of_each_group(spark):
+    first, second, third, other = (prose(120, 40 + i) for i in range(4))
+    rows = [(1, first), (1, first), (2, second), (2, third), (3, edited(third, 1, 1)), (None, other), (None, other), (4, other), (5, None), (5, None)]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.one_of_each(spark, docs, "").cache()
+    texts = [r["text"] for r in kept.collect()]
+    assert len(texts) == 5 and {first, second, other, None} < set(texts)
+    # Nothing is left that the removal of passages could take for a copy.
+    left = corpus_pipeline.without_repeated_passages(spark, kept, "")
+    assert collections.Counter(r["text"] for r in left.collect()) == collections.Counter(texts)
+
+
 def test_passages_without_doc_id(spark):
     passage = prose(60, 51)
     rows = [(None, passage), (None, passage), (1, f"{prose(9, 52)} {passage}"), (None, f"{prose(8, 53)} {passage}"), (None, prose(70, 54))]
