@@ -16,23 +16,29 @@ from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sirenflow.session import checkpoint_dir
 
 # How byte-level BPE vocabularies of this family split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _TWO_SPACES = re.compile(r"\s\s")
+# Looking ahead takes memory for each character of such a run, up to a fixed limit. Each run is tried once.
+_LONG_SPACE = re.compile(r"(?<!\s)\s{10000}")
 
 
 class TokenBytes:
     """Token ids of texts as little-endian unsigned 32-bit integers, for a byte-level BPE `tokenizer.json`.
 
-    The ids must follow the order of the merges. Names of special tokens in a
-    text are ordinary text.
+    The ids are those of `tokenizers` with the settings of the file, so an added
+    token in a text has its own id. They must follow the order of the merges.
+    Most texts take a faster way; those with added tokens or very long white
+    space are left to `tokenizers`.
     """
 
     def __init__(self, tokenizer: str):
@@ -42,8 +48,9 @@ class TokenBytes:
         shown = {chr(b): b for b in printable} | {
             chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)
         }
-        special = {t["content"] for t in spec.get("added_tokens", [])}
-        ranks = {bytes(shown[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        self._added = [t["content"] for t in spec.get("added_tokens", [])]
+        self._whole = Tokenizer.from_str(tokenizer)
+        ranks = {bytes(shown[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in self._added}
         # Looking ahead matters only after two white-space characters, and is slow.
         self._encode, self._encode_plain = (
             tiktoken.Encoding("bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
@@ -51,7 +58,10 @@ class TokenBytes:
         )
 
     def of(self, text: str) -> bytes:
-        encode = self._encode if _TWO_SPACES.search(text) else self._encode_plain
+        spaces = _TWO_SPACES.search(text)
+        if any(t in text for t in self._added) or (spaces and _LONG_SPACE.search(text)):
+            return np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        encode = self._encode if spaces else self._encode_plain
         return encode(text, disallowed_special=()).tobytes()
 
 

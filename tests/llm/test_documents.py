@@ -172,7 +172,6 @@ def test_quality_measures_and_verdict(docs, spark):
 def test_packing_round_trip(docs):
     found = packing.pack(docs, tokenizer_json(), 256, 2).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = collections.Counter()
     for doc_id, text in odd_texts():
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
@@ -204,11 +203,12 @@ def test_plan_is_best_fit_and_complete():
 
 def test_tokens_equal_the_tokenizer():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     ours, r = packing.TokenBytes(tokenizer_json()), random.Random(3)
     for _ in range(2000):
         text = "".join(r.choices([" ", "\n", "\t", "a", "b'", "é", "1", "!", "the", "日", "<|endoftext|>"], k=25))
         assert ours.of(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
+    for text in ("a" + " " * 1_200_000 + "b", "\n" * 1_200_000, " " * 9_999 + "b", "a <|endoftext|>  b"):
+        assert ours.of(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def test_base_scores_and_adaptation(docs):
