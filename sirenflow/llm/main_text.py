@@ -140,29 +140,42 @@ def parse(html: str) -> tuple[list[Block], list[str]]:
     return blocks, paths
 
 
+def _only_links(blocks: list[Block]) -> bool:
+    """Whether nearly all of the text is in links."""
+    return 5 * sum(min(b.linked, len(b.text)) for b in blocks) >= 4 * sum(len(b.text) for b in blocks)
+
+
 def best_container(blocks: list[Block], paths: list[str]) -> int:
-    """The innermost container with the running text: each step inwards may cost a tenth of it. An article is not split up."""
+    """The innermost container that leaves nothing but links outside. An article is not split up."""
     weights: dict[int, int] = defaultdict(int)
     for b in blocks:
         for c in b.around:
             weights[c] += max(0, len(b.text) - 2 * b.linked)
     best = depth = 0
     while not re.search(r"/article[^/]*$", paths[best]):
-        inner = {b.around[depth + 1] for b in blocks if len(b.around) > depth + 1 and b.around[depth] == best}
+        within = [b for b in blocks if len(b.around) > depth and b.around[depth] == best]
+        inner = {b.around[depth + 1] for b in within if len(b.around) > depth + 1}
         heaviest = max(inner, key=lambda c: (weights[c], -c), default=0)
-        if not heaviest or not weights[heaviest] or weights[heaviest] < 0.9 * weights[best]:
+        if not heaviest or not weights[heaviest] or not _only_links([b for b in within if heaviest not in b.around]):
             break
         best, depth = heaviest, depth + 1
     return best
 
 
 def text_of(html: str | None, winners: list[str] | None) -> str:
-    """Main text of a page: the blocks in the containers of the first of the paths `winners` that holds text here."""
+    """Main text of a page: the blocks in the containers of the first of the paths `winners` that holds text here.
+
+    Where running text, such as a lead, stands right in a container around them, that whole container is taken.
+    """
     blocks, paths = parse(html or "")
+    own: dict[int, list[Block]] = defaultdict(list)
+    for b in blocks:
+        own[b.around[-1]].append(b)
     for path in winners if winners is not None else ():
-        found = [b.text for b in blocks if any(paths[c] == path for c in b.around)]
-        if found:
-            return "\n".join(found)
+        chains = {b.around[: i + 1] for b in blocks for i, c in enumerate(b.around) if paths[c] == path}
+        if chains:
+            taken = {next((c for c in chain if c in own and not _only_links(own[c])), chain[-1]) for chain in chains}
+            return "\n".join(b.text for b in blocks if not taken.isdisjoint(b.around))
     best = best_container(blocks, paths)
     return "\n".join(b.text for b in blocks if best in b.around)
 

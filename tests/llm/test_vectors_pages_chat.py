@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from sirenflow.llm import chat, vectors
-from sirenflow.llm.main_text import main_text
+from sirenflow.llm.main_text import main_text, text_of
 
 
 @pytest.mark.parametrize("cell", [2500, 40])
@@ -56,6 +56,15 @@ def test_main_text(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_leads_are_part_of_the_text():
+    body = "A sentence of the article, which goes on for some time. " * 9
+    page = f"<body><div class=links><a href=/>Elsewhere</a></div><div class=post><h1>Title</h1><p>A lead.</p><div class=text>{body}</div></div>"
+    expected = f"Title\nA lead.\n{body.strip()}"
+    assert text_of(page, None) == expected
+    # Most pages of the host have no lead.
+    assert text_of(page, ["/body/div.post/div.text"]) == expected
+
+
 def test_repairs_cost_the_least():
     def search(roles, state=0):
         if not roles:
