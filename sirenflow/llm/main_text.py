@@ -45,6 +45,8 @@ ASIDE_NAMES = frozenset(
     "masthead menu nav navbar navigation newsletter notice notices pagination popup promo promoted related reply replies share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# What may stand in a page's head; anything else ends it.
+_HEAD_TAGS = frozenset("base head html link meta".split())
 # Elements that end when another of their kind begins.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = frozenset("ul ol dl table select".split())
@@ -58,26 +60,84 @@ class Block(NamedTuple):
     linked: int
 
 
-def _aside(tag: str, attributes: str, within: list) -> bool:
-    """Whether an element is set apart from the main text. A header counts as such outside of an article."""
+class Mark(NamedTuple):
+    """An element that its name sets apart: the mark around it, and whether a whole class, id or role says so."""
+
+    around: int
+    whole: bool
+
+
+# Marks by number: 0 is none, and elements whose tag sets them apart have this one.
+_NEVER = -1
+
+
+def _aside(tag: str, attributes: str, within: list) -> bool | None:
+    """Whether an element's tag (true) or only its name (false) sets it apart from the main text; None if neither.
+
+    A header counts as set apart outside of an article. A form may hold a whole page, so it is judged like a name.
+    """
+    if tag == "form":
+        return False
     if tag in ASIDE_TAGS or (tag == "header" and not any(e[0] in ("article", "main") for e in within)):
         return True
     if tag in ("html", "body", "article", "main") or not attributes:
-        return False
-    return any(
-        not ASIDE_NAMES.isdisjoint(_WORD.findall((a or b or c).lower())) for _, a, b, c in _NAMES.findall(attributes)
-    )
+        return None
+    return None if ASIDE_NAMES.isdisjoint(w for words in _names(attributes) for w in words) else False
+
+
+def _names(attributes: str) -> list[list[str]]:
+    return [_WORD.findall((a or b or c).lower()) for _, a, b, c in _NAMES.findall(attributes)]
+
+
+def _shown(marks: list[Mark], articles: list[int], weights: dict[int, int]) -> set[int]:
+    """The marks whose text is shown: 0, and those around the main text itself, such as a layout named after its sidebar.
+
+    These are the marks around the first article, if all articles have some, and
+    those with most of the page's running text. A name that says nothing else,
+    such as "comments", is only doubted if no other text is left, and its text
+    doesn't count before.
+    """
+    whole, depth = [False], [0]
+    for around, says_so in marks[1:]:
+        whole.append(says_so or whole[around])
+        depth.append(depth[around] + 1)
+
+    def with_most(weights: dict[int, int]) -> set[int]:
+        held = [weights.get(m, 0) for m in range(len(marks))]
+        for m in range(len(marks) - 1, 0, -1):
+            held[marks[m].around] += held[m]
+        return {m for m in range(1, len(marks)) if 2 * held[m] > held[0]}
+
+    def without(mistaken: set[int]) -> set[int]:
+        shown = {0}
+        for m in range(1, len(marks)):
+            if m in mistaken and marks[m].around in shown:
+                shown.add(m)
+        return shown
+
+    mistaken = with_most({m: weight for m, weight in weights.items() if not whole[m]})
+    mark = min(articles, key=depth.__getitem__, default=0)
+    while mark:
+        if not marks[mark].whole:
+            mistaken.add(mark)
+        mark = marks[mark].around
+    shown = without(mistaken)
+    if not any(weights.get(m) for m in shown):
+        shown = without(mistaken | with_most(weights))
+    return shown
 
 
 def parse(html: str) -> tuple[list[Block], list[str]]:
     """Blocks of a page in order, without what is set apart, and the path of each container."""
-    blocks: list[Block] = []
     paths = [""]
-    # (tag, container number, set apart, in a link) of each open element.
-    open_: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    marks, articles = [Mark(0, False)], []
+    # (tag, container number, mark, in a link) of each open element.
+    open_: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
     parents = [0]
-    parts: list[str] = []
-    linked = at = 0
+    # Per block, its container and its parts: text, mark, in a link.
+    runs: list[tuple[int, list[tuple[str, int, bool]]]] = []
+    parts: list[tuple[str, int, bool]] = []
+    at = 0
 
     def around(container: int) -> tuple[int, ...]:
         chain = [container]
@@ -86,12 +146,10 @@ def parse(html: str) -> tuple[list[Block], list[str]]:
         return tuple(reversed(chain))
 
     def end_block() -> None:
-        nonlocal linked
-        text = _SPACE.sub(" ", unescape("".join(parts))).strip()
-        if text:
-            blocks.append(Block(text, around(open_[-1][1]), linked))
-        parts.clear()
-        linked = 0
+        nonlocal parts
+        if parts:
+            runs.append((open_[-1][1], parts))
+            parts = []
 
     def close(kinds, scopes=frozenset()) -> None:
         """End the innermost open element of `kinds`, and all within it, unless one of `scopes` is in between."""
@@ -103,10 +161,8 @@ def parse(html: str) -> tuple[list[Block], list[str]]:
                 return
 
     def add(text: str) -> None:
-        nonlocal linked
-        if text and not open_[-1][2]:
-            parts.append(text)
-            linked += len(text) if open_[-1][3] else 0
+        if text and open_[-1][2] != _NEVER:
+            parts.append((text, *open_[-1][2:]))
 
     for token in _TOKEN.finditer(html):
         add(html[at : token.start()])
@@ -119,6 +175,8 @@ def parse(html: str) -> tuple[list[Block], list[str]]:
         if token[2]:
             close({tag})
             continue
+        if open_[-1][0] == "head" and tag not in _HEAD_TAGS:
+            close({"head"})
         if tag in BLOCKS:
             close({"p"}, CONTAINERS)
         if tag in _SIBLINGS:
@@ -126,17 +184,39 @@ def parse(html: str) -> tuple[list[Block], list[str]]:
         if tag in VOID:
             add(" ")
             continue
-        _, container, apart, link = open_[-1]
-        apart = apart or _aside(tag, token[4], open_)
-        if tag in CONTAINERS and not apart:
+        _, container, mark, link = open_[-1]
+        if mark != _NEVER:
+            apart = _aside(tag, token[4], open_)
+            if apart:
+                mark = _NEVER
+            elif apart is not None:
+                marks.append(Mark(mark, tag != "form" and any(w and ASIDE_NAMES.issuperset(w) for w in _names(token[4]))))
+                mark = len(marks) - 1
+            elif tag in ("article", "main") and not any(not ASIDE_NAMES.isdisjoint(w) for w in _names(token[4])):
+                articles.append(mark)
+        if tag in CONTAINERS and mark != _NEVER:
             named = next((a or b or c for k, a, b, c in _NAMES.findall(token[4]) if k.lower() == "class"), "")
             classes = ".".join(sorted({re.sub(r"\d+", "#", n) for n in named.lower().split()}))
             paths.append(f"{paths[container]}/{tag}" + (f".{classes}" if classes else ""))
             parents.append(container)
             container = len(paths) - 1
-        open_.append((tag, container, apart, link or tag == "a"))
+        open_.append((tag, container, mark, link or tag == "a"))
     add(html[at:])
     end_block()
+
+    shown = {0}
+    if len(marks) > 1:
+        weights: dict[int, int] = defaultdict(int)
+        for _, run in runs:
+            for text, mark, link in run:
+                weights[mark] += 0 if link else len(text.strip())
+        shown = _shown(marks, articles, weights)
+    blocks = []
+    for container, run in runs:
+        run = [part for part in run if part[1] in shown]
+        text = _SPACE.sub(" ", unescape("".join(part[0] for part in run))).strip()
+        if text:
+            blocks.append(Block(text, around(container), sum(len(part[0]) for part in run if part[2])))
     return blocks, paths
 
 

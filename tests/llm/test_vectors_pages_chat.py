@@ -65,6 +65,15 @@ def test_leads_are_part_of_the_text():
     assert text_of(page, ["/body/div.post/div.text"]) == expected
 
 
+def test_only_what_is_set_apart_is_left_out():
+    body = "A sentence of the article, which goes on for some time."
+    aside = "<div id=sidebar>Latest</div><div class=comments><article>A remark that is longer than the whole text of this article.</article></div>"
+    for start in ('<div class="layout has-sidebar"><article>', '<div class="layout has-sidebar"><div class=text>', "<form><main>", "<article>"):
+        assert text_of(f"<html><head><title>t</title><body>{start}{body}</article></main></div>{aside}", None) == body, start
+    assert text_of(f"<head><meta charset=utf-8><p>{body}", None) == body
+    assert text_of(f"<body><div class=widget><div>{body}</div></div>", None) == body
+
+
 def test_repairs_cost_the_least():
     def search(roles, state=0):
         if not roles:
