@@ -12,8 +12,13 @@ The model also adapts to the text at hand. Where two words have occurred in it
 before, it first expects the word that followed them last time, as surely as
 such guesses have held in the text so far, and escapes to the trie if they fail.
 
+All contexts of the corpus count, however rare. They are dealt out by their last
+two bytes, which a context shares with all longer ones, so that each task holds
+whole branches of the trie and works out every distinct byte in context once.
+Words get these by a join.
+
 Frequent words, a fixed number, are known to every task. All others, which grow
-with the corpus, come by a join.
+with the corpus, come by a join, too.
 """
 
 from __future__ import annotations
@@ -32,8 +37,6 @@ from sirenflow.llm.words import WordHashes, mixed
 from sirenflow.session import checkpoint_dir
 
 ORDER = 6
-# Contexts that at least one in so many bytes follows are kept: so many for each length at most.
-CONTEXTS = 500_000
 FREQUENT = 100_000
 _END = b""
 _OTHER = (np.nan, np.nan, np.nan)
@@ -97,12 +100,17 @@ def build_trie(grams: dict[int, tuple[np.ndarray, np.ndarray]]) -> list[Level]:
 def spelling_scores(trie: list[Level], words: list[bytes]) -> np.ndarray:
     """log10 probability of each word and the blank after it."""
     gram, word, place = _steps(words)
+    return np.bincount(word, byte_scores(trie, gram, place + 1), len(words))
+
+
+def byte_scores(trie: list[Level], gram: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """log10 probability of the last byte of each gram, after as many bytes as `before` says, or ORDER."""
     logs = np.zeros(len(gram))
     # Bytes still to be predicted; what the context before has excluded: occurrences and kinds.
     open_, gone, gone_kinds = np.arange(len(gram)), np.zeros(len(gram)), np.zeros(len(gram))
     for length in range(ORDER, -1, -1):
         level = trie[length]
-        reach = place[open_] + 1 >= length
+        reach = before[open_] >= length
         at, known = _find(level.contexts, _last(gram[open_] >> np.uint64(8), length))
         known &= reach
         total = np.where(known, level.total[at] - gone[open_], 0) if len(level.contexts) else np.zeros(len(open_))
@@ -118,7 +126,7 @@ def spelling_scores(trie: list[Level], words: list[bytes]) -> np.ndarray:
         left = ~seen
         open_ = open_[left]
     logs[open_] -= np.log10(np.maximum(256 - gone_kinds[open_], 1))
-    return np.bincount(word, logs, len(words))
+    return logs
 
 
 def guesses(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,8 +161,14 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text", "learn").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train_trie(words: DataFrame) -> list[Level]:
-    """The trie of `words` (word, n), without rare contexts, so that its size is bounded."""
+def _code(gram: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+    """A context of `length` bytes and the byte after it as one number."""
+    length = np.asarray(length, np.uint64)
+    return (gram & ((np.uint64(1) << (np.uint64(8) * (length + np.uint64(1)))) - np.uint64(1))) | (length << np.uint64(56))
+
+
+def gram_counts(words: DataFrame) -> DataFrame:
+    """(code, n): how often each byte follows each context in `words` (word, n), also 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,24 +176,82 @@ def train_trie(words: DataFrame) -> list[Level]:
             n = batch.column("n").to_numpy()[word]
             for length in range(ORDER + 1):
                 reach = place + 1 >= length
-                keys, at = np.unique(_last(gram[reach], length + 1), return_inverse=True)
-                sums = np.bincount(at, n[reach], len(keys)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), length, np.int32)), pa.array(keys.view(np.int64)), pa.array(sums)], ["length", "gram", "n"]
-                )
-
-    grams = words.where("n > 0").mapInArrow(count, "length int, gram long, n long").groupBy("length", "gram").agg(F.sum("n").alias("n"))
-    grams = grams.withColumn("context", F.shiftright("gram", 8)).checkpoint()
-    all_bytes = grams.where("length = 0").agg(F.sum("n")).first()[0] or 0
-    frequent = grams.groupBy("length", "context").agg(F.sum("n").alias("total")).where(F.col("total") * CONTEXTS >= all_bytes)
-    kept = grams.join(frequent, ["length", "context"], "left_semi").select("length", "gram", "n").toArrow()
-    lengths, grams_kept, counts = (kept[c].to_numpy() for c in ("length", "gram", "n"))
-    found = {}
-    for length in np.unique(lengths).tolist():
-        keys = grams_kept[lengths == length].view(np.uint64)
-        order = np.argsort(keys)
-        found[length] = keys[order], counts[lengths == length][order].astype(float)
-    return build_trie(found)
+                codes, at = np.unique(_code(gram[reach], length), return_inverse=True)
+                sums = np.bincount(at, n[reach], len(codes)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(sums)], ["code", "n"])
+
+    return words.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+
+
+def _trie_of(codes: np.ndarray, counts: np.ndarray) -> list[Level]:
+    order = np.argsort(codes)
+    codes, counts = codes[order], counts[order].astype(float)
+    ends = np.searchsorted(codes, np.arange(ORDER + 2, dtype=np.uint64) << np.uint64(56))
+    return build_trie({n: (_last(codes[a:b], n + 1), counts[a:b]) for n, (a, b) in enumerate(zip(ends, ends[1:]))})
+
+
+def gram_scores(grams: DataFrame) -> DataFrame:
+    """(code, score): log10 probability of the last byte of each gram that holds all a word tells about that byte."""
+    # Contexts of one byte at most: 65,792 rows at most.
+    short = grams.where((F.col("code") < 2 << 56) & (F.col("n") > 0)).toArrow()
+    short = grams.sparkSession.sparkContext.broadcast(
+        (short["code"].to_numpy().view(np.uint64), short["n"].to_numpy())
+    )
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, pa.schema([("code", pa.int64()), ("n", pa.int64())]))
+        codes, n = table["code"].to_numpy().view(np.uint64), table["n"].to_numpy()
+        learnt = (n > 0) & (codes >= np.uint64(2 << 56))
+        trie = _trie_of(np.concatenate([short.value[0], codes[learnt]]), np.concatenate([short.value[1], n[learnt]]))
+        # Shorter contexts are a word's whole beginning if they start with the blank before it.
+        length = codes >> np.uint64(56)
+        start = (codes >> (np.uint64(8) * length)) & np.uint64(255)
+        codes = codes[(length == ORDER) | ((length > 0) & (start == ord(" ")))]
+        for i in range(0, len(codes), 100_000):
+            part = codes[i : i + 100_000]
+            scores = byte_scores(trie, part, (part >> np.uint64(56)).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), pa.array(scores)], ["code", "score"])
+
+    branch = F.shiftright("code", 8).bitwiseAND(0xFFFF)
+    return grams.select("code", "n").repartition(branch).mapInArrow(score, "code long, score double")
+
+
+def word_scores(words: DataFrame) -> DataFrame:
+    """`words` (word, n) with a hash as key, and the log10 probability of each word and the blank after it as score."""
+    scores = gram_scores(gram_counts(words).checkpoint()).checkpoint()
+    # The first two bytes of words are few, and most words share them: 65,792 rows at most.
+    first = scores.where(F.col("code") < 3 << 56).orderBy("code").toArrow()
+    first = words.sparkSession.sparkContext.broadcast((first["code"].to_numpy().view(np.uint64), first["score"].to_numpy()))
+
+    def keys(words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("word").to_pylist()
+            gram, word, place = _steps(words)
+            early = place < 2
+            at, _ = _find(first.value[0], _code(gram[early], place[early] + 1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("word"), pa.array(keys(words).view(np.int64)), batch.column("n"),
+                 pa.array(np.bincount(word[early], first.value[1][at], len(words)))],
+                ["word", "key", "n", "begun"],
+            )
+
+    def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("word").to_pylist()
+            gram, word, place = _steps(words)
+            late = place >= 2
+            codes = _code(gram[late], np.minimum(place[late] + 1, ORDER))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys(words)[word[late]].view(np.int64)), pa.array(codes.view(np.int64))], ["key", "code"]
+            )
+
+    rest = words.mapInArrow(go_on, "key long, code long").join(scores, "code").groupBy("key").agg(F.sum("score").alias("rest"))
+    return words.mapInArrow(begin, "word binary, key long, n long, begun double").join(rest, "key", "left").select(
+        "word", "key", "n", (F.col("begun") + F.coalesce("rest", F.lit(0.0))).alias("score")
+    )
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -197,18 +269,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), F.col("text").cast("binary"), F.coalesce(learn, F.lit(False)).alias("learn")
     )
     counted = word_counts(texts).checkpoint()
-    trie = spark.sparkContext.broadcast(train_trie(counted))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch.column("word").to_pylist()
-            keys = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), pa.array(keys.view(np.int64)), batch.column("n"), pa.array(spelling_scores(trie.value, words))],
-                ["word", "key", "n", "score"],
-            )
-
-    scored = counted.mapInArrow(score, "word binary, key long, n long, score double").checkpoint()
+    scored = word_scores(counted).checkpoint()
     total, kinds = scored.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     total = total or 0
     top = scored.orderBy(F.desc("n"), "word").limit(FREQUENT).select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from sirenflow.llm import packing
+from sirenflow.llm import packing, spelling_model
 from sirenflow.llm.components import connected_components
 from sirenflow.llm.jobs import tokenizer_json
 from sirenflow.llm.mixing import mix, repeated_by_mix
@@ -248,6 +248,23 @@ def test_spelling_is_a_distribution():
     assert scores[0] > scores[1] and scores[2] > scores[1]
 
 
+def test_rare_contexts_count(spark):
+    """Words are scored as by one trie of all contexts, also of those that are rare in much text."""
+    learnt = {b"the": 3_000_000, b"then": 400_000, b"zyxwvut": 1, b"": 9, b"a": 5, "日本語".encode(): 2}
+    others = [b"zyxwvuts", b"xwvut", b"q", b"\xff" * 20]
+    gram, word, place = spelling_model._steps(list(learnt))
+    n, grams = np.array([*learnt.values()])[word], {}
+    for size in range(spelling_model.ORDER + 1):
+        reach = place + 1 >= size
+        keys, at = np.unique(spelling_model._last(gram[reach], size + 1), return_inverse=True)
+        grams[size] = keys, np.bincount(at, n[reach])
+    words = [*learnt, *others]
+    expected = spelling_model.spelling_scores(spelling_model.build_trie(grams), words)
+    counted = spark.createDataFrame([*learnt.items(), *((w, 0) for w in others)], "word binary, n long")
+    found = {bytes(r["word"]): r["score"] for r in spelling_model.word_scores(counted).collect()}
+    assert found == {w: pytest.approx(e) for w, e in zip(words, expected)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Insults made up for the test.
     insults = ["zorkhead", "blimpfool"]
