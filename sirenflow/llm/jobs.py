@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenflow.llm.chat import chat_texts
+from sirenflow.llm.hard_negatives import hard_negatives, whole_numbers
+from sirenflow.llm.host_reputation import url_parts, url_verdicts
 from sirenflow.llm.main_text import main_text
 from sirenflow.llm.mixing import mix
 from sirenflow.llm.near_copies import near_copies
@@ -20,10 +22,15 @@ from sirenflow.llm.quality import quality_report
 from sirenflow.llm.spelling_model import score_texts
 from sirenflow.llm.toxicity import toxicity, train
 from sirenflow.llm.vectors import near_vectors
+from sirenflow.llm.whitening import whiten
 
 # Shares of tokens that the languages of a training set should have.
 LANGUAGE_WEIGHTS = {"en": 0.5, "fr": 0.18, "de": 0.18, "es": 0.14}
 TOXIC_FROM = 0.7
+# Sites that are always or never taken, whatever their reputation; the longest rule wins.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+# Names under which anyone can open a site.
+URL_SUFFIXES = ("example.com", "example.net", "example.org")
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -101,3 +108,34 @@ def language_mix(spark: SparkSession, folder: str) -> DataFrame:
 def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     """Conversations with a legal order of turns, as chat text."""
     return chat_texts(_read(spark, folder, "conversations"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding and its five best positives.
+
+    A seventh of the vectors is first given the next label, so that some wrong
+    labels are close to each anchor.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _read(spark, folder, "embeddings").select("vec_id", moved.alias("label"), whole_numbers(F.col("embedding")).alias("vector"))
+    return hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked.
+
+    A page shows the document whose number ends its path. Pages whose document
+    was labelled as toxic or of low quality are bad ones.
+    """
+    pages = _read(spark, folder, "pages")
+    host, path = url_parts(F.col("url"))
+    shown = pages.select(host.alias("host"), F.regexp_extract(path, r"/(\d{1,18})(?:\.html|/)?$", 1).try_cast("long").alias("doc_id"))
+    bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
+    labels = _read(spark, folder, "labels").select("doc_id", bad.alias("bad"))
+    return url_verdicts(pages, shown.join(labels, "doc_id").select("host", "bad"), URL_RULES, suffixes=URL_SUFFIXES)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings on their four strongest components, whitened."""
+    rows = _read(spark, folder, "embeddings").select("vec_id", whole_numbers(F.col("embedding")).alias("vector"))
+    return whiten(rows, components=4).withColumn("deviation", F.col("deviation").cast("long"))
