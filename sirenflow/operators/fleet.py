@@ -1,9 +1,9 @@
 """Fleet and geography: nearest hospitals, drive times, earliest arrival, weather and calendar context.
 
-Hospitals and the units that can win are packed into array values (scalar
-subqueries), and each incident scores every entry
-inside one column expression: no join, no shuffle, and no row per
-(incident, entry) pair.
+Hospitals are searched through a grid (`sirenflow.operators.places`). The units
+that can win are packed into array values (scalar subqueries), and each incident
+scores every entry inside one column expression: no join, no shuffle, and no row
+per (incident, entry) pair.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from sirenflow.functions.geo import haversine_km, speed_kmh, travel_minutes
 from sirenflow.functions.numeric import exact_minutes_between, minutes_between
 from sirenflow.functions.numeric import round1
 from sirenflow.operators.ordering import count_before_in_sequence, previous_in_sequence
+from sirenflow.operators.places import with_nearest
 from sirenflow.operators.quality import AREA_LAT, AREA_LON, unit_movements
 from sirenflow.schema import DISPATCH_EVENT, RELEASE_EVENT
 
@@ -38,52 +39,28 @@ def _least(packed: str, score) -> Column:
     return F.array_min(F.transform(F.col(packed), lambda part: F.array_min(F.transform(part, score))))
 
 
-def _nearest(hospitals: Column, lat: Column, lon: Column) -> Column:
-    return _least(
-        "_hospitals",
-        lambda h: F.struct(
-            haversine_km(lat, lon, h["lat"], h["lon"]).alias("km"),
-            h["hospital_id"].alias("hospital_id"),
-            h["name"].alias("name"),
-        ),
-    )
-
-
 def nearest_facility(incidents: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Each located incident's closest hospital by great-circle distance; ties to the lowest id."""
-    packed = pack_dimension(hospitals, ["hospital_id", "name", "lat", "lon"])
-    best = _nearest(packed, F.col("lat"), F.col("lon"))
-    return (
-        incidents.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-        .withColumn("_hospitals", packed)
-        .select("incident_id", best.alias("b"))
-        .select("incident_id", F.col("b.hospital_id").alias("hospital_id"), F.col("b.name").alias("hospital"),
-                F.col("b.km").alias("km"))
+    located = incidents.select("incident_id", "lat", "lon").where("lat is not null and lon is not null")
+    return with_nearest(located, hospitals.select("hospital_id", "name", "lat", "lon")).select(
+        "incident_id", "nearest.hospital_id", F.col("nearest.name").alias("hospital"), "nearest.km"
     )
 
 
 def nearest_hospital_audit(incidents: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """Incidents taken to a hospital other than the nearest, with both distances."""
-    packed = pack_dimension(hospitals, ["hospital_id", "name", "lat", "lon"])
-    best = _nearest(packed, F.col("lat"), F.col("lon"))
-    named = F.array_min(
-        F.transform(
-            F.filter(F.flatten("_hospitals"), lambda h: h["name"] == F.col("hospital")),
-            lambda h: F.struct(h["hospital_id"].alias("id"), haversine_km(F.col("lat"), F.col("lon"), h["lat"], h["lon"]).alias("km")),
-        )
-    )
-    located = incidents.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("hospital").isNotNull())
-    return (
-        located.withColumn("_hospitals", packed)
-        .select("incident_id", "hospital", best.alias("b"), named.alias("t"))
-        .where(F.col("hospital") != F.col("b.name"))
-        .select(
-            "incident_id",
-            "hospital",
-            F.col("b.name").alias("nearest_hospital"),
-            F.col("t.km").alias("taken_km"),
-            F.col("b.km").alias("nearest_km"),
-        )
+    """Incidents taken to a hospital other than the nearest, with both distances.
+
+    Of hospitals that share a name, the lowest id is the one taken to; an unknown name gives no distance.
+    """
+    located = incidents.select("incident_id", "lat", "lon", "hospital").where("lat is not null and lon is not null and hospital is not null")
+    named = hospitals.groupBy(F.col("name").alias("hospital")).agg(F.min(F.struct("hospital_id", "lat", "lon")).alias("taken"))
+    nearest = with_nearest(located, hospitals.select("hospital_id", "name", "lat", "lon")).where("hospital <> nearest.name")
+    return nearest.join(named, "hospital", "left").select(
+        "incident_id",
+        "hospital",
+        F.col("nearest.name").alias("nearest_hospital"),
+        haversine_km(F.col("lat"), F.col("lon"), F.col("taken.lat"), F.col("taken.lon")).alias("taken_km"),
+        F.col("nearest.km").alias("nearest_km"),
     )
 
 

@@ -6,6 +6,8 @@ The topic is read from the lake's recording (`feed_messages`); with a broker,
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sirenflow.operators import incidents
@@ -13,6 +15,7 @@ from sirenflow.plans.gold import GOLD_CTES, store_silver, write_silver
 from sirenflow.schema import SILVER_COLUMNS
 from sirenflow.sources import tables
 from sirenflow.session import run_dir
+from sirenflow.streaming.finished_incidents import read_finished_incidents, start_finished_incidents, tick
 from sirenflow.streaming.fleet_board import read_fleet_board, start_fleet_board
 from sirenflow.streaming.ingest import (
     DEFAULT_INTERVAL,
@@ -86,6 +89,21 @@ def live_fleet_status(spark: SparkSession, lake: str) -> DataFrame:
     return read_fleet_board(spark, location)
 
 
+def live_incidents(spark: SparkSession, lake: str) -> DataFrame:
+    """Incidents as the stream delivers them; once the recording has ended, a late tick closes those still open.
+
+    The tick comes in a second run of the stream, which resumes from the first one's checkpoint.
+    """
+    location = BronzeLocation(run_dir(spark, "finished_incidents"))
+    clock = f"{location.root}/clock"
+    tick(spark, clock, datetime(1970, 1, 1))
+    for _ in range(2):
+        messages = _recording(spark, lake).unionByName(recorded_topic_stream(spark, clock))
+        start_finished_incidents(messages, location, available_now=True).awaitTermination()
+        tick(spark, clock, datetime(9999, 1, 1))
+    return read_finished_incidents(spark, location)
+
+
 # Parsed topic records, as the bronze sink lands them.
 FEED_BRONZE_CTE = r"""
 feed_bronze AS (
@@ -124,3 +142,25 @@ moves AS (
 SELECT DISTINCT ON (ambulance_id) ambulance_id, event_type, ts AS event_ts, incident_id,
   event_type = 'ambulance_available' AS is_free
 FROM moves WHERE place > 0 ORDER BY ambulance_id, ts DESC, place DESC, incident_id DESC NULLS LAST"""
+
+# The first five stages in order of arrival decide; what came after the close doesn't count.
+LIVE_INCIDENTS_SQL = f"""WITH {FEED_BRONZE_CTE.replace(
+    "value AS raw_json", "partition AS part, \"offset\" AS place, value AS raw_json")},
+ev AS (
+  SELECT *, timezone('UTC', event_ts) AS ts, kafka_ts AS taken, first_value(kafka_ts) OVER (PARTITION BY incident_id ORDER BY kafka_ts, part, place) AS opened
+  FROM feed_bronze WHERE incident_id IS NOT NULL AND event_ts IS NOT NULL
+),
+in_time AS (SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY taken, part, place) AS n FROM ev WHERE taken <= opened + INTERVAL 6 HOUR),
+firsts AS (SELECT incident_id, event_type, min(n) AS n FROM in_time WHERE event_type IN ('call_received', 'ambulance_dispatched',
+  'arrived_on_scene', 'departed_scene', 'arrived_hospital') GROUP BY ALL),
+closes AS (SELECT incident_id, max(n) AS n FROM firsts GROUP BY incident_id HAVING count(*) = 5)
+SELECT e.incident_id, CASE WHEN any_value(c.n) IS NULL THEN 'timed_out' ELSE 'complete' END AS outcome,
+  CASE WHEN any_value(c.n) IS NULL THEN any_value(opened) + INTERVAL 6 HOUR ELSE max(taken) END AS closed_at,
+  (min({{'t': ts, 'v': town}}) FILTER (WHERE town IS NOT NULL)).v AS town,
+  (min({{'t': ts, 'v': severity}}) FILTER (WHERE severity IS NOT NULL)).v AS severity,
+  min(ts) FILTER (WHERE event_type = 'call_received') AS ts_call,
+  min(ts) FILTER (WHERE event_type = 'ambulance_dispatched') AS ts_dispatch,
+  min(ts) FILTER (WHERE event_type = 'arrived_on_scene') AS ts_scene,
+  min(ts) FILTER (WHERE event_type = 'departed_scene') AS ts_depart,
+  min(ts) FILTER (WHERE event_type = 'arrived_hospital') AS ts_hospital
+FROM in_time e LEFT JOIN closes c USING (incident_id) WHERE c.n IS NULL OR e.n <= c.n GROUP BY e.incident_id"""

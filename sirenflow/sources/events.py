@@ -20,22 +20,25 @@ PAYLOAD_OPTIONS: dict[str, str] = {}
 EVENT_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def parse_events(messages: DataFrame, value: str = "value", timestamp: str = "timestamp") -> DataFrame:
+def parse_events(
+    messages: DataFrame, value: str = "value", timestamp: str = "timestamp", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Bronze rows from broker messages: the 13 payload fields, raw text, broker time, event date.
 
     Nothing is dropped or de-duplicated. Keys match case-sensitively, unknown
     keys are ignored and values are kept as sent. A payload that is not exactly
     one JSON object (empty, truncated, an array, prose, an object followed by
-    stray text) gives null fields with its raw text kept.
+    stray text) gives null fields with its raw text kept. `keep` names further
+    columns of the messages that stay beside the bronze columns.
     """
-    texts = messages.select(F.col(value).cast("string").alias("raw_json"), F.col(timestamp).alias("kafka_ts"))
+    texts = messages.select(F.col(value).cast("string").alias("raw_json"), F.col(timestamp).alias("kafka_ts"), *keep)
     checked = with_json_object(texts, "raw_json", "_obj")
     payload = F.when(F.col("_obj").isNotNull(), F.from_json(F.col("raw_json"), EVENT_SCHEMA, PAYLOAD_OPTIONS))
     return (
-        checked.select(payload.alias("e"), "raw_json", "kafka_ts")
-        .select(*[F.col("e").getField(n).alias(n) for n in EVENT_FIELD_NAMES], "raw_json", "kafka_ts")
+        checked.select(payload.alias("e"), "raw_json", "kafka_ts", *keep)
+        .select(*[F.col("e").getField(n).alias(n) for n in EVENT_FIELD_NAMES], "raw_json", "kafka_ts", *keep)
         .withColumn("event_date", F.to_date("event_ts"))
-        .select(*BRONZE_SCHEMA.fieldNames())
+        .select(*BRONZE_SCHEMA.fieldNames(), *keep)
     )
 
 
