@@ -2,8 +2,9 @@
 
 Each job takes the session and the lake folder holding the stored tables, and
 returns a lazy DataFrame. Jobs that publish a table write it to a fresh folder
-under the lake root of the session (`sirenflow.session.lake_dir`) and return
-the stored rows.
+under the lake root of the session (`sirenflow.session.lake_dir`), make it the
+current version of its name (`sirenflow.sources.published`), and return the
+stored rows.
 
 The SQL constants state, in DuckDB's dialect, what each job returns; tests run
 them over the same Parquet tables registered as views and compare.
@@ -16,9 +17,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenflow.operators import incidents, marts
+from sirenflow.operators import incidents, marts, summaries
 from sirenflow.sources import tables
 from sirenflow.schema import SILVER_COLUMNS
+from sirenflow.sources.published import publish_tables
 from sirenflow.sources.sinks import publish_view, store_table
 from sirenflow.session import run_dir
 
@@ -257,13 +259,12 @@ def lake_fact(spark: SparkSession, lake: str) -> DataFrame:
     return incidents.fact_incidents(lake_silver(spark, lake))
 
 
-def store_silver(clean: DataFrame, path: str, files_per_day: int = 4) -> DataFrame:
+def store_silver(clean: DataFrame, path: str) -> DataFrame:
     """Write silver rows to a new folder, partitioned by call date; returns the stored rows.
 
-    Each day is dealt to at most `files_per_day` tasks, so that a busy day is split.
+    Tasks are balanced by size: a busy day is split, and quiet ones share a task.
     """
-    part = F.pmod(F.xxhash64("incident_id"), F.lit(files_per_day))
-    clean.repartition("event_date", part).write.mode("errorifexists").partitionBy("event_date").parquet(path)
+    clean.hint("rebalance", "event_date").write.mode("errorifexists").partitionBy("event_date").parquet(path)
     return tables.read_silver(clean.sparkSession, path)
 
 
@@ -289,10 +290,17 @@ def write_silver(events: DataFrame, path: str) -> tuple[DataFrame, dict[str, int
     return stored, counts
 
 
+def publish_silver(events: DataFrame) -> DataFrame:
+    """Build silver from all of bronze and make it the current table `incidents`, in place of the one before."""
+    spark, path = events.sparkSession, run_dir(events.sparkSession, "silver")
+    stored, _ = write_silver(events, path)
+    publish_tables(spark, {"incidents": (path, stored)})
+    return stored
+
+
 def silver_build(spark: SparkSession, lake: str) -> DataFrame:
     """Stitch bronze into clean incidents and write the silver table; returns the stored rows."""
-    stored, _ = write_silver(lake_events(spark, lake), run_dir(spark, "silver"))
-    return stored
+    return publish_silver(lake_events(spark, lake))
 
 
 def stitch_incidents(spark: SparkSession, lake: str) -> DataFrame:
@@ -311,8 +319,11 @@ def stage_funnel(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def _publish(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Store a gold table in a new folder and make it the current `name` view, replacing the previous one."""
-    return publish_view(store_table(df, run_dir(spark, name)), name)
+    """Store a gold table and make it the current table and view `name`, in place of the one before."""
+    path = run_dir(spark, name)
+    stored = store_table(df, path)
+    publish_tables(spark, {name: (path, stored)})
+    return publish_view(stored, name)
 
 
 def fact_incidents(spark: SparkSession, lake: str) -> DataFrame:
@@ -323,7 +334,7 @@ def fact_incidents(spark: SparkSession, lake: str) -> DataFrame:
 def response_by_town(spark: SparkSession, lake: str) -> DataFrame:
     """Store and return the town-month response mart."""
     mart = marts.response_by_town(lake_fact(spark, lake))
-    return _publish(mart, spark, "response_by_town").orderBy(
+    return _publish(mart, spark, "mart_response_by_town").orderBy(
         "call_month", F.desc("median_response_min"), "town"
     )
 
@@ -335,7 +346,7 @@ def response_by_town_approx(spark: SparkSession, lake: str) -> DataFrame:
 
 def golden_hour(spark: SparkSession, lake: str) -> DataFrame:
     """Store and return the monthly golden-hour mart."""
-    return _publish(marts.golden_hour(lake_fact(spark, lake)), spark, "golden_hour").orderBy("call_month")
+    return _publish(marts.golden_hour(lake_fact(spark, lake)), spark, "mart_golden_hour").orderBy("call_month")
 
 
 def golden_hour_by_town(spark: SparkSession, lake: str) -> DataFrame:
@@ -345,7 +356,7 @@ def golden_hour_by_town(spark: SparkSession, lake: str) -> DataFrame:
 def station_hourly(spark: SparkSession, lake: str) -> DataFrame:
     """Store and return the station-by-hour mart."""
     mart = marts.station_hourly(lake_fact(spark, lake))
-    return _publish(mart, spark, "station_hourly").orderBy("station", "call_hour")
+    return _publish(mart, spark, "mart_station_hourly").orderBy("station", "call_hour")
 
 
 def town_stats(spark: SparkSession, lake: str) -> DataFrame:
@@ -355,7 +366,7 @@ def town_stats(spark: SparkSession, lake: str) -> DataFrame:
 def coverage_gaps(spark: SparkSession, lake: str) -> DataFrame:
     """Store and return the ranked shortlist of poorly covered towns."""
     mart = marts.coverage_gaps(marts.town_stats(lake_fact(spark, lake)))
-    return _publish(mart, spark, "coverage_gaps").orderBy("worst_rank", "town")
+    return _publish(mart, spark, "mart_coverage_gaps").orderBy("worst_rank", "town")
 
 
 def spike_alerts(spark: SparkSession, lake: str) -> DataFrame:
@@ -403,6 +414,19 @@ def town_hourly_norm_alerts(spark: SparkSession, lake: str) -> DataFrame:
     return marts.town_hourly_norm_alerts(lake_silver(spark, lake))
 
 
+def period_response(spark: SparkSession, lake: str) -> DataFrame:
+    """Response times of each town in every week, month, quarter and year, answered from stored daily summaries."""
+    folder = run_dir(spark, "day_summaries")
+    summaries.add_days(lake_silver(spark, lake), folder)
+    return summaries.response_by_period(summaries.read_days(spark, folder))
+
+
+def fleet_turnover(spark: SparkSession, lake: str) -> DataFrame:
+    """Ambulances in use in both, or in only one, of any two months, answered from stored monthly summaries."""
+    months = store_table(summaries.summarise_months(lake_fact(spark, lake)), run_dir(spark, "month_summaries"))
+    return summaries.fleet_turnover(months)
+
+
 def lifecycle_unpivot(spark: SparkSession, lake: str) -> DataFrame:
     """Clean incidents turned back into their five lifecycle events, for replay and backfill."""
     return incidents.lifecycle_unpivot(lake_silver(spark, lake))

@@ -9,11 +9,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sirenflow.operators import incidents
-from sirenflow.plans.gold import GOLD_CTES, store_silver, write_silver
+from sirenflow.plans.gold import GOLD_CTES, publish_silver, store_silver
 from sirenflow.schema import SILVER_COLUMNS
 from sirenflow.sources import tables
+from sirenflow.sources.published import read_published, replace_dates
+from sirenflow.sources.sinks import store_table
 from sirenflow.session import run_dir
 from sirenflow.streaming.finished_incidents import read_finished_incidents, start_finished_incidents, tick
 from sirenflow.streaming.fleet_board import read_fleet_board, start_fleet_board
@@ -58,8 +61,7 @@ def late_event_rebuild(spark: SparkSession, lake: str) -> DataFrame:
     location = BronzeLocation(run_dir(spark, "bronze"))
     ingest_once(_recording(spark, lake), location)
     bronze = tables.event_log(spark, lake).unionByName(read_bronze(spark, location))
-    stored, _ = write_silver(bronze, run_dir(spark, "silver"))
-    return stored
+    return publish_silver(bronze)
 
 
 def merge_silver(silver: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -72,13 +74,39 @@ def merge_silver(silver: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame
     return silver.join(touched, "incident_id", "left_anti").unionByName(again).select(*SILVER_COLUMNS)
 
 
+def dates_of_incidents(events: DataFrame) -> DataFrame:
+    """(incident_id, event_date): the bronze dates that hold an incident's events. Events without a time don't count."""
+    return events.where("incident_id is not null and event_date is not null").select("incident_id", "event_date").distinct()
+
+
+def merge_late_events(old: DataFrame, dates: DataFrame, new: DataFrame) -> DataFrame:
+    """Merge `new` events, landed next to `old` ones, into the published silver table, date by date.
+
+    `dates` is the stored `dates_of_incidents` of the old events. Only the dates
+    that hold events of touched incidents are read, from bronze and from silver,
+    and written anew; an incident's call date is always one of them.
+    """
+    spark = new.sparkSession
+    landed = dates_of_incidents(new)
+    touched = dates.join(landed.select("incident_id").distinct(), "incident_id", "left_semi").union(landed)
+    # At most one row for each day of the history.
+    days = [r["event_date"] for r in touched.select("event_date").distinct().collect()]
+    if days:
+        there = F.col("event_date").isin(days)
+        path = run_dir(spark, "silver")
+        store_silver(merge_silver(read_published(spark, "incidents").where(there), old.where(there), new), path)
+        replace_dates(spark, "incidents", days, path)
+    return read_published(spark, "incidents")
+
+
 def stitch_late_only(spark: SparkSession, lake: str) -> DataFrame:
     """Build silver from the landed history, land the feed into bronze, and merge it into silver."""
     history = tables.event_log(spark, lake)
-    silver, _ = write_silver(history, run_dir(spark, "silver"))
+    publish_silver(history)
+    dates = store_table(dates_of_incidents(history), run_dir(spark, "incident_dates"))
     location = BronzeLocation(run_dir(spark, "bronze"))
     ingest_once(_recording(spark, lake), location)
-    return store_silver(merge_silver(silver, history, read_bronze(spark, location)), run_dir(spark, "silver"))
+    return merge_late_events(history, dates, read_bronze(spark, location))
 
 
 def live_fleet_status(spark: SparkSession, lake: str) -> DataFrame:

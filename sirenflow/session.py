@@ -45,13 +45,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def lake_dir(spark: SparkSession) -> str:
     """Root folder for tables the jobs write (silver, gold, bronze copies).
 
-    `sirenflow.lake.dir` (or `spark.sirenflow.lake.dir`) when set; otherwise a
-    folder next to the checkpoints.
+    `sirenflow.lake.dir` (or `spark.sirenflow.lake.dir`) when set; otherwise
+    `lake` in the checkpoint folder as it was configured. Spark gives each
+    session a folder of its own below that one, which no later session knows.
     """
     configured = spark.conf.get(LAKE_DIR_KEY, None) or spark.conf.get(LAKE_DIR_SUBMIT_KEY, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/lake"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+    return shared.rstrip("/") + "/lake"
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

@@ -16,22 +16,25 @@ def _map(spark, fn, values):
     return [r[0] for r in df.select(fn(F.col("x"))).collect()]
 
 
-def test_type_labels(spark):
-    raw = ["Heart Attack", "heatstroke", "Traffic-Accident", "broken kettle", " fall ", "Cardiac", "RTA", "", None,
-           "Heat Stroke", "unknown", "medical"]
-    assert _map(spark, normalize_type, raw) == [
-        "cardiac", "heat_stroke", "road_accident", None, "fall", "cardiac", "road_accident", None, None,
-        "heat_stroke", "other", None]
+def _spellings(label):
+    """A label in other cases and with white space around it."""
+    return [label, label.upper(), label.title(), f"  {label}", f"{label}\n", f"\t{label.swapcase()} "]
 
 
-def test_severity_labels(spark):
-    raw = ["Severe", "URGENT", "purple", "Critical ", "high", "mild", "\tlow\n", "medium"]
-    assert _map(spark, normalize_severity, raw) == [
-        "critical", "serious", None, "critical", None, "minor", "minor", "moderate"]
+def test_types_are_found_whatever_their_case_space_and_separators(spark):
+    known = {t: t for t in INCIDENT_TYPES} | TYPE_SYNONYMS
+    cases = [(v, t) for label, t in known.items() for s in "_ -" for v in _spellings(label.replace("_", s))]
+    assert _map(spark, normalize_type, [v for v, _ in cases]) == [t for _, t in cases]
+    # A letter more or less, or a separator too many, is another label.
+    others = [label + "s" for label in known] + [label[1:] for label in known] + [t.replace("_", "__") for t in INCIDENT_TYPES if "_" in t]
+    assert set(_map(spark, normalize_type, [o for o in others if o not in known] + ["   ", None])) == {None}
 
 
-def test_severity_has_no_separator_replacement(spark):
-    assert _map(spark, normalize_severity, ["very-minor", "mi nor"]) == [None, None]
+def test_severities_keep_their_separators(spark):
+    known = {s: s for s in SEVERITIES} | SEVERITY_SYNONYMS
+    cases = [(v, s) for label, s in known.items() for v in _spellings(label)]
+    assert _map(spark, normalize_severity, [v for v, _ in cases]) == [s for _, s in cases]
+    assert set(_map(spark, normalize_severity, [f"{label[:2]}{s}{label[2:]}" for label in known for s in "_ -"] + [" ", None])) == {None}
 
 
 def test_canonical_and_synonyms_map_to_vocabulary(spark):
