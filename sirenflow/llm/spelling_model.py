@@ -248,7 +248,9 @@ def word_scores(words: DataFrame) -> DataFrame:
                 [pa.array(keys(words)[word[late]].view(np.int64)), pa.array(codes.view(np.int64))], ["key", "code"]
             )
 
-    rest = words.mapInArrow(go_on, "key long, code long").join(scores, "code").groupBy("key").agg(F.sum("score").alias("rest"))
+    # Whole millionths take half the room of doubles when shuffled.
+    millionths = F.sum(F.round(F.col("score") * 1_000_000).cast("long"))
+    rest = words.mapInArrow(go_on, "key long, code long").join(scores, "code").groupBy("key").agg((millionths / 1_000_000).alias("rest"))
     return words.mapInArrow(begin, "word binary, key long, n long, begun double").join(rest, "key", "left").select(
         "word", "key", "n", (F.col("begun") + F.coalesce("rest", F.lit(0.0))).alias("score")
     )
@@ -266,7 +268,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     spark = docs.sparkSession
     checkpoint_dir(spark)
     texts = docs.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), F.col("text").cast("binary"), F.coalesce(learn, F.lit(False)).alias("learn")
+        F.col("doc_id").cast("long"), F.hash("text").alias("text_id"), F.col("text").cast("binary"), F.coalesce(learn, F.lit(False)).alias("learn")
     )
     counted = word_counts(texts).checkpoint()
     scored = word_scores(counted).checkpoint()
@@ -308,7 +310,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                 ["doc_id", "text_id", "key", "sums", "spelt", "n_tokens", "n_known", "base", "score"],
             )
 
-    schema = "doc_id long, text_id long, key long, sums boolean, spelt boolean, n_tokens double, n_known double, base double, score double"
+    schema = "doc_id long, text_id int, key long, sums boolean, spelt boolean, n_tokens double, n_known double, base double, score double"
     parts = texts.select("doc_id", "text_id", "text").mapInArrow(add_up, schema)
     rare = scored.select("key", "n", F.col("score").alias("spelling"))
     joined = parts.join(rare, "key", "left")
