@@ -8,7 +8,7 @@ per (incident, entry) pair.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sirenflow.functions.geo import haversine_km, speed_kmh, travel_minutes
@@ -18,6 +18,7 @@ from sirenflow.operators.ordering import count_before_in_sequence, previous_in_s
 from sirenflow.operators.places import with_nearest
 from sirenflow.operators.quality import AREA_LAT, AREA_LON, unit_movements
 from sirenflow.schema import DISPATCH_EVENT, RELEASE_EVENT
+from sirenflow.session import checkpoint_dir
 
 # Rows of a dimension that one packed value holds; larger dimensions make several values.
 PACKED_ROWS = 50_000
@@ -294,33 +295,80 @@ def station_empty_periods(events: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
-def next_station_site(incidents: DataFrame, stations: DataFrame, towns: DataFrame) -> DataFrame:
-    """Drive time to scenes that one more station would save, for a site in each town; most first.
-
-    Scenes outside the service area are left out. Each scene's present drive is
-    the shortest from any station with units. Savings are summed per town
-    before any shuffle.
-    """
+def _scenes(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """(lat, lon, speed, now) of the scenes inside the service area; `now` is the shortest drive from a station with units."""
     inside = (
         (F.col("lat") > AREA_LAT[0]) & (F.col("lat") < AREA_LAT[1]) & (F.col("lon") > AREA_LON[0]) & (F.col("lon") < AREA_LON[1])
     )
     speed = speed_kmh(F.hour("ts_dispatch"), F.col("is_raining"))
+    scenes = incidents.where(inside).select("lat", "lon", speed.alias("speed"))
+    manned = stations.where("ambulance_count > 0").select("station_id", "lat", "lon")
+    return with_nearest(scenes, manned).select("lat", "lon", "speed", travel_minutes(F.col("nearest.km"), F.col("speed")).alias("now"))
+
+
+def _savings(scenes: DataFrame, sites: Column) -> DataFrame:
+    """What a station at each of `sites` (structs of town_id, lat, lon) would save; summed per site before any shuffle."""
 
     def drive(site: Column) -> Column:
-        return travel_minutes(haversine_km(site["lat"], site["lon"], F.col("lat"), F.col("lon")), F.col("_speed"))
-
-    scenes = incidents.where(inside).select("lat", "lon", speed.alias("_speed")).withColumns({
-        "_stations": pack_dimension(stations.where("ambulance_count > 0"), ["lat", "lon"]),
-        "_towns": pack_dimension(towns, ["town_id", "lat", "lon"]),
-    }).withColumn("_now", _least("_stations", drive))
-    saved = F.transform(
-        F.flatten("_towns"), lambda t: F.struct(t["town_id"].alias("town_id"), (F.col("_now") - drive(t)).alias("gain"))
-    )
-    gain = F.when(F.col("gain") >= 0.000001, F.col("gain"))
-    sums = scenes.select(F.inline(saved)).groupBy("town_id").agg(
+        minutes = travel_minutes(haversine_km(site["lat"], site["lon"], F.col("lat"), F.col("lon")), F.col("speed"))
+        return F.struct(site["town_id"].alias("town_id"), F.col("now"), minutes.alias("minutes"))
+
+    gain = F.when(F.col("now") - F.col("minutes") >= 0.000001, F.col("now") - F.col("minutes"))
+    return scenes.select(F.inline(F.transform(sites, drive))).groupBy("town_id").agg(
         F.count(gain).alias("calls_faster"),
-        F.when(F.count("gain") > 0, F.coalesce(F.sum(gain), F.lit(0.0)) / F.count(F.lit(1))).alias("mean_saved_min"),
+        (F.coalesce(F.sum(gain), F.lit(0.0)) / F.count(F.lit(1))).alias("mean_saved_min"),
+        F.avg(F.least("now", "minutes")).alias("mean_travel_min"),
     )
+
+
+def next_station_site(incidents: DataFrame, stations: DataFrame, towns: DataFrame) -> DataFrame:
+    """Drive time to scenes that one more station would save, for a site in each town; most first.
+
+    Scenes outside the service area are left out. Each scene's present drive is
+    the shortest from any station with units.
+    """
+    scenes = _scenes(incidents, stations).withColumn("_towns", pack_dimension(towns, ["town_id", "lat", "lon"]))
+    sums = _savings(scenes, F.flatten("_towns"))
     return towns.select("town_id", F.col("name").alias("town")).join(sums, "town_id", "left").select(
         "town_id", "town", F.coalesce("calls_faster", F.lit(0)).cast("bigint").alias("calls_faster"), "mean_saved_min"
     ).orderBy(F.desc("mean_saved_min"), "town_id")
+
+
+# Mean savings closer than this are equal.
+SAME_SAVING = 0.000001
+
+
+def station_plan(incidents: DataFrame, stations: DataFrame, towns: DataFrame, steps: int = 5, at_once: int = 64) -> DataFrame:
+    """The `steps` towns in which new stations together save the most drive time, chosen one after the other.
+
+    A site never saves more than it did before others were chosen. So each step
+    measures only the sites whose earlier saving could still win, `at_once` in
+    one pass over the scenes. The driver holds one saving per town.
+    """
+    spark = incidents.sparkSession
+    checkpoint_dir(spark)
+    scenes = _scenes(incidents, stations).checkpoint()
+    sites = {r["town_id"]: r for r in towns.select("town_id", "name", "lat", "lon").collect()}
+    saving, plan = dict.fromkeys(sites, float("inf")), []
+    while len(plan) < steps:
+        measured: dict[int, Row] = {}
+        while True:
+            best = max((saving[t] for t in measured), default=0.0)
+            open_ = sorted((t for t in saving if t not in measured and saving[t] > 0 and saving[t] >= best - SAME_SAVING), key=lambda t: (-saving[t], t))
+            if not open_:
+                break
+            asked = F.array(*[F.struct(*[F.lit(sites[t][c]).alias(c) for c in ("town_id", "lat", "lon")]) for t in open_[:at_once]])
+            found = {r["town_id"]: r for r in _savings(scenes, asked).collect()}
+            for town in open_[:at_once]:
+                measured[town] = found.get(town)
+                saving[town] = found[town]["mean_saved_min"] if town in found else 0.0
+        if best <= 0:
+            break
+        chosen = min(t for t in measured if saving[t] > best - SAME_SAVING)
+        row, site = measured[chosen], sites[chosen]
+        plan.append((len(plan) + 1, chosen, site["name"], row["calls_faster"], row["mean_saved_min"], row["mean_travel_min"]))
+        drive = travel_minutes(haversine_km(F.lit(site["lat"]), F.lit(site["lon"]), F.col("lat"), F.col("lon")), F.col("speed"))
+        scenes = scenes.withColumn("now", F.least("now", drive))
+        del saving[chosen]
+    schema = "step long, town_id long, town string, calls_faster long, mean_saved_min double, mean_travel_min double"
+    return spark.createDataFrame(plan, schema)

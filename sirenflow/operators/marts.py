@@ -170,6 +170,48 @@ def alert_lines(alerts: DataFrame) -> DataFrame:
     )
 
 
+# Strength from which a change of level is more than chance, in 95 of 100 cases.
+SURE_SHIFT = 1.36
+
+
+def response_shifts(silver: DataFrame, sure: float = SURE_SHIFT) -> DataFrame:
+    """Per town, the day on which its response time changed level the most, and how strong the change is.
+
+    The sum of minutes up to a day is furthest from what the overall mean would
+    give where the level changes. Sums are kept per town and day, in whole
+    hundredths of a minute, so that they are exact and the running sums short.
+    """
+    cents = F.round(F.col("minutes_to_scene") * 100).cast("long")
+    days = silver.where("town is not null").groupBy("town", F.to_date("ts_call").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(cents).alias("sum"), F.sum((cents * cents).cast("decimal(38,0)")).alias("squares")
+    )
+    town = Window.partitionBy("town")
+    until = town.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = days.select(
+        "town",
+        F.lead("day").over(town.orderBy("day")).alias("shift_day"),
+        *[F.sum(c).over(until).alias(f"{c}_before") for c in ("n", "sum")],
+        *[F.sum(c).over(town).alias(c) for c in ("n", "sum", "squares")],
+    ).where("shift_day is not null")
+    apart = F.abs(F.col("sum_before") - F.col("n_before") * F.col("sum") / F.col("n")) / 100
+    # The first day of those with the largest score.
+    split = summed.withColumn("score", apart).groupBy("town").agg(
+        F.min(F.struct((-F.round("score", 6)).alias("order"), "shift_day", "score", "n_before", "sum_before", "n", "sum", "squares")).alias("s")
+    ).select("town", "s.*").where("order < 0")
+    variance = (F.col("squares").cast("double") - F.col("sum") / F.col("n") * F.col("sum")) / F.col("n") / 10_000
+    strength = F.col("score") / F.sqrt(variance * F.col("n"))
+    return split.select(
+        "town",
+        "shift_day",
+        F.col("n_before").alias("incidents_before"),
+        (F.col("n") - F.col("n_before")).alias("incidents_after"),
+        (F.col("sum_before") / F.col("n_before") / 100).alias("mean_before"),
+        ((F.col("sum") - F.col("sum_before")) / (F.col("n") - F.col("n_before")) / 100).alias("mean_after"),
+        strength.alias("strength"),
+        (strength > sure).alias("is_shift"),
+    )
+
+
 def alert_digest(alerts: DataFrame, header: str = "Response-time alerts") -> DataFrame:
     """Fold alerts into one message, a line per town, worst median first; no row without alerts.
 

@@ -5,9 +5,12 @@ Reference SQL (DuckDB dialect) beside each job states what it returns.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sirenflow.operators import fleet
+from sirenflow.operators import fleet, place_names
 from sirenflow.plans.gold import GOLD_CTES, lake_silver
 from sirenflow.sources import tables
 
@@ -65,6 +68,21 @@ def next_station_site(spark: SparkSession, lake: str) -> DataFrame:
     return fleet.next_station_site(lake_silver(spark, lake), tables.stations(spark, lake), tables.towns(spark, lake))
 
 
+def station_plan(spark: SparkSession, lake: str, steps: int = 5) -> DataFrame:
+    """Towns in which new stations together save the most drive time, in the order of choice."""
+    return fleet.station_plan(lake_silver(spark, lake), tables.stations(spark, lake), tables.towns(spark, lake), steps)
+
+
+def match_place_names(spark: SparkSession, lake: str) -> DataFrame:
+    """The known town or station behind every way in which events and run sheets write it."""
+    written = [
+        df.groupBy(F.lit(kind).alias("kind"), F.col(kind).alias("written")).agg(F.count(F.lit(1)).alias("uses"))
+        for df in (tables.run_sheets(spark, lake), tables.event_log(spark, lake)) for kind in ("town", "station")
+    ]
+    known = [df.select(F.lit(kind).alias("kind"), "name") for kind, df in (("town", tables.towns(spark, lake)), ("station", tables.stations(spark, lake)))]
+    return place_names.match_place_names(reduce(DataFrame.union, written), reduce(DataFrame.union, known))
+
+
 # Great-circle distance in km (sphere of radius 6371 km) between (a_lat, a_lon) and (b_lat, b_lon).
 _KM = """2 * 6371.0 * asin(sqrt(pow(sin((radians({b_lat}) - radians({a_lat})) / 2), 2)
   + cos(radians({a_lat})) * cos(radians({b_lat})) * pow(sin((radians({b_lon}) - radians({a_lon})) / 2), 2)))"""
@@ -236,3 +254,16 @@ gains AS (
 SELECT t.town_id, t.name AS town, count(*) FILTER (WHERE gain >= 0.000001) AS calls_faster,
   avg(CASE WHEN gain IS NULL THEN NULL WHEN gain >= 0.000001 THEN gain ELSE 0 END) AS mean_saved_min
 FROM towns t LEFT JOIN gains g ON g.town_id = t.town_id GROUP BY t.town_id, t.name"""
+
+MATCH_PLACE_NAMES_SQL = """
+WITH used AS (
+  SELECT 'town' AS kind, town AS written FROM run_sheets UNION ALL SELECT 'town', town FROM event_log
+  UNION ALL SELECT 'station', station FROM run_sheets UNION ALL SELECT 'station', station FROM event_log
+),
+names AS (SELECT 'town' AS kind, name FROM towns UNION ALL SELECT 'station', name FROM stations),
+uses AS (SELECT kind, written, count(*) AS uses FROM used WHERE written IS NOT NULL GROUP BY ALL),
+pairs AS (
+  SELECT u.kind, written, name, levenshtein(lower(trim(written, E' \\t\\n\\r')), lower(trim(name))) AS edits FROM uses u JOIN names n ON n.kind = u.kind
+),
+best AS (SELECT DISTINCT ON (kind, written) * FROM pairs WHERE edits <= 2 ORDER BY kind, written, edits, name)
+SELECT kind, written, name AS known_name, edits, uses FROM uses LEFT JOIN best USING (kind, written)"""

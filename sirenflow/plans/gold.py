@@ -421,6 +421,11 @@ def period_response(spark: SparkSession, lake: str) -> DataFrame:
     return summaries.response_by_period(summaries.read_days(spark, folder))
 
 
+def response_shifts(spark: SparkSession, lake: str) -> DataFrame:
+    """The day on which each town's response time changed level."""
+    return marts.response_shifts(lake_silver(spark, lake))
+
+
 def fleet_turnover(spark: SparkSession, lake: str) -> DataFrame:
     """Ambulances in use in both, or in only one, of any two months, answered from stored monthly summaries."""
     months = store_table(summaries.summarise_months(lake_fact(spark, lake)), run_dir(spark, "month_summaries"))
@@ -447,3 +452,14 @@ UNION ALL SELECT 'departed_scene', ts_depart, incident_id, town, lat, lon, incid
   is_raining, ambulance_id, station, hospital FROM silver
 UNION ALL SELECT 'arrived_hospital', ts_hospital, incident_id, town, lat, lon, incident_type, severity, NULL,
   is_raining, ambulance_id, station, hospital FROM silver"""
+
+RESPONSE_SHIFTS_SQL = f"""{GOLD_CTES},
+days AS (SELECT town, event_date AS day, count(*) AS n, sum(minutes_to_scene) AS m FROM silver WHERE town IS NOT NULL GROUP BY ALL),
+whole AS (SELECT town, avg(minutes_to_scene) AS mean, stddev_pop(minutes_to_scene) AS sd, count(*) AS total, sum(minutes_to_scene) AS minutes
+  FROM silver GROUP BY town),
+running AS (SELECT town, lead(day) OVER w AS shift_day, sum(n) OVER w AS n, sum(m) OVER w AS m FROM days WINDOW w AS (PARTITION BY town ORDER BY day)),
+best AS (SELECT DISTINCT ON (town) *, abs(m - n * mean) AS score FROM running JOIN whole USING (town) WHERE shift_day IS NOT NULL
+  ORDER BY town, round(abs(m - n * mean), 6) DESC, shift_day)
+SELECT town, shift_day, CAST(n AS BIGINT) AS incidents_before, CAST(total - n AS BIGINT) AS incidents_after, m / n AS mean_before,
+  (minutes - m) / (total - n) AS mean_after, score / (sd * sqrt(total)) AS strength, score / (sd * sqrt(total)) > 1.36 AS is_shift
+FROM best WHERE round(score, 6) > 0"""

@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from sirenflow.schema import SILVER_COLUMNS, SILVER_SCHEMA
 from sirenflow.session import use_utc
 
-# Dimension tables are small and fixed in size; operators may broadcast them after a size check.
-DIMENSIONS = ("towns", "stations", "hospitals", "fleet_units", "weather_days")
-
 
 def table_path(lake: str, name: str) -> str:
     return f"{lake.rstrip('/')}/{name}.parquet"
@@ -39,6 +36,11 @@ def model_replies(spark: SparkSession, lake: str) -> DataFrame:
     return read_table(spark, lake, "model_replies")
 
 
+def run_sheets(spark: SparkSession, lake: str) -> DataFrame:
+    """Run sheets that stations keep by hand."""
+    return read_table(spark, lake, "run_sheets")
+
+
 def towns(spark: SparkSession, lake: str) -> DataFrame:
     return read_table(spark, lake, "towns")
 
