@@ -20,6 +20,8 @@ from sirenflow.operators.quality import AREA_LAT, AREA_LON, unit_movements
 from sirenflow.schema import DISPATCH_EVENT, RELEASE_EVENT
 from sirenflow.session import checkpoint_dir
 
+# Minutes saved below this count as none, and means closer than this as equal.
+SAME_SAVING = 0.000001
 # Rows of a dimension that one packed value holds; larger dimensions make several values.
 PACKED_ROWS = 50_000
 
@@ -309,12 +311,12 @@ def _scenes(incidents: DataFrame, stations: DataFrame) -> DataFrame:
 def _savings(scenes: DataFrame, sites: Column) -> DataFrame:
     """What a station at each of `sites` (structs of town_id, lat, lon) would save; summed per site before any shuffle."""
 
-    def drive(site: Column) -> Column:
-        minutes = travel_minutes(haversine_km(site["lat"], site["lon"], F.col("lat"), F.col("lon")), F.col("speed"))
-        return F.struct(site["town_id"].alias("town_id"), F.col("now"), minutes.alias("minutes"))
-
-    gain = F.when(F.col("now") - F.col("minutes") >= 0.000001, F.col("now") - F.col("minutes"))
-    return scenes.select(F.inline(F.transform(sites, drive))).groupBy("town_id").agg(
+    km = haversine_km(F.col("site.lat"), F.col("site.lon"), F.col("lat"), F.col("lon"))
+    pairs = scenes.select("lat", "lon", "speed", "now", F.explode(sites).alias("site")).select(
+        "site.town_id", "now", travel_minutes(km, F.col("speed")).alias("minutes")
+    )
+    gain = F.when(F.col("now") - F.col("minutes") >= SAME_SAVING, F.col("now") - F.col("minutes"))
+    return pairs.groupBy("town_id").agg(
         F.count(gain).alias("calls_faster"),
         (F.coalesce(F.sum(gain), F.lit(0.0)) / F.count(F.lit(1))).alias("mean_saved_min"),
         F.avg(F.least("now", "minutes")).alias("mean_travel_min"),
@@ -334,10 +336,6 @@ def next_station_site(incidents: DataFrame, stations: DataFrame, towns: DataFram
     ).orderBy(F.desc("mean_saved_min"), "town_id")
 
 
-# Mean savings closer than this are equal.
-SAME_SAVING = 0.000001
-
-
 def station_plan(incidents: DataFrame, stations: DataFrame, towns: DataFrame, steps: int = 5, at_once: int = 64) -> DataFrame:
     """The `steps` towns in which new stations together save the most drive time, chosen one after the other.
 

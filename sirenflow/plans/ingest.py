@@ -18,6 +18,7 @@ from sirenflow.sources import tables
 from sirenflow.sources.published import read_published, replace_dates
 from sirenflow.sources.sinks import store_table
 from sirenflow.session import run_dir
+from sirenflow.streaming.dispatch_alerts import read_dispatch_alerts, start_dispatch_alerts
 from sirenflow.streaming.finished_incidents import read_finished_incidents, start_finished_incidents, tick
 from sirenflow.streaming.fleet_board import read_fleet_board, start_fleet_board
 from sirenflow.streaming.ingest import (
@@ -132,6 +133,14 @@ def live_incidents(spark: SparkSession, lake: str) -> DataFrame:
     return read_finished_incidents(spark, location)
 
 
+def live_dispatch_alerts(spark: SparkSession, lake: str) -> DataFrame:
+    """The alerts that stand after the whole recording has gone through their stream."""
+    location = BronzeLocation(run_dir(spark, "dispatch_alerts"))
+    for query in start_dispatch_alerts(_recording(spark, lake), location, available_now=True):
+        query.awaitTermination()
+    return read_dispatch_alerts(spark, location)
+
+
 # Parsed topic records, as the bronze sink lands them.
 FEED_BRONZE_CTE = r"""
 feed_bronze AS (
@@ -192,3 +201,16 @@ SELECT e.incident_id, CASE WHEN any_value(c.n) IS NULL THEN 'timed_out' ELSE 'co
   min(ts) FILTER (WHERE event_type = 'departed_scene') AS ts_depart,
   min(ts) FILTER (WHERE event_type = 'arrived_hospital') AS ts_hospital
 FROM in_time e LEFT JOIN closes c USING (incident_id) WHERE c.n IS NULL OR e.n <= c.n GROUP BY e.incident_id"""
+
+LIVE_DISPATCH_ALERTS_SQL = f"""WITH {FEED_BRONZE_CTE},
+ev AS (SELECT *, timezone('UTC', event_ts) AS ts FROM feed_bronze WHERE event_ts IS NOT NULL),
+moves AS (SELECT DISTINCT ambulance_id, incident_id, ts, event_type = 'ambulance_dispatched' AS sent FROM ev
+  WHERE ambulance_id IS NOT NULL AND event_type IN ('ambulance_dispatched', 'ambulance_available')),
+steps AS (SELECT *, lag(sent) OVER w AS sent_before, lag(incident_id) OVER w AS incident_before FROM moves
+  WINDOW w AS (PARTITION BY ambulance_id ORDER BY ts, sent, incident_id NULLS FIRST)),
+calls AS (SELECT incident_id, min(ts) AS ts FROM ev WHERE event_type = 'call_received' AND incident_id IS NOT NULL GROUP BY incident_id)
+SELECT 'double_booked' AS kind, incident_id, ambulance_id, ts AS event_ts FROM steps
+WHERE sent AND sent_before AND (incident_id IS NULL OR incident_before IS NULL OR incident_id <> incident_before)
+UNION ALL SELECT 'slow', incident_id, NULL, ts FROM calls c
+WHERE (SELECT max(ts) FROM ev) > ts + INTERVAL 15 MINUTE
+  AND NOT EXISTS (SELECT 1 FROM ev e WHERE e.incident_id = c.incident_id AND event_type = 'arrived_on_scene' AND e.ts <= c.ts + INTERVAL 15 MINUTE)"""

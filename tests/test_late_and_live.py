@@ -10,10 +10,12 @@ from conftest import lifecycle, make_events, sorted_rows
 from pyspark.sql import functions as F
 
 from sirenflow.operators.incidents import silver_incidents
+from sirenflow.operators.quality import audit_double_booking
 from sirenflow.plans.gold import publish_silver
 from sirenflow.plans.ingest import dates_of_incidents, merge_late_events
 from sirenflow.sources.published import date_folders, publish_tables, read_published
 from sirenflow.sources.sinks import store_table
+from sirenflow.streaming.dispatch_alerts import read_dispatch_alerts, start_dispatch_alerts
 from sirenflow.streaming.finished_incidents import close_incident, read_finished_incidents, start_finished_incidents, tick
 from sirenflow.streaming.ingest import TOPIC_RECORD_SCHEMA, BronzeLocation, recorded_topic_stream
 
@@ -125,3 +127,31 @@ def test_publishing_replaces_the_version_before(spark, tmp_path):
     for n in (4, 2):
         publish_tables(spark, {"few": (f"{tmp_path}/{n}", store_table(spark.range(n), f"{tmp_path}/{n}"))})
     assert read_published(spark, "few").count() == 2
+
+
+def test_alerts_are_raised_and_withdrawn(spark, tmp_path):
+    topic, location, sent = f"{tmp_path}/topic", BronzeLocation(f"{tmp_path}/alerts"), []
+
+    def run(*events):
+        """Send events given as (minutes after START, type, incident, unit); returns the alerts that stand."""
+        bodies = [{"event_ts": (START + timedelta(minutes=m)).isoformat(), "event_type": t, "incident_id": i, "ambulance_id": u} for m, t, i, u in events]
+        rows = [("t", 0, len(sent) + k, "2026-03-01T12:00:00", None, json.dumps(b)) for k, b in enumerate(bodies)]
+        df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp string, key string, value string")
+        df.withColumn("timestamp", F.to_timestamp("timestamp")).select(*TOPIC_RECORD_SCHEMA.names).coalesce(1).write.mode("append").parquet(topic)
+        sent.extend(events)
+        for query in start_dispatch_alerts(recorded_topic_stream(spark, topic), location, available_now=True):
+            query.awaitTermination()
+        found = {(r.kind, r.incident_id, r.ambulance_id, r.event_ts) for r in read_dispatch_alerts(spark, location).collect()}
+        moves = [{"event_ts": str(START + timedelta(minutes=m)), "event_type": t, "incident_id": i, "ambulance_id": u} for m, t, i, u in sent]
+        audited = audit_double_booking(make_events(spark, moves)).collect()
+        assert {f[1:] for f in found if f[0] == "double_booked"} == {(r.incident_id, r.ambulance_id, r.event_ts) for r in audited}
+        return {(kind, incident, (ts - START) / timedelta(minutes=1)) for kind, incident, _, ts in found}
+
+    out, free, call, there = "ambulance_dispatched", "ambulance_available", "call_received", "arrived_on_scene"
+    # "a" has waited for just 15 minutes, and "b" for less.
+    assert run((0, call, "a", None), (2, out, "a", "u"), (5, call, "b", None), (15, out, "b", "u")) == {("double_booked", "b", 15)}
+    assert run((15.1, free, None, "v")) == {("double_booked", "b", 15), ("slow", "a", 0)}
+    # u had been released in between, and "a" was reached; the call of "b" was earlier than thought.
+    assert run((10, free, None, "u"), (15, there, "a", "u"), (-1, call, "b", None)) == {("slow", "b", -1)}
+    assert run((16, there, "b", "u"), (2, out, "a", "u"), (3, out, None, "u")) == {("slow", "b", -1), ("double_booked", None, 3)}
+    assert run((14, there, "b", "u")) == {("double_booked", None, 3)}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sirenflow.functions.geo import haversine_km
 from sirenflow.operators import dashboard, feed, fleet, marts, quality, summaries
 from sirenflow.operators.incidents import fact_incidents, silver_incidents
+from sirenflow.operators.place_names import match_place_names
 from sirenflow.operators.places import with_nearest
 
 
@@ -137,3 +138,73 @@ def test_distance_is_symmetric(spark):
     df = spark.createDataFrame([(10.0, 20.0, -30.0, 170.0)], "a double, b double, c double, d double")
     there, back = df.select(haversine_km(*map(F.col, "abcd")), haversine_km(*map(F.col, "cdab"))).first()
     assert there == pytest.approx(back)
+
+
+def test_station_plan_equals_plain_greedy(spark):
+    r = np.random.default_rng(9)
+    scenes = np.column_stack([r.uniform(24.71, 25.19, 200), r.uniform(66.81, 67.39, 200)])
+    sites = np.column_stack([r.uniform(24.71, 25.19, 30), r.uniform(66.81, 67.39, 30)])
+    # Two sites at one place save the same: the lower id counts.
+    sites[20] = sites[10]
+    silver = spark.createDataFrame([(float(a), float(o), datetime(2026, 3, 2, 12), None) for a, o in scenes] + [(0.0, 0.0, datetime(2026, 3, 2, 12), None)],
+                                   "lat double, lon double, ts_dispatch timestamp, is_raining boolean")
+    stations = spark.createDataFrame([(1, 24.75, 66.9, 2), (2, 25.0, 67.1, 0)], "station_id long, lat double, lon double, ambulance_count int")
+    towns = spark.createDataFrame([(i, f"T{i}", float(a), float(o)) for i, (a, o) in enumerate(sites)], "town_id long, name string, lat double, lon double")
+
+    def drive(site):
+        a, b = np.radians(site), np.radians(scenes)
+        h = np.sin((b[:, 0] - a[0]) / 2) ** 2 + np.cos(a[0]) * np.cos(b[:, 0]) * np.sin((b[:, 1] - a[1]) / 2) ** 2
+        return np.maximum(2, 2 * 6371 * np.arcsin(np.sqrt(h)) * 1.4 / 24 * 60)
+
+    now, expected = drive((24.75, 66.9)), []
+    for step in range(1, 8):
+        means = [np.minimum(now, drive(s)).mean() for s in sites]
+        best = int(np.argmin(np.round(means, 7)))
+        expected.append((step, best, float(now.mean() - means[best]), float(means[best])))
+        now = np.minimum(now, drive(sites[best]))
+    for at_once in (64, 4):
+        found = [(p.step, p.town_id, p.mean_saved_min, p.mean_travel_min) for p in fleet.station_plan(silver, stations, towns, 7, at_once).collect()]
+        assert [f[:2] for f in found] == [e[:2] for e in expected] and np.allclose(found, expected)
+    first = fleet.next_station_site(silver, stations, towns).first()
+    assert (first.town_id, first.mean_saved_min) == (expected[0][1], pytest.approx(expected[0][2]))
+    assert fleet.station_plan(silver, stations.where("ambulance_count = 0"), towns).count() == 0
+
+
+def test_place_names_within_two_edits(spark):
+    r = np.random.default_rng(10)
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    names = sorted({"".join(r.choice(list("abÄc "), r.integers(2, 7))).strip().title() for _ in range(40)} - {""})
+    written = {"".join(r.choice(list("abäcC \t"), r.integers(0, 8))) for _ in range(300)} | {"x" * 3000, ""}
+    uses = spark.createDataFrame([("town", w, 2) for w in written] + [("town", None, 5), ("station", names[0], 1), ("town", "", 1)], "kind string, written string, uses long")
+    known = spark.createDataFrame([("town", n) for n in names], "kind string, name string")
+    found = {(q.kind, q.written): (q.known_name, q.edits, q.uses) for q in match_place_names(uses, known).collect()}
+    assert found.pop(("station", names[0])) == (None, None, 1)
+    assert len(found) == len(written)
+    for w in written:
+        distance, name = min((edits(w.strip().lower(), n.lower()), n) for n in names) if len(w) < 50 else (99, None)
+        assert found["town", w] == ((name, distance) if distance <= 2 else (None, None)) + (3 if w == "" else 2,)
+
+
+def test_change_of_level(spark):
+    def day(n):
+        return datetime(2026, 3, n, 9)
+
+    silver = spark.createDataFrame(
+        [("A", day(n), 10.0 + n % 2) for n in range(1, 11)] + [("A", day(n), 20.0 + n % 2) for n in range(11, 21)]
+        + [("B", day(1), 5.0), ("B", day(1), 9.0)] + [("C", day(n), 7.01) for n in (1, 2, 3)] + [(None, day(1), 1.0)] + [("D", day(n), float(m)) for n, m in ((1, 3), (2, 1), (3, 3))],
+        "town string, ts_call timestamp, minutes_to_scene double",
+    )
+    found = {q.town: q for q in marts.response_shifts(silver).collect()}
+    assert set(found) == {"A", "D"}
+    a = found["A"]
+    assert (a.shift_day, a.incidents_before, a.incidents_after, a.mean_before, a.mean_after, a.is_shift) == (date(2026, 3, 11), 10, 10, 10.5, 20.5, True)
+    # D's scores of both days are equal: the first one splits.
+    assert found["D"].shift_day == date(2026, 3, 2) and not found["D"].is_shift
