@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sirenflow.functions.labels import normalize_severity, normalize_type, with_reply_labels
+from sirenflow.functions.labels import normalize_severity, normalize_type, strip_space, with_reply_labels
 from sirenflow.schema import INCIDENT_TYPES, SEVERITIES
 
 # The classifier loop runs in Python workers: ship this module's code with the tasks, so executors
@@ -324,3 +324,24 @@ def type_label_profile(events: DataFrame) -> DataFrame:
 
 def severity_label_profile(events: DataFrame) -> DataFrame:
     return label_profile(events, "severity", normalize_severity)
+
+
+def audit_retry_waits(replies: DataFrame, requests: DataFrame) -> DataFrame:
+    """(reply_id, required_wait_s, waited_s, too_early) for each attempt that was retried after a retryable status.
+
+    The wait follows `retry_wait`: what the server asked for after a 429, if it
+    is a plain number, else 2 ** (attempt - 1) seconds; after a 429 at most
+    MAX_WAIT_S. It counts from the time of the answer; unknown times give nulls.
+    """
+    attempts = Window.partitionBy("incident_id", "model").orderBy("attempt", "requested_at", "reply_id")
+    retried = replies.withColumn("_next", F.lead("requested_at").over(attempts)).where(
+        F.col("_next").isNotNull() & ((F.col("http_status") == 429) | F.col("http_status").between(500, 599))
+    )
+    asked = strip_space(F.col("retry_after"))
+    plain = F.when(F.regexp_like(asked, F.lit(r"^[0-9]+(\.[0-9]+)?$")), asked.try_cast("double"))
+    backoff = F.pow(F.lit(2.0), F.col("attempt") - 1)
+    wait = F.when(F.col("http_status") == 429, F.least(F.coalesce(plain, backoff), F.lit(float(MAX_WAIT_S)))).otherwise(backoff)
+    waited = (F.unix_micros("_next") - F.unix_micros("answered_at")) / 1_000_000
+    return retried.join(requests.select("reply_id", "answered_at", "retry_after"), "reply_id", "left").select(
+        "reply_id", wait.alias("required_wait_s"), waited.alias("waited_s"), (waited < wait).alias("too_early")
+    )

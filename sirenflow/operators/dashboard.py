@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenflow.functions.numeric import round1, round_whole, share_pct
-from sirenflow.schema import CRITICAL, GOLDEN_HOUR_MIN, SEVERITIES
+from sirenflow.schema import CRITICAL, GOLDEN_HOUR_MIN, INCIDENT_TYPES, SEVERITIES
 from sirenflow.operators.marts import median_and_p90
 
 WEATHER_CHOICES = ("all", "dry", "rainy")
@@ -266,3 +266,32 @@ def dashboard_extract(fact: DataFrame) -> DataFrame:
         F.coalesce(F.col("is_raining"), F.lit(False)).alias("rain"),
     )
 
+
+
+def dashboard_slices(fact: DataFrame, severities: tuple[str, ...] = SEVERITIES, types: tuple[str, ...] = INCIDENT_TYPES) -> DataFrame:
+    """Every panel's numbers for every filter setting: (severity, incident_type, weather, panel, item, incidents, median, p90).
+
+    Incidents are first counted by all that filters and panels look at, and by
+    their minutes; each count then joins the settings and panels that show it.
+    """
+    rainy = F.coalesce("is_raining", F.lit(False)).alias("rainy")
+    minutes = fact.groupBy("severity", "incident_type", rainy, "town", "station", "call_hour", "minutes_to_scene").agg(F.count(F.lit(1)).alias("n"))
+
+    def choices(column: str, known: tuple[str, ...]) -> Column:
+        return F.explode(F.when(F.col(column).isin(*known), F.array(F.lit("all"), F.col(column))).otherwise(F.array(F.lit("all"))))
+
+    hour = F.col("call_hour").cast("string")
+    panels = [("total", F.lit("all")), ("town", F.col("town")), ("hour", hour), ("heatmap", F.concat("station", F.lit("/"), hour))]
+    shown = (
+        minutes.withColumn("severity", choices("severity", severities))
+        .withColumn("incident_type", choices("incident_type", types))
+        .withColumn("weather", F.explode(F.array(F.lit("all"), F.when(F.col("rainy"), "rainy").otherwise("dry"))))
+        .select("severity", "incident_type", "weather", "minutes_to_scene", "n",
+                F.inline(F.array(*[F.struct(F.lit(p).alias("panel"), item.alias("item")) for p, item in panels])))
+        .where("item is not null")
+    )
+    quantiles = F.percentile("minutes_to_scene", F.array(F.lit(0.5), F.lit(0.9)), F.col("n"))
+    return shown.groupBy("severity", "incident_type", "weather", "panel", "item").agg(F.sum("n").alias("incidents"), quantiles.alias("q")).select(
+        "severity", "incident_type", "weather", "panel", "item", "incidents",
+        round1(F.col("q")[0]).alias("median_response_min"), round1(F.col("q")[1]).alias("p90_response_min"),
+    )

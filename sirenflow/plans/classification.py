@@ -40,6 +40,11 @@ def normalize_severity(spark: SparkSession, lake: str) -> DataFrame:
     return classify.severity_label_profile(tables.event_log(spark, lake))
 
 
+def audit_retry_waits(spark: SparkSession, lake: str) -> DataFrame:
+    """Classifier requests that were retried, the wait that was due, and the one that was kept."""
+    return classify.audit_retry_waits(tables.model_replies(spark, lake), tables.read_table(spark, lake, "reply_requests"))
+
+
 def reply_retry_summary(spark: SparkSession, lake: str) -> DataFrame:
     return classify.reply_retry_summary(tables.model_replies(spark, lake))
 
@@ -221,3 +226,18 @@ SELECT incident_id, CASE WHEN call_text IS NOT NULL THEN CAST(to_json(struct_pac
     messages := [struct_pack(role := 'system', content := '{_INSTRUCTIONS_SQL}'),
                  struct_pack(role := 'user', content := 'Call: "' || call_text || '"')])) AS VARCHAR) END AS request
 FROM silver"""
+
+AUDIT_RETRY_WAITS_SQL = r"""
+WITH tries AS (
+  SELECT *, lead(requested_at) OVER (PARTITION BY incident_id, model ORDER BY attempt, requested_at, reply_id) AS next_at FROM model_replies
+),
+due AS (
+  SELECT t.reply_id, http_status = 429 AS limited, 2.0 ** (attempt - 1) AS backoff, next_at, answered_at, trim(retry_after, E' \t\n\r') AS asked
+  FROM tries t LEFT JOIN reply_requests r USING (reply_id) WHERE next_at IS NOT NULL AND (http_status = 429 OR http_status BETWEEN 500 AND 599)
+),
+waits AS (
+  SELECT reply_id, (CASE WHEN NOT limited THEN backoff WHEN regexp_full_match(asked, '[0-9]+(\.[0-9]+)?') THEN least(30, asked::DOUBLE)
+    ELSE least(30, backoff) END)::DOUBLE AS required_wait_s, (epoch_us(next_at) - epoch_us(answered_at)) / 1000000.0 AS waited_s
+  FROM due
+)
+SELECT *, waited_s < required_wait_s AS too_early FROM waits"""

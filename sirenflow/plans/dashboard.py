@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sirenflow.operators import dashboard, marts
-from sirenflow.plans.gold import GOLD_CTES, TOWN_STATS_CTE, lake_fact
+from sirenflow.plans.gold import GOLD_CTES, TOWN_STATS_CTE, fact_incidents, lake_fact
 from sirenflow.sources import tables
-from sirenflow.sources.sinks import write_json_records
+from sirenflow.sources.published import publish_tables, read_published
+from sirenflow.sources.sinks import store_table, write_json_records
 from sirenflow.session import run_dir
 
 
@@ -40,6 +41,20 @@ def kpi_summary(spark: SparkSession, lake: str, severities=None, types=None, wea
     return dashboard.kpi_summary(lake_fact(spark, lake), severities, types, weather)
 
 
+def publish_slices(spark: SparkSession) -> DataFrame:
+    """Work out every panel for every filter setting from the published fact table, and publish them as `dashboard_slices`."""
+    path = run_dir(spark, "dashboard_slices")
+    slices = store_table(dashboard.dashboard_slices(read_published(spark, "fct_incidents")), path)
+    publish_tables(spark, {"dashboard_slices": (path, slices)})
+    return slices
+
+
+def dashboard_slices(spark: SparkSession, lake: str) -> DataFrame:
+    """Publish the fact table of the lake, then the dashboards' numbers from it."""
+    fact_incidents(spark, lake)
+    return publish_slices(spark)
+
+
 def town_profile(spark: SparkSession, lake: str) -> DataFrame:
     return dashboard.town_profile(lake_fact(spark, lake))
 
@@ -181,3 +196,22 @@ SELECT town, median_response_min,
   CASE WHEN town = (SELECT hl FROM top) THEN 'highlighted' WHEN median_response_min > 20 THEN 'slow' ELSE 'fine' END
     AS band
 FROM t"""
+
+DASHBOARD_SLICES_SQL = f"""{GOLD_CTES},
+shown AS (
+  SELECT unnest(CASE WHEN severity IN ('critical', 'serious', 'moderate', 'minor') THEN ['all', severity] ELSE ['all'] END) AS severity,
+    incident_type, coalesce(is_raining, false) AS rainy, town, station, call_hour, minutes_to_scene FROM fact
+),
+typed AS (
+  SELECT severity, unnest(CASE WHEN incident_type IN ('road_accident', 'cardiac', 'heat_stroke', 'violence', 'fall', 'respiratory', 'maternity',
+    'other') THEN ['all', incident_type] ELSE ['all'] END) AS incident_type, rainy, town, station, call_hour, minutes_to_scene FROM shown
+),
+settings AS (SELECT *, unnest(['all', CASE WHEN rainy THEN 'rainy' ELSE 'dry' END]) AS weather FROM typed),
+items AS (
+  SELECT *, 'total' AS panel, 'all' AS item FROM settings UNION ALL SELECT *, 'town', town FROM settings
+  UNION ALL SELECT *, 'hour', call_hour::VARCHAR FROM settings UNION ALL SELECT *, 'heatmap', station || '/' || call_hour FROM settings
+)
+SELECT severity, incident_type, weather, panel, item, count(*) AS incidents,
+  round(quantile_cont(minutes_to_scene, 0.5)::DECIMAL(18,6), 1)::DOUBLE AS median_response_min,
+  round(quantile_cont(minutes_to_scene, 0.9)::DECIMAL(18,6), 1)::DOUBLE AS p90_response_min
+FROM items WHERE item IS NOT NULL GROUP BY ALL"""

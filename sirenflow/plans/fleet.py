@@ -10,9 +10,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenflow.operators import fleet, place_names
+from sirenflow.operators import fleet, place_names, run_sheets
+from sirenflow.operators.incidents import stitch_incidents
 from sirenflow.plans.gold import GOLD_CTES, lake_silver
+from sirenflow.session import run_dir
 from sirenflow.sources import tables
+from sirenflow.sources.published import publish_tables
+from sirenflow.sources.sinks import store_table
 
 
 def nearest_facility(spark: SparkSession, lake: str) -> DataFrame:
@@ -83,6 +87,20 @@ def match_place_names(spark: SparkSession, lake: str) -> DataFrame:
     return place_names.match_place_names(reduce(DataFrame.union, written), reduce(DataFrame.union, known))
 
 
+def match_run_sheets(spark: SparkSession, lake: str) -> DataFrame:
+    """The incident behind each run sheet; sheets without one are stored as the table `lost_runs`."""
+    names = store_table(match_place_names(spark, lake), run_dir(spark, "place_names"))
+    sheets = tables.run_sheets(spark, lake)
+    calls = stitch_incidents(tables.event_log(spark, lake)).select("incident_id", "town", "station", "ts_call")
+    matched = store_table(
+        run_sheets.match_run_sheets(run_sheets.with_known_names(sheets, names), run_sheets.with_known_names(calls, names)), run_dir(spark, "run_sheets")
+    )
+    path = run_dir(spark, "lost_runs")
+    lost = store_table(sheets.join(matched.where("incident_id is null"), "sheet_id", "left_semi"), path)
+    publish_tables(spark, {"lost_runs": (path, lost)})
+    return matched
+
+
 # Great-circle distance in km (sphere of radius 6371 km) between (a_lat, a_lon) and (b_lat, b_lon).
 _KM = """2 * 6371.0 * asin(sqrt(pow(sin((radians({b_lat}) - radians({a_lat})) / 2), 2)
   + cos(radians({a_lat})) * cos(radians({b_lat})) * pow(sin((radians({b_lon}) - radians({a_lon})) / 2), 2)))"""
@@ -267,3 +285,14 @@ pairs AS (
 ),
 best AS (SELECT DISTINCT ON (kind, written) * FROM pairs WHERE edits <= 2 ORDER BY kind, written, edits, name)
 SELECT kind, written, name AS known_name, edits, uses FROM uses LEFT JOIN best USING (kind, written)"""
+
+MATCH_RUN_SHEETS_SQL = f"""
+{GOLD_CTES},
+place_names AS ({MATCH_PLACE_NAMES_SQL}),
+sheets AS (SELECT sheet_id, called_at AT TIME ZONE 'UTC' AS called_at, t.known_name AS town, s.known_name AS station FROM run_sheets r
+  LEFT JOIN place_names t ON t.kind = 'town' AND t.written = r.town LEFT JOIN place_names s ON s.kind = 'station' AND s.written = r.station),
+calls AS (SELECT incident_id, ts_call, t.known_name AS town, s.known_name AS station FROM stitched i
+  JOIN place_names t ON t.kind = 'town' AND t.written = i.town JOIN place_names s ON s.kind = 'station' AND s.written = i.station),
+pairs AS (SELECT sheet_id, incident_id, abs(epoch_us(called_at) - epoch_us(ts_call)) AS apart FROM sheets JOIN calls USING (town, station)),
+best AS (SELECT DISTINCT ON (sheet_id) * FROM pairs WHERE apart <= 600000000 ORDER BY sheet_id, apart, incident_id)
+SELECT sheet_id, incident_id, apart / 1000000.0 AS seconds_apart FROM run_sheets LEFT JOIN best USING (sheet_id)"""

@@ -1,6 +1,6 @@
 """Operators on a few made-up rows, with results worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -8,7 +8,7 @@ from conftest import lifecycle, make_events
 from pyspark.sql import functions as F
 
 from sirenflow.functions.geo import haversine_km
-from sirenflow.operators import dashboard, feed, fleet, marts, quality, summaries
+from sirenflow.operators import classify, dashboard, feed, fleet, marts, quality, run_sheets, summaries
 from sirenflow.operators.incidents import fact_incidents, silver_incidents
 from sirenflow.operators.place_names import match_place_names
 from sirenflow.operators.places import with_nearest
@@ -208,3 +208,41 @@ def test_change_of_level(spark):
     assert (a.shift_day, a.incidents_before, a.incidents_after, a.mean_before, a.mean_after, a.is_shift) == (date(2026, 3, 11), 10, 10, 10.5, 20.5, True)
     # D's scores of both days are equal: the first one splits.
     assert found["D"].shift_day == date(2026, 3, 2) and not found["D"].is_shift
+
+
+def test_run_sheets_find_the_nearest_call(spark):
+    def at(minutes):
+        return datetime(2026, 3, 2, 10) + timedelta(minutes=minutes)
+
+    names = spark.createDataFrame([("town", "t.", "T"), ("town", "T", "T"), ("station", "s", "S"), ("town", "far", None)], "kind string, written string, known_name string")
+    calls = [("b", "T", "s", at(0)), ("a", "t.", "s", at(10)), ("c", "T", "s", at(40)), ("d", "far", "s", at(5)), ("e", "T", None, at(5)), ("f", "T", "s", None)]
+    sheets = [(1, "t.", "s", at(5)), (2, "T", "s", at(20)), (3, "T", "s", at(20.001)), (4, "far", "s", at(5)), (5, "T", "s", None), (6, "T", "s", at(35)), (7, "T", "s", at(35))]
+    incidents = spark.createDataFrame(calls, "incident_id string, town string, station string, ts_call timestamp")
+    written = spark.createDataFrame(sheets, "sheet_id long, town string, station string, called_at timestamp")
+    found = run_sheets.match_run_sheets(run_sheets.with_known_names(written, names), run_sheets.with_known_names(incidents, names))
+    # Sheet 1 lies between two calls, sheet 2 just in reach of one, sheet 3 just out of it.
+    assert rows(found) == [(1, "a", 300.0), (2, "a", 600.0), (3, None, None), (4, None, None), (5, None, None), (6, "c", 300.0), (7, "c", 300.0)]
+
+
+def test_waits_before_retries(spark):
+    start = datetime(2026, 3, 2, 10)
+    tries = [  # attempt, status, seconds after start of request and answer, wait that the server asked for
+        (1, 429, 0, 1, " 12 "), (2, 429, 13, 14, "soon"), (3, 503, 16, None, "9"), (4, 429, 20, 21, "99"), (5, 500, 50, 51, None), (6, 429, 80, 81, None)]
+    replies = spark.createDataFrame([(a, "i", "m", a, s, start + timedelta(seconds=q)) for a, s, q, _, _ in tries],
+                                    "reply_id long, incident_id string, model string, attempt int, http_status int, requested_at timestamp")
+    requests = spark.createDataFrame([(a, None if t is None else start + timedelta(seconds=t), w) for a, _, _, t, w in tries], "reply_id long, answered_at timestamp, retry_after string")
+    assert rows(classify.audit_retry_waits(replies, requests)) == [
+        (1, 12.0, 12.0, False), (2, 2.0, 2.0, False), (3, 4.0, None, None), (4, 30.0, 29.0, True), (5, 16.0, 29.0, False)]
+
+
+def test_slices_show_what_filters_let_pass(spark):
+    fact = _fact(spark, ("a", 9, 4, {}), ("b", 9, 8, {"is_raining": True}), ("c", 10, 10, {"severity": "odd", "town": None}))
+    found = {tuple(r)[:5]: tuple(r)[5:] for r in dashboard.dashboard_slices(fact).collect()}
+    assert found["all", "all", "all", "total", "all"] == (3, 8.0, 9.6)
+    assert found["critical", "cardiac", "rainy", "heatmap", "Station A/9"] == (1, 8.0, 8.0)
+    assert found["all", "cardiac", "dry", "hour", "10"] == (1, 10.0, 10.0) and ("odd", "all", "all", "total", "all") not in found
+    # Each setting equals its slice, panel by panel.
+    for severity, weather in (("all", "all"), ("critical", "all"), ("all", "dry"), ("critical", "rainy")):
+        part = dashboard.slice_incidents(fact, None if severity == "all" else [severity], None, weather)
+        towns = {(r.town, r.incidents, r.median_response_min, r.p90_response_min) for r in dashboard.town_profile(part).collect()}
+        assert {(k[4], *v) for k, v in found.items() if k[:4] == (severity, "all", weather, "town")} == towns
