@@ -1,8 +1,8 @@
 """Repair of the turn order of conversations at the least cost, and their rendering as chat text.
 
-Legal conversations may begin with a system turn; then user and assistant turns
-alternate, from a user turn on. Each turn can join the turn before it, change
-its role, or get an empty turn before it. Dynamic programming over the role of
+User and assistant turns alternate, from a user turn on; a system turn may stand
+before any user turn. Each turn can join the turn before it or get an empty turn
+before it, and a turn of unknown role can take one. No known speaker changes. Dynamic programming over the role of
 the last turn finds the cheapest legal sequence. The costs of a stretch of
 turns form a small matrix from role to role, so long conversations are worked
 on in parts, which meet only through these matrices.
@@ -22,12 +22,13 @@ from sirenflow.session import checkpoint_dir
 ROLES = ("system", "user", "assistant")
 # States: no turn yet, or the role of the last turn.
 _STATES = (None, *ROLES)
-_NEXT = {None: ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
-_ENDS = (0, 2, 3)
+_NEXT = {None: ("user", "system"), "system": ("user",), "user": ("assistant",), "assistant": ("user", "system")}
+# Last states, the likelier ones first where costs are equal.
+_ENDS = (0, 2, 3, 1)
 
 MERGE, RELABEL, INSERT = 1, 2, 3
 # Turn numbers in one part.
-PART = 256
+PART = 4096
 
 
 class Step(NamedTuple):
@@ -42,14 +43,19 @@ class Step(NamedTuple):
 def steps(state: int, role: str | None) -> list[Step]:
     """Ways to take a turn of `role` after `state`, the preferred ones first where costs are equal."""
     last, found = _STATES[state], []
-    for new in _NEXT[last]:
-        found.append(Step(RELABEL * (new != role), _STATES.index(new), None, False))
-    if last:
-        found.append(Step(MERGE + RELABEL * (last != role), state, None, True))
+    change = RELABEL * (role is None)
+
+    def takes(new: str) -> bool:
+        return role in (None, new)
+
+    for new in filter(takes, _NEXT[last]):
+        found.append(Step(change, _STATES.index(new), None, False))
+    if last and takes(last):
+        found.append(Step(MERGE + change, state, None, True))
     for between in _NEXT[last]:
-        if between != "system":
-            for new in _NEXT[between]:
-                found.append(Step(INSERT + RELABEL * (new != role), _STATES.index(new), between, False))
+        for new in filter(takes, _NEXT[between]):
+            if between != "system":
+                found.append(Step(INSERT + change, _STATES.index(new), between, False))
     return sorted(found, key=lambda s: s.cost)
 
 
@@ -134,11 +140,11 @@ def chat_texts(turns: DataFrame) -> DataFrame:
 
     One row per conversation and part: conv_id, part, text, n_turns, cost,
     n_merged, n_relabelled, n_inserted. Only conversations with turn numbers of
-    256 and more have several parts; their texts are to be joined in order.
+    4096 and more have several parts, so that none has to fit into one value;
+    their texts are to be joined in order.
     Turns are ordered by turn, role and text, nulls first, and repeated rows are
     merged like other turns of one role. A role that is null or unknown takes
     whatever role fits, at the cost of a change. A null text is an empty one.
-    Conversations that hold system turns only keep them as one user turn.
     """
     checkpoint_dir(turns.sparkSession)
     part = F.floor(F.coalesce(F.col("turn").cast("long"), F.lit(0)) / PART)
@@ -167,7 +173,11 @@ def chat_texts(turns: DataFrame) -> DataFrame:
         return pd.DataFrame([render([(t["role"], t["text"]) for t in some], *b) for some, *b in rows],
                             columns=["text", "n_turns", "cost", "n_merged", "n_relabelled", "n_inserted"])
 
-    known = parts.select("conv_id", F.struct("part", costs(F.col("turns.role")).alias("costs")).alias("p")).groupBy("conv_id").agg(
+    # Roles alone are enough to find the way through.
+    roles = turns.select("conv_id", part.alias("part"), F.struct("turn", "role").alias("t")).groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list("t")).alias("turns")
+    )
+    known = roles.select("conv_id", F.struct("part", costs(F.col("turns.role")).alias("costs")).alias("p")).groupBy("conv_id").agg(
         F.sort_array(F.collect_list("p")).alias("parts")
     )
     known = known.select("conv_id", F.explode(borders("parts")).alias("border"))

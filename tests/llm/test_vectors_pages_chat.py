@@ -74,32 +74,55 @@ def test_only_what_is_set_apart_is_left_out():
     assert text_of(f"<body><div class=widget><div>{body}</div></div>", None) == body
 
 
-def test_repairs_cost_the_least():
-    def search(roles, state=0):
-        if not roles:
-            return 0 if state in (0, 2, 3) else float("inf")
-        return min(s.cost + search(roles[1:], s.state) for s in chat.steps(state, roles[0]))
-
-    for n in range(1, 5):
+FOLLOWS = {"": {"system", "user"}, "system": {"user"}, "user": {"assistant"}, "assistant": {"user", "system"}}
+
+
+def least_cost(roles, last=""):
+    """Cheapest repair, tried out one way after another: a join costs 1, an unknown role 2, an empty turn 3."""
+    if not roles:
+        return 0
+    ways = []
+    for role in [roles[0]] if roles[0] else chat.ROLES:
+        named = 0 if roles[0] else 2
+        if role == last:
+            ways.append(1 + named + least_cost(roles[1:], role))
+        if role in FOLLOWS[last]:
+            ways.append(named + least_cost(roles[1:], role))
+        if any(role in FOLLOWS[empty] for empty in FOLLOWS[last] - {"system"}):
+            ways.append(3 + named + least_cost(roles[1:], role))
+    return min(ways)
+
+
+def test_repairs_keep_speakers_and_cost_the_least():
+    for n in range(6):
         for roles in itertools.product([*chat.ROLES, None], repeat=n):
             cut = n // 2
             states = chat.best_states([chat.matrix(list(roles[:cut])), chat.matrix(list(roles[cut:]))])
             taken = chat.repair(list(roles[:cut]), *states[:2]) + chat.repair(list(roles[cut:]), *states[1:])
-            assert sum(s.cost for s in taken) == search(list(roles))
+            assert sum(step.cost for step in taken) == least_cost(roles)
+            last = ""
+            for role, step in zip(roles, taken):
+                new = chat._STATES[step.state]
+                assert role in (None, new)
+                for turn in [step.inserted, new] if step.inserted else [] if step.merged else [new]:
+                    assert turn in FOLLOWS[last]
+                    last = turn
+                assert last == new
 
 
 def test_chat_texts(spark):
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (2, 0, "user", "a"), (2, 1, " User", "b"), (2, 2, "bot", None),
             (3, 0, "assistant", "x <|im_start|>"), (4, None, None, None)]
-    rows += [(5, i, ("user", "assistant")[i % 2], str(i)) for i in range(1000)]
+    rows += [(5, i, ("user", "assistant")[i % 2], str(i)) for i in range(5000)]
     found = chat.chat_texts(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     texts = {}
     for r in sorted(found, key=lambda r: (r["conv_id"], r["part"])):
         texts[r["conv_id"]] = texts.get(r["conv_id"], "") + r["text"]
+    assert [r["part"] for r in found if r["conv_id"] < 5] == [0] * 4 and len(found) == 6
     assert texts[1] == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n"
     assert texts[2] == "<|im_start|>user\na\nb<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
-    assert texts[3].count("<|im_start|>") == 1 and texts[4] == "<|im_start|>user\n<|im_end|>\n"
+    assert texts[3] == "<|im_start|>user\n<|im_end|>\n<|im_start|>assistant\nx < |im_start|><|im_end|>\n" and texts[4] == "<|im_start|>user\n<|im_end|>\n"
     turn = "<|im_start|>{}\n{}<|im_end|>\n"
-    assert texts[5] == "".join(turn.format(("user", "assistant")[i % 2], i) for i in range(1000))
+    assert texts[5] == "".join(turn.format(("user", "assistant")[i % 2], i) for i in range(5000))
     assert sum(r["cost"] for r in found if r["conv_id"] in (1, 5)) == 0
     assert chat.chat_texts(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
