@@ -10,14 +10,16 @@ the page has no winning container.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html import unescape
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_hexdigest
 
+from sirenflow.llm.busy_keys import join_busy
 from sirenflow.session import checkpoint_dir
 
 # A tag ends before the next one at the latest, and nothing is tried twice, so that broken pages take no longer.
@@ -53,13 +55,31 @@ _SCOPES = frozenset("ul ol dl table select".split())
 
 
 class Block(NamedTuple):
-    """A run of text, the containers around it (outermost first), and how much of it is in links."""
+    """A run of text, the number of the innermost container around it, and how much of it is in links."""
 
     text: str
-    around: tuple[int, ...]
+    container: int
     linked: int
 
 
+class Container(NamedTuple):
+    """An element that may hold the main text: a digest of its path of tags and classes, the container around it, and its tag."""
+
+    path: str
+    parent: int
+    tag: str
+
+
+class Open(NamedTuple):
+    """An open element: its tag, innermost container and mark, whether it is in a link, and whether in an article."""
+
+    tag: str
+    container: int
+    mark: int
+    link: bool
+    article: bool
+
+
 class Mark(NamedTuple):
     """An element that its name sets apart: the mark around it, and whether a whole class, id or role says so."""
 
@@ -71,20 +91,28 @@ class Mark(NamedTuple):
 _NEVER = -1
 
 
-def _aside(tag: str, attributes: str, within: list) -> bool | None:
+def _aside(tag: str, attributes: str, in_article: bool) -> bool | None:
     """Whether an element's tag (true) or only its name (false) sets it apart from the main text; None if neither.
 
     A header counts as set apart outside of an article. A form may hold a whole page, so it is judged like a name.
+    Within an article, a name must say nothing else: "share", but not "share-price".
     """
     if tag == "form":
         return False
-    if tag in ASIDE_TAGS or (tag == "header" and not any(e[0] in ("article", "main") for e in within)):
+    if tag in ASIDE_TAGS or (tag == "header" and not in_article):
         return True
     if tag in ("html", "body", "article", "main") or not attributes:
         return None
+    if in_article:
+        return False if _says_so(attributes) else None
     return None if ASIDE_NAMES.isdisjoint(w for words in _names(attributes) for w in words) else False
 
 
+def _says_so(attributes: str) -> bool:
+    """Whether a whole class attribute, id or role is made up of names that set apart."""
+    return any(words and ASIDE_NAMES.issuperset(words) for words in _names(attributes))
+
+
 def _names(attributes: str) -> list[list[str]]:
     return [_WORD.findall((a or b or c).lower()) for _, a, b, c in _NAMES.findall(attributes)]
 
@@ -127,42 +155,37 @@ def _shown(marks: list[Mark], articles: list[int], weights: dict[int, int]) -> s
     return shown
 
 
-def parse(html: str) -> tuple[list[Block], list[str]]:
-    """Blocks of a page in order, without what is set apart, and the path of each container."""
-    paths = [""]
+def parse(html: str) -> tuple[list[Block], list[Container]]:
+    """Blocks of a page in order, without what is set apart, and its containers; the first one is the page."""
+    containers = [Container("", 0, "")]
     marks, articles = [Mark(0, False)], []
-    # (tag, container number, mark, in a link) of each open element.
-    open_: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
-    parents = [0]
+    open_, opened = [Open("", 0, 0, False, False)], Counter()
     # Per block, its container and its parts: text, mark, in a link.
     runs: list[tuple[int, list[tuple[str, int, bool]]]] = []
     parts: list[tuple[str, int, bool]] = []
     at = 0
 
-    def around(container: int) -> tuple[int, ...]:
-        chain = [container]
-        while chain[-1]:
-            chain.append(parents[chain[-1]])
-        return tuple(reversed(chain))
-
     def end_block() -> None:
         nonlocal parts
         if parts:
-            runs.append((open_[-1][1], parts))
+            runs.append((open_[-1].container, parts))
             parts = []
 
     def close(kinds, scopes=frozenset()) -> None:
         """End the innermost open element of `kinds`, and all within it, unless one of `scopes` is in between."""
+        if not any(opened[k] for k in kinds):
+            return
         for i in range(len(open_) - 1, 0, -1):
-            if open_[i][0] in kinds:
+            if open_[i].tag in kinds:
+                opened.subtract(e.tag for e in open_[i:])
                 del open_[i:]
                 return
-            if open_[i][0] in scopes:
+            if open_[i].tag in scopes:
                 return
 
     def add(text: str) -> None:
-        if text and open_[-1][2] != _NEVER:
-            parts.append((text, *open_[-1][2:]))
+        if text and open_[-1].mark != _NEVER:
+            parts.append((text, open_[-1].mark, open_[-1].link))
 
     for token in _TOKEN.finditer(html):
         add(html[at : token.start()])
@@ -175,7 +198,7 @@ def parse(html: str) -> tuple[list[Block], list[str]]:
         if token[2]:
             close({tag})
             continue
-        if open_[-1][0] == "head" and tag not in _HEAD_TAGS:
+        if open_[-1].tag == "head" and tag not in _HEAD_TAGS:
             close({"head"})
         if tag in BLOCKS:
             close({"p"}, CONTAINERS)
@@ -184,23 +207,24 @@ def parse(html: str) -> tuple[list[Block], list[str]]:
         if tag in VOID:
             add(" ")
             continue
-        _, container, mark, link = open_[-1]
+        _, container, mark, link, in_article = open_[-1]
         if mark != _NEVER:
-            apart = _aside(tag, token[4], open_)
+            apart = _aside(tag, token[4], in_article)
             if apart:
                 mark = _NEVER
             elif apart is not None:
-                marks.append(Mark(mark, tag != "form" and any(w and ASIDE_NAMES.issuperset(w) for w in _names(token[4]))))
+                marks.append(Mark(mark, tag != "form" and _says_so(token[4])))
                 mark = len(marks) - 1
             elif tag in ("article", "main") and not any(not ASIDE_NAMES.isdisjoint(w) for w in _names(token[4])):
                 articles.append(mark)
         if tag in CONTAINERS and mark != _NEVER:
             named = next((a or b or c for k, a, b, c in _NAMES.findall(token[4]) if k.lower() == "class"), "")
             classes = ".".join(sorted({re.sub(r"\d+", "#", n) for n in named.lower().split()}))
-            paths.append(f"{paths[container]}/{tag}" + (f".{classes}" if classes else ""))
-            parents.append(container)
-            container = len(paths) - 1
-        open_.append((tag, container, mark, link or tag == "a"))
+            path = xxh3_64_hexdigest(f"{containers[container].path}/{tag}.{classes}")
+            containers.append(Container(path, container, tag))
+            container = len(containers) - 1
+        open_.append(Open(tag, container, mark, link or tag == "a", in_article or tag in ("article", "main")))
+        opened[tag] += 1
     add(html[at:])
     end_block()
 
@@ -216,48 +240,76 @@ def parse(html: str) -> tuple[list[Block], list[str]]:
         run = [part for part in run if part[1] in shown]
         text = _SPACE.sub(" ", unescape("".join(part[0] for part in run))).strip()
         if text:
-            blocks.append(Block(text, around(container), sum(len(part[0]) for part in run if part[2])))
-    return blocks, paths
+            blocks.append(Block(text, container, sum(len(part[0]) for part in run if part[2])))
+    return blocks, containers
 
 
-def _only_links(blocks: list[Block]) -> bool:
-    """Whether nearly all of the text is in links."""
-    return 5 * sum(min(b.linked, len(b.text)) for b in blocks) >= 4 * sum(len(b.text) for b in blocks)
+class Held(NamedTuple):
+    """How much text a container holds, how much of it in links, and how much running text."""
 
+    length: int = 0
+    linked: int = 0
+    weight: int = 0
 
-def best_container(blocks: list[Block], paths: list[str]) -> int:
-    """The innermost container that leaves nothing but links outside. An article is not split up."""
-    weights: dict[int, int] = defaultdict(int)
+    def plus(self, other: Held, sign: int = 1) -> Held:
+        return Held(*(a + sign * b for a, b in zip(self, other)))
+
+    def only_links(self) -> bool:
+        """Whether nearly all of the text is in links."""
+        return 5 * self.linked >= 4 * self.length
+
+
+def _held(blocks: list[Block], containers: list[Container]) -> tuple[list[Held], list[Held]]:
+    """What each container holds itself, and with all containers in it."""
+    own = [Held()] * len(containers)
     for b in blocks:
-        for c in b.around:
-            weights[c] += max(0, len(b.text) - 2 * b.linked)
-    best = depth = 0
-    while not re.search(r"/article[^/]*$", paths[best]):
-        within = [b for b in blocks if len(b.around) > depth and b.around[depth] == best]
-        inner = {b.around[depth + 1] for b in within if len(b.around) > depth + 1}
-        heaviest = max(inner, key=lambda c: (weights[c], -c), default=0)
-        if not heaviest or not weights[heaviest] or not _only_links([b for b in within if heaviest not in b.around]):
-            break
-        best, depth = heaviest, depth + 1
+        own[b.container] = own[b.container].plus(Held(len(b.text), min(b.linked, len(b.text)), max(0, len(b.text) - 2 * b.linked)))
+    # Inner containers have higher numbers.
+    whole = own.copy()
+    for c in range(len(containers) - 1, 0, -1):
+        whole[containers[c].parent] = whole[containers[c].parent].plus(whole[c])
+    return own, whole
+
+
+def best_container(blocks: list[Block], containers: list[Container]) -> int:
+    """The innermost container that leaves nothing but links outside. An article is not split up."""
+    _, whole = _held(blocks, containers)
+    heaviest: dict[int, int] = {}
+    for c in range(1, len(containers)):
+        parent = containers[c].parent
+        if whole[c].weight > (whole[heaviest[parent]].weight if parent in heaviest else 0):
+            heaviest[parent] = c
+    best = 0
+    while containers[best].tag != "article" and best in heaviest and whole[best].plus(whole[heaviest[best]], -1).only_links():
+        best = heaviest[best]
     return best
 
 
+def _text_in(taken: set[int], blocks: list[Block], containers: list[Container]) -> str:
+    """Blocks of the containers `taken`, and of those in them."""
+    inside = [0 in taken]
+    for c in range(1, len(containers)):
+        inside.append(c in taken or inside[containers[c].parent])
+    return "\n".join(b.text for b in blocks if inside[b.container])
+
+
 def text_of(html: str | None, winners: list[str] | None) -> str:
     """Main text of a page: the blocks in the containers of the first of the paths `winners` that holds text here.
 
     Where running text, such as a lead, stands right in a container around them, that whole container is taken.
     """
-    blocks, paths = parse(html or "")
-    own: dict[int, list[Block]] = defaultdict(list)
-    for b in blocks:
-        own[b.around[-1]].append(b)
+    blocks, containers = parse(html or "")
+    own, whole = _held(blocks, containers)
+    # The outermost container around each one that has running text of its own.
+    outer: list[int | None] = []
+    for c, container in enumerate(containers):
+        around = outer[container.parent] if c else None
+        outer.append(around if around is not None else None if own[c].only_links() else c)
     for path in winners if winners is not None else ():
-        chains = {b.around[: i + 1] for b in blocks for i, c in enumerate(b.around) if paths[c] == path}
-        if chains:
-            taken = {next((c for c in chain if c in own and not _only_links(own[c])), chain[-1]) for chain in chains}
-            return "\n".join(b.text for b in blocks if not taken.isdisjoint(b.around))
-    best = best_container(blocks, paths)
-    return "\n".join(b.text for b in blocks if best in b.around)
+        taken = {c if outer[c] is None else outer[c] for c, container in enumerate(containers) if container.path == path and whole[c].length}
+        if taken:
+            return _text_in(taken, blocks, containers)
+    return _text_in({best_container(blocks, containers)}, blocks, containers)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -275,9 +327,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     def vote(pages: pd.Series) -> pd.DataFrame:
         out = []
         for html in pages:
-            blocks, paths = parse(html or "")
-            best = best_container(blocks, paths)
-            out.append((paths[best], int(any(best in b.around for b in blocks))))
+            blocks, containers = parse(html or "")
+            out.append((containers[best_container(blocks, containers)].path, int(bool(blocks))))
         return pd.DataFrame(out, columns=["path", "weight"])
 
     @F.pandas_udf("string")
@@ -294,5 +345,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     winners = votes.join(all_votes, "host").where("10 * votes >= all").groupBy("host").agg(
         F.sort_array(F.collect_list(F.struct((-F.col("votes")).alias("less"), "path")))["path"].alias("winners")
     ).checkpoint()
-    texts = hosted.join(winners, "host", "left").select("page_id", "url", extract("html", "winners").alias("text"))
+    # Pages of a busy host stay where they are.
+    known = hosted.groupBy("host").agg(F.count("*").alias("pages")).join(winners, "host", "left").checkpoint()
+    texts = join_busy(hosted, known, "host", "pages").select("page_id", "url", extract("html", "winners").alias("text"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -1,12 +1,13 @@
 """Vectors, web pages and conversations. All rows are made up for the tests."""
 
 import itertools
+import time
 
 import numpy as np
 import pytest
 
 from sirenflow.llm import chat, vectors
-from sirenflow.llm.main_text import main_text, text_of
+from sirenflow.llm.main_text import main_text, parse, text_of
 
 
 @pytest.mark.parametrize("cell", [2500, 40])
@@ -62,7 +63,9 @@ def test_leads_are_part_of_the_text():
     expected = f"Title\nA lead.\n{body.strip()}"
     assert text_of(page, None) == expected
     # Most pages of the host have no lead.
-    assert text_of(page, ["/body/div.post/div.text"]) == expected
+    # The host's template names the container of the body only.
+    inner = parse(page)[1][-1]
+    assert inner.tag == "div" and text_of(page, [inner.path]) == expected
 
 
 def test_only_what_is_set_apart_is_left_out():
@@ -126,3 +129,16 @@ def test_chat_texts(spark):
     assert texts[5] == "".join(turn.format(("user", "assistant")[i % 2], i) for i in range(5000))
     assert sum(r["cost"] for r in found if r["conv_id"] in (1, 5)) == 0
     assert chat.chat_texts(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+@pytest.mark.parametrize("name", ["share-price", "related-work", "social-history", "alert-level", "ad-hoc", "menu-of-the-day"])
+def test_articles_keep_paragraphs_whose_names_say_more(name):
+    html = f'<article><p>First of all.</p><p class="{name}">Then this.</p><p class="share">Tell a friend</p><div id="related comments">More</div></article>'
+    assert text_of(html, None) == "First of all.\nThen this."
+
+
+def test_deep_pages_take_no_longer():
+    start = time.process_time()
+    assert text_of("<div>word " * 20_000, None).count("word") == 20_000
+    assert text_of("<div>" * 20_000 + "</b>" * 20_000 + "end", None) == "end"
+    assert time.process_time() - start < 5
