@@ -248,6 +248,33 @@ def worst_town_each_month(by_town_month: DataFrame, min_incidents: int = MIN_TOW
     )
 
 
+# Incidents that a published group needs, so that it points to no one.
+SMALLEST_GROUP = 5
+
+
+def open_data_release(fact: DataFrame, towns: DataFrame, smallest: int = SMALLEST_GROUP) -> DataFrame:
+    """Response statistics without small groups: (level, place, incident_type, severity, call_month, incidents, avg_response_min).
+
+    Incidents are grouped by town, type, severity and month. Groups below
+    `smallest` are grouped again by district, and those still below it are
+    withheld, as are incidents of unknown towns. Minutes are summed in whole
+    hundredths, so that districts add up exactly what their towns left.
+    """
+    keys = ["incident_type", "severity", "call_month"]
+    districts = towns.groupBy(F.col("name").alias("town")).agg(F.min("district").alias("district"))
+    by_town = fact.groupBy("town", *keys).agg(
+        F.count(F.lit(1)).alias("incidents"), F.sum(F.round(F.col("minutes_to_scene") * 100).cast("long")).alias("hundredths")
+    ).join(districts, "town")
+    large = F.col("incidents") >= smallest
+    by_district = by_town.where(~large).groupBy("district", *keys).agg(F.sum("incidents").alias("incidents"), F.sum("hundredths").alias("hundredths"))
+
+    def published(groups: DataFrame, level: str) -> DataFrame:
+        mean = round1(F.col("hundredths") / F.col("incidents") / 100)
+        return groups.where(large).select(F.lit(level).alias("level"), F.col(level).alias("place"), *keys, "incidents", mean.alias("avg_response_min"))
+
+    return published(by_town, "town").union(published(by_district, "district"))
+
+
 def response_map(towns: DataFrame, stats: DataFrame) -> DataFrame:
     """Town statistics placed on town coordinates; towns without incidents get 0 and nulls.
 

@@ -13,11 +13,11 @@ from sirenflow.operators import incidents, marts
 from sirenflow.plans.classification import SEVERITY_LABEL_SQL, TYPE_LABEL_SQL
 from sirenflow.plans.daily import EmptyLakeError, daily_alerts, refresh_gold
 from sirenflow.plans.gold import COVERAGE_GAPS_SQL, GOLD_CTES, GOLDEN_HOUR_SQL, RESPONSE_BY_TOWN_SQL, STATION_HOURLY_SQL
-from sirenflow.plans.gold import lake_silver, write_silver
+from sirenflow.plans.gold import lake_fact, lake_silver, write_silver
 from sirenflow.session import run_dir
 from sirenflow.sources import tables
 from sirenflow.sources.published import publish_tables, read_published
-from sirenflow.sources.sinks import store_table
+from sirenflow.sources.sinks import store_table, write_csv
 
 log = logging.getLogger("sirenflow")
 
@@ -65,15 +65,24 @@ def curate_incidents(spark: SparkSession, lake: str, deliver=None) -> DataFrame:
         curated(lake_silver(spark, lake)), run_dir(spark, "curated"), partition_by="accepted", cluster_by=("incident_id",)
     )
     accepted = judged.where("accepted").withColumns({"incident_type": F.col("type"), "severity": F.col("level")})
+    accepted, gold = accepted.drop("type", "level", "reasons", "accepted"), run_dir(spark, "gold")
     try:
-        daily_alerts(refresh_gold(accepted.drop("type", "level", "reasons", "accepted"), run_dir(spark, "gold")), deliver)
+        daily_alerts(refresh_gold(accepted, gold), deliver)
     except EmptyLakeError:
+        store_table(incidents.fact_incidents(accepted), f"{gold}/fct_incidents")
         log.warning("no incident was accepted; no alerts")
     return judged.select(
         "incident_id", "town", F.col("type").alias("incident_type"), F.col("level").alias("severity"), "accepted", "reasons"
     )
 
 
+def open_data_release(spark: SparkSession, lake: str) -> DataFrame:
+    """Write response statistics that anyone may see, in groups too large to point to a person, as CSV; returns them."""
+    release = store_table(marts.open_data_release(lake_fact(spark, lake), tables.towns(spark, lake)), run_dir(spark, "open_data"))
+    write_csv(release.coalesce(1), run_dir(spark, "open_data_csv"))
+    return release
+
+
 PUBLISH_LAKE_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})"
     for name, sql in zip(PUBLISHED, [
@@ -94,3 +103,13 @@ judged AS (
   FROM labelled
 )
 SELECT incident_id, town, incident_type, severity, len(reasons) = 0 AS accepted, reasons FROM judged"""
+
+OPEN_DATA_RELEASE_SQL = f"""{GOLD_CTES},
+known AS (SELECT name AS town, min(district) AS district FROM towns GROUP BY name),
+by_town AS (SELECT district, town, incident_type, severity, call_month, count(*) AS n, sum(minutes_to_scene) AS m FROM fact JOIN known USING (town) GROUP BY ALL),
+groups AS (
+  SELECT 'town' AS level, town AS place, incident_type, severity, call_month, n, m FROM by_town WHERE n >= 5
+  UNION ALL SELECT 'district', district, incident_type, severity, call_month, sum(n), sum(m) FROM by_town WHERE n < 5 GROUP BY ALL HAVING sum(n) >= 5
+)
+SELECT level, place, incident_type, severity, call_month, CAST(n AS BIGINT) AS incidents,
+  round((m / n)::DECIMAL(18,6), 1)::DOUBLE AS avg_response_min FROM groups"""

@@ -246,3 +246,13 @@ def test_slices_show_what_filters_let_pass(spark):
         part = dashboard.slice_incidents(fact, None if severity == "all" else [severity], None, weather)
         towns = {(r.town, r.incidents, r.median_response_min, r.p90_response_min) for r in dashboard.town_profile(part).collect()}
         assert {(k[4], *v) for k, v in found.items() if k[:4] == (severity, "all", weather, "town")} == towns
+
+
+def test_small_groups_are_not_released(spark):
+    towns = spark.createDataFrame([("A", "north"), ("B", "north"), ("C", "south")], "name string, district string")
+    counts = {("A", "fall"): 5, ("B", "fall"): 3, ("A", "cardiac"): 2, ("B", "cardiac"): 3, ("C", "fall"): 4, ("a", "fall"): 9}
+    data = [(town, kind, None, datetime(2026, 3, 1), 1.0 + n) for (town, kind), many in counts.items() for n in range(many)]
+    fact = spark.createDataFrame(data, "town string, incident_type string, severity string, call_month timestamp, minutes_to_scene double")
+    # The district's cardiac group joins two towns; B's and C's falls, and the unknown town, are withheld.
+    assert rows(marts.open_data_release(fact, towns), "level", "place", "incident_type", "incidents", "avg_response_min") == [
+        ("district", "north", "cardiac", 5, 1.8), ("town", "A", "fall", 5, 3.0)]
