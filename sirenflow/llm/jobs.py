@@ -136,6 +136,9 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The embeddings on their four strongest components, whitened."""
+    """The embeddings on their four strongest components, whitened.
+
+    Deviations grow with the square of the number of vectors; those over 64 bits are null here, but not in `whiten`.
+    """
     rows = _read(spark, folder, "embeddings").select("vec_id", whole_numbers(F.col("embedding")).alias("vector"))
-    return whiten(rows, components=4).withColumn("deviation", F.col("deviation").cast("long"))
+    return whiten(rows, components=4).withColumn("deviation", F.col("deviation").try_cast("long"))

@@ -34,13 +34,13 @@ def present(text: bytes | None, used: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = 8000, features: int = 3000) -> ToxicityModel:
-    """Learn from `docs` (doc_id, text) and `labels` (doc_id, toxic 0 or 1).
+    """Learn from `docs` (doc_id, text) and `labels` (doc_id, toxic 0 or 1; other values don't count).
 
     At most `rows` labelled rows of either class are used, and their `features`
     most telling grams; both bound what reaches the driver. Without rows of both
     classes, every text scores as the share of toxic ones, or 0.
     """
-    sample = labelled_sample(labels, F.col("toxic").cast("int"), rows)
+    sample = labelled_sample(labels.where("toxic in (0, 1)"), F.col("toxic").cast("int"), rows)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).join(sample, "doc_id").select("label", "text")
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

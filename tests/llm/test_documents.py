@@ -277,6 +277,8 @@ def test_toxicity_on_held_out_texts(spark):
     rows += [(1000, None, None), (1001, "", 0), (1002, "x" * 40_000, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     docs, labels = table.select("doc_id", "text"), table.select("doc_id", "toxic")
+    # Labels that say neither yes nor no teach nothing.
+    labels = labels.union(spark.createDataFrame([(1, 7), (2, -1), (3, None)], "doc_id long, toxic int"))
     model = train(docs, labels.where("doc_id % 3 <> 1"))
     scores = {r["doc_id"]: r["s"] for r in docs.select("doc_id", toxicity(model)(F.col("text")).alias("s")).collect()}
     held_out = [(scores[i] >= 0.7, bool(t)) for i, _, t in rows if i % 3 == 1 and t is not None]
