@@ -25,7 +25,9 @@ _VERSIONS = "table_name string, published_ns long, path string, schema string, p
 
 
 def _publish(spark: SparkSession, entries: list[tuple]) -> None:
-    spark.createDataFrame(entries, _VERSIONS).coalesce(1).write.mode("append").parquet(f"{lake_dir(spark)}/published")
+    # Literals stay in the JVM, which is much quicker than rows that come from Python.
+    rows = F.array(*[F.struct(*[F.lit(value) for value in entry]).cast(T.StructType.fromDDL(_VERSIONS)) for entry in entries])
+    spark.range(0, 1, 1, 1).select(F.inline(rows)).write.mode("append").parquet(f"{lake_dir(spark)}/published")
 
 
 def publish_tables(spark: SparkSession, stored: dict[str, tuple[str, DataFrame]]) -> None:
