@@ -219,6 +219,20 @@ def predictions(incidents: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def reusable_replies(incidents: DataFrame, replies: DataFrame, requests: DataFrame) -> DataFrame:
+    """(incident_id, reply_id, pred_type, pred_severity) of incidents whose text a model has already labelled as it is now.
+
+    `requests` (reply_id, sent_text) says what each of `replies` answered. Of
+    several usable replies the latest counts, then the greatest reply_id.
+    """
+    usable = _with_predictions(replies).where("pred_type is not null").join(requests.select("reply_id", "sent_text"), "reply_id")
+    current = incidents.select("incident_id", F.col("call_text").alias("sent_text"))
+    last = F.max(F.struct("requested_at", "reply_id", "pred_type", "pred_severity"))
+    return usable.join(current, ["incident_id", "sent_text"]).groupBy("incident_id").agg(last.alias("r")).select(
+        "incident_id", "r.reply_id", "r.pred_type", "r.pred_severity"
+    )
+
+
 def labelled_calls(incidents: DataFrame, log: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
     """Every incident with the outcome of its request in an attempt log of `model`; 0 attempts where it had no text."""
     final = final_replies(log).drop("reply_id", "model").withColumnRenamed("attempt", "attempts")

@@ -9,13 +9,14 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sirenflow.operators import classify
 from sirenflow.operators.classify import DEFAULT_MODEL, INSTRUCTIONS
 from sirenflow.plans.gold import GOLD_CTES, lake_silver
 from sirenflow.sources import tables
 from sirenflow.sources.sinks import store_table, write_csv
-from sirenflow.session import run_dir
+from sirenflow.session import checkpoint_dir, lake_dir, run_dir
 
 log = logging.getLogger("sirenflow")
 
@@ -89,6 +90,38 @@ def label_all_calls(spark: SparkSession, lake: str, client_factory: Callable[[],
     )
 
 
+_ANSWERS = "reply_id long, incident_id string, model string, attempt int, requested_at timestamp, http_status int, reply_text string, sent_text string"
+
+
+def label_new_calls(spark: SparkSession, lake: str, client_factory: Callable[[], object], **options) -> DataFrame:
+    """Labels of all clean incidents: those of recorded replies where the text is unchanged; a model is asked for the rest.
+
+    Its replies are added, with the texts sent, to `model_answers` under the lake
+    root, and later runs reuse them. reply_id is that of a recorded reply in
+    `lake`, else null. `client_factory` and `options` are those of
+    `classify.classify_calls`.
+    """
+    checkpoint_dir(spark)
+    answers = f"{lake_dir(spark)}/model_answers"
+    calls = lake_silver(spark, lake).select("incident_id", "call_text").checkpoint()
+    recorded = classify.reusable_replies(calls, tables.model_replies(spark, lake), tables.read_table(spark, lake, "reply_requests")).checkpoint()
+    rest = calls.join(recorded, "incident_id", "left_anti")
+
+    def answered() -> DataFrame:
+        stored = spark.read.schema(_ANSWERS).parquet(answers)
+        return classify.reusable_replies(rest, stored, stored)
+
+    # The folder exists from the first run on.
+    spark.createDataFrame([], _ANSWERS).write.mode("append").parquet(answers)
+    new = rest.join(answered(), "incident_id", "left_anti")
+    attempts = classify.classify_calls(classify.classification_requests(new), client_factory, **options)
+    attempts.join(new.withColumnRenamed("call_text", "sent_text"), "incident_id").select(
+        *[c.split()[0] for c in _ANSWERS.split(", ")]
+    ).write.mode("append").parquet(answers)
+    known = recorded.union(answered().withColumn("reply_id", F.lit(None).cast("long")))
+    return calls.select("incident_id").join(known, "incident_id", "left")
+
+
 def classifier_accuracy(spark: SparkSession, lake: str) -> DataFrame:
     return classify.classifier_accuracy(lake_predictions(spark, lake))
 

@@ -5,12 +5,14 @@ Reference SQL (DuckDB dialect) beside each job states what it returns.
 
 from __future__ import annotations
 
+import logging
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenflow.operators import fleet, place_names, run_sheets
+from sirenflow.operators import fleet, forecast, phone_calls, place_names, run_sheets
 from sirenflow.operators.incidents import stitch_incidents
 from sirenflow.plans.gold import GOLD_CTES, lake_silver
 from sirenflow.session import run_dir
@@ -18,6 +20,8 @@ from sirenflow.sources import tables
 from sirenflow.sources.published import publish_tables
 from sirenflow.sources.sinks import store_table
 
+log = logging.getLogger("sirenflow")
+
 
 def nearest_facility(spark: SparkSession, lake: str) -> DataFrame:
     return fleet.nearest_facility(lake_silver(spark, lake), tables.hospitals(spark, lake))
@@ -101,6 +105,29 @@ def match_run_sheets(spark: SparkSession, lake: str) -> DataFrame:
     return matched
 
 
+def same_emergency_calls(spark: SparkSession, lake: str) -> DataFrame:
+    """The emergency that each phone call reports, and how many calls report it."""
+    return phone_calls.same_emergency_calls(tables.phone_calls(spark, lake))
+
+
+def demand_forecast(
+    spark: SparkSession, lake: str, learn_from: date = date(2026, 1, 1), first_day: date = date(2026, 11, 1), end: date = date(2026, 12, 1)
+) -> DataFrame:
+    """Expected calls of each town for every hour from `first_day` to before `end`, published as `demand_forecast`.
+
+    The squared error is logged next to that of each town's plain mean per hour
+    of the week, as far as the calls have come by now.
+    """
+    towns = tables.towns(spark, lake)
+    calls = lake_silver(spark, lake).select("town", "ts_call")
+    path = run_dir(spark, "demand_forecast")
+    stored = store_table(forecast.demand_forecast(calls, towns, learn_from, first_day, end), path)
+    came = calls.where((F.col("ts_call") >= F.lit(first_day)) & (F.col("ts_call") < F.lit(end)))
+    log.info("squared errors of the forecast: %s", forecast.squared_errors(stored, came, towns).first().asDict())
+    publish_tables(spark, {"demand_forecast": (path, stored)})
+    return stored.select("town_id", "hour_start", "expected_calls")
+
+
 # Great-circle distance in km (sphere of radius 6371 km) between (a_lat, a_lon) and (b_lat, b_lon).
 _KM = """2 * 6371.0 * asin(sqrt(pow(sin((radians({b_lat}) - radians({a_lat})) / 2), 2)
   + cos(radians({a_lat})) * cos(radians({b_lat})) * pow(sin((radians({b_lon}) - radians({a_lon})) / 2), 2)))"""
@@ -296,3 +323,19 @@ calls AS (SELECT incident_id, ts_call, t.known_name AS town, s.known_name AS sta
 pairs AS (SELECT sheet_id, incident_id, abs(epoch_us(called_at) - epoch_us(ts_call)) AS apart FROM sheets JOIN calls USING (town, station)),
 best AS (SELECT DISTINCT ON (sheet_id) * FROM pairs WHERE apart <= 600000000 ORDER BY sheet_id, apart, incident_id)
 SELECT sheet_id, incident_id, apart / 1000000.0 AS seconds_apart FROM run_sheets LEFT JOIN best USING (sheet_id)"""
+
+SAME_EMERGENCY_CALLS_SQL = f"""
+WITH RECURSIVE placed AS (
+  SELECT phone_call_id AS id, called_at, lat, lon FROM phone_calls
+  WHERE called_at IS NOT NULL AND lat > 24.7 AND lat < 25.2 AND lon > 66.8 AND lon < 67.4
+),
+links AS (
+  SELECT a.id AS a, b.id AS b FROM placed a JOIN placed b
+    ON b.called_at BETWEEN a.called_at - INTERVAL 10 MINUTE AND a.called_at + INTERVAL 10 MINUTE
+  WHERE {_KM.format(a_lat="a.lat", a_lon="a.lon", b_lat="b.lat", b_lon="b.lon")} <= 0.3
+),
+reached AS (
+  SELECT phone_call_id AS id, phone_call_id AS other FROM phone_calls
+  UNION SELECT r.id, l.b FROM reached r JOIN links l ON l.a = r.other
+)
+SELECT id AS phone_call_id, min(other) AS emergency_id, count(*) AS calls FROM reached GROUP BY id"""

@@ -41,6 +41,11 @@ def run_sheets(spark: SparkSession, lake: str) -> DataFrame:
     return read_table(spark, lake, "run_sheets")
 
 
+def phone_calls(spark: SparkSession, lake: str) -> DataFrame:
+    """Calls to the emergency line, as the callers made them."""
+    return read_table(spark, lake, "phone_calls")
+
+
 def towns(spark: SparkSession, lake: str) -> DataFrame:
     return read_table(spark, lake, "towns")
 
