@@ -318,8 +318,8 @@ def active_units_approx(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def town_daily_vs_norm(silver: DataFrame, norm_days: int = 30) -> DataFrame:
-    """Each town's daily median response next to the median of its previous `norm_days` days.
+def daily_and_norm_medians(silver: DataFrame, norm_days: int = 30) -> DataFrame:
+    """Each town's daily median response next to the median of its previous `norm_days` days, neither rounded.
 
     A median over a trailing range is not decomposable, so each incident's
     minutes are first folded into a (town, day, minutes) -> count table, which
@@ -348,9 +348,17 @@ def town_daily_vs_norm(silver: DataFrame, norm_days: int = 30) -> DataFrame:
         "town",
         "day",
         F.col("day_incidents").cast("bigint").alias("day_incidents"),
-        round1("day_median").alias("day_median_min"),
+        "day_median",
         F.coalesce(F.col("norm_incidents"), F.lit(0)).cast("bigint").alias("norm_incidents"),
-        round1("norm_median").alias("norm_median_min"),
+        "norm_median",
+    )
+
+
+def town_daily_vs_norm(silver: DataFrame, norm_days: int = 30) -> DataFrame:
+    """Each town's daily median response next to its trailing norm, both to one decimal."""
+    return daily_and_norm_medians(silver, norm_days).select(
+        "town", "day", "day_incidents", round1("day_median").alias("day_median_min"),
+        "norm_incidents", round1("norm_median").alias("norm_median_min"),
     )
 
 
@@ -359,21 +367,19 @@ def norm_spike_alerts(
 ) -> DataFrame:
     """Town-days whose median response exceeds `ratio` times the town's trailing norm.
 
-    Reads `town_daily_vs_norm` rows; a day needs `min_day` incidents and its
-    norm `min_norm`, so one slow call or a thin history does not alert.
+    Reads `daily_and_norm_medians` rows, so that rounding decides no alert; a day
+    needs `min_day` incidents and its norm `min_norm`, so one slow call or a thin
+    history does not alert.
     """
-    return daily.where(
-        (F.col("day_incidents") >= min_day)
-        & (F.col("norm_incidents") >= min_norm)
-        & (F.col("day_median_min") > F.col("norm_median_min") * F.lit(ratio))
-    ).select(
+    slow = F.round("day_median", 6) > F.round(F.col("norm_median") * F.lit(ratio), 6)
+    return daily.where((F.col("day_incidents") >= min_day) & (F.col("norm_incidents") >= min_norm) & slow).select(
         "town",
         "day",
         "day_incidents",
-        "day_median_min",
+        round1("day_median").alias("day_median_min"),
         "norm_incidents",
-        "norm_median_min",
-        F.round(F.round(F.col("day_median_min") / F.col("norm_median_min"), 6), 2).alias("ratio"),
+        round1("norm_median").alias("norm_median_min"),
+        F.round(F.round(F.col("day_median") / F.col("norm_median"), 6), 2).alias("ratio"),
     )
 
 

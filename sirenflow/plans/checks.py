@@ -13,7 +13,7 @@ from sirenflow.plans.gold import GOLD_CTES, RESPONSE_BY_TOWN_CTE
 from sirenflow.schema import INCIDENT_TYPES, SEVERITIES
 from sirenflow.sources import tables
 from sirenflow.sources.sinks import store_table
-from sirenflow.session import run_dir
+from sirenflow.session import checkpoint_dir, run_dir
 
 # Columns the not-null test covers, per model.
 NOT_NULL_TESTS = (
@@ -37,22 +37,27 @@ def model_checks(silver: DataFrame, fact: DataFrame, by_town: DataFrame) -> dict
     }
 
 
-def _models(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
-    silver = incidents.silver_incidents(tables.event_log(spark, lake))
-    fact = incidents.fact_incidents(silver)
-    return model_checks(silver, fact, marts.response_by_town(fact))
+def _silver(spark: SparkSession, lake: str) -> DataFrame:
+    return incidents.silver_incidents(tables.event_log(spark, lake))
+
+
+def _stitched_once(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
+    """The tests of all models over a stored fact table, which has a row for each one of silver, with its incident_id."""
+    checkpoint_dir(spark)
+    fact = incidents.fact_incidents(_silver(spark, lake)).checkpoint()
+    return model_checks(fact, fact, marts.response_by_town(fact))
 
 
 def check_unique(spark: SparkSession, lake: str) -> DataFrame:
-    return _models(spark, lake)["check_unique"]
+    return _stitched_once(spark, lake)["check_unique"]
 
 
 def check_not_null(spark: SparkSession, lake: str) -> DataFrame:
-    return _models(spark, lake)["check_not_null"]
+    return _stitched_once(spark, lake)["check_not_null"]
 
 
 def check_accepted_values(spark: SparkSession, lake: str) -> DataFrame:
-    return _models(spark, lake)["check_accepted_values"]
+    return quality.check_accepted_values(incidents.fact_incidents(_silver(spark, lake)), ACCEPTED_VALUES)
 
 
 def audit_lifecycle(spark: SparkSession, lake: str) -> DataFrame:

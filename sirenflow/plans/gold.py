@@ -202,25 +202,31 @@ SELECT town,
     AS dry_median_min
 FROM fact WHERE town IS NOT NULL GROUP BY town"""
 
-TOWN_DAILY_VS_NORM_SQL = f"""{GOLD_CTES},
+# Daily medians and those of the 30 days before, per town.
+DAILY_MEDIANS_CTE = """
 days AS (SELECT town, CAST(ts_call AS DATE) AS day, minutes_to_scene FROM silver WHERE town IS NOT NULL),
 daily AS (
-  SELECT town, day, count(*) AS day_incidents,
-    round(quantile_cont(minutes_to_scene, 0.5)::DECIMAL(18,6), 1)::DOUBLE AS day_median_min
-  FROM days GROUP BY town, day
-)
-SELECT d.town, d.day, d.day_incidents, d.day_median_min,
-  count(p.minutes_to_scene) AS norm_incidents,
-  round(quantile_cont(p.minutes_to_scene, 0.5)::DECIMAL(18,6), 1)::DOUBLE AS norm_median_min
-FROM daily d LEFT JOIN days p
-  ON p.town = d.town AND p.day >= d.day - INTERVAL 30 DAY AND p.day <= d.day - INTERVAL 1 DAY
-GROUP BY d.town, d.day, d.day_incidents, d.day_median_min"""
-
-NORM_SPIKE_ALERTS_SQL = f"""
-SELECT town, day, day_incidents, day_median_min, norm_incidents, norm_median_min,
-  round(round(day_median_min / norm_median_min, 6)::DECIMAL(18,6), 2)::DOUBLE AS ratio
-FROM ({TOWN_DAILY_VS_NORM_SQL})
-WHERE day_incidents >= 3 AND norm_incidents >= 10 AND day_median_min > norm_median_min * 1.5"""
+  SELECT town, day, count(*) AS day_incidents, quantile_cont(minutes_to_scene, 0.5) AS day_median FROM days GROUP BY town, day
+),
+medians AS (
+  SELECT d.town, d.day, d.day_incidents, d.day_median,
+    count(p.minutes_to_scene) AS norm_incidents, quantile_cont(p.minutes_to_scene, 0.5) AS norm_median
+  FROM daily d LEFT JOIN days p
+    ON p.town = d.town AND p.day >= d.day - INTERVAL 30 DAY AND p.day <= d.day - INTERVAL 1 DAY
+  GROUP BY d.town, d.day, d.day_incidents, d.day_median
+)"""
+
+TOWN_DAILY_VS_NORM_SQL = f"""{GOLD_CTES}, {DAILY_MEDIANS_CTE}
+SELECT town, day, day_incidents, round(day_median::DECIMAL(18,6), 1)::DOUBLE AS day_median_min,
+  norm_incidents, round(norm_median::DECIMAL(18,6), 1)::DOUBLE AS norm_median_min
+FROM medians"""
+
+NORM_SPIKE_ALERTS_SQL = f"""{GOLD_CTES}, {DAILY_MEDIANS_CTE}
+SELECT town, day, day_incidents, round(day_median::DECIMAL(18,6), 1)::DOUBLE AS day_median_min,
+  norm_incidents, round(norm_median::DECIMAL(18,6), 1)::DOUBLE AS norm_median_min,
+  round(round(day_median / norm_median, 6)::DECIMAL(18,6), 2)::DOUBLE AS ratio
+FROM medians
+WHERE day_incidents >= 3 AND norm_incidents >= 10 AND round(day_median, 6) > round(norm_median * 1.5, 6)"""
 
 TOWN_HOURLY_NORM_ALERTS_SQL = f"""{GOLD_CTES},
 calls AS (
@@ -406,7 +412,7 @@ def town_daily_vs_norm(spark: SparkSession, lake: str) -> DataFrame:
 
 def norm_spike_alerts(spark: SparkSession, lake: str) -> DataFrame:
     """Town-days far slower than the town's own previous 30 days."""
-    return marts.norm_spike_alerts(marts.town_daily_vs_norm(lake_silver(spark, lake)))
+    return marts.norm_spike_alerts(marts.daily_and_norm_medians(lake_silver(spark, lake)))
 
 
 def town_hourly_norm_alerts(spark: SparkSession, lake: str) -> DataFrame:

@@ -184,12 +184,12 @@ def test_norm_spike_alert_thresholds(spark):
     daily = spark.createDataFrame(
         [("A", "2026-03-31", 3, 30.0, 10, 19.9), ("B", "2026-03-31", 3, 30.0, 10, 20.0),
          ("C", "2026-03-31", 2, 60.0, 50, 10.0), ("D", "2026-03-31", 5, 60.0, 9, 10.0),
-         ("E", "2026-03-31", 5, 60.0, 12, None)],
-        "town string, day string, day_incidents long, day_median_min double, norm_incidents long, "
-        "norm_median_min double",
+         ("E", "2026-03-31", 5, 60.0, 12, None), ("F", "2026-03-31", 3, 29.96, 10, 19.96)],
+        "town string, day string, day_incidents long, day_median double, norm_incidents long, norm_median double",
     )
     alerts = marts.norm_spike_alerts(daily).collect()
-    assert [(a.town, a.ratio) for a in alerts] == [("A", 1.51)]
+    # Rounded to one decimal, F's medians would be exactly 1.5 times apart.
+    assert sorted((a.town, a.ratio) for a in alerts) == [("A", 1.51), ("F", 1.5)]
 
 
 def test_lake_health_reports_empty_silver_as_error(spark):
