@@ -31,6 +31,21 @@ def test_vectors_equal_all_pairs(spark, monkeypatch, cell):
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_vectors_are_not_copied_for_each_comparison(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL", 40)
+    points = np.random.default_rng(1).normal(size=(4000, 64)).astype("float32")
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<float>")
+
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f.getPath(): f.length() for f in (files.apply(i) for i in range(files.size())) if f.getName().startswith("shuffle_")}
+
+    before = shuffled()
+    assert vectors.near_vectors(rows).where("n_links = 0 and kept").count() == len(points)
+    # Nearly all of these vectors are near the borders of nearly all cells.
+    assert sum(size for path, size in shuffled().items() if path not in before) < 5 * points.nbytes
+
+
 def page(body, extra=""):
     return f"""<html><head><title>t</title><style>p{{}}</style></head><body><div class="top-menu"><a href="/">Home</a></div>
     <div class="cookie-banner">We use cookies</div><div class="post post-{len(body)}">{body}</div>{extra}
