@@ -1,9 +1,9 @@
 """Fleet and geography: nearest hospitals, drive times, earliest arrival, weather and calendar context.
 
 Hospitals are searched through a grid (`sirenflow.operators.places`). The units
-that can win are packed into array values (scalar subqueries), and each incident
-scores every entry inside one column expression: no join, no shuffle, and no row
-per (incident, entry) pair.
+that can win are packed into one array value for each span of time, and each
+incident scores the entries of its span inside one column expression: no shuffle,
+and no row per (incident, entry) pair.
 """
 
 from __future__ import annotations
@@ -22,26 +22,10 @@ from sirenflow.session import checkpoint_dir
 
 # Minutes saved below this count as none, and means closer than this as equal.
 SAME_SAVING = 0.000001
-# Rows of a dimension that one packed value holds; larger dimensions make several values.
+# Units that one packed value holds; larger fleets make several values.
 PACKED_ROWS = 50_000
 
 
-def pack_dimension(dim: DataFrame, columns: list[str], rows: int = PACKED_ROWS) -> Column:
-    """A dimension as an array of arrays of structs (scalar subqueries that Spark evaluates once).
-
-    Rows are dealt to the inner arrays by a hash, about `rows` to each.
-    """
-    parts = 1 + dim.count() // rows
-    keyed = dim.withColumn("_part", F.pmod(F.xxhash64(*columns), F.lit(parts)))
-    packed = F.collect_list(F.struct(*columns)).alias("_packed")
-    return F.array(*[keyed.where(F.col("_part") == part).select(packed).scalar() for part in range(parts)])
-
-
-def _least(packed: str, score) -> Column:
-    """The least `score` over all entries of a packed dimension."""
-    return F.array_min(F.transform(F.col(packed), lambda part: F.array_min(F.transform(part, score))))
-
-
 def nearest_facility(incidents: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Each located incident's closest hospital by great-circle distance; ties to the lowest id."""
     located = incidents.select("incident_id", "lat", "lon").where("lat is not null and lon is not null")
@@ -88,20 +72,40 @@ def travel_estimate(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(roster: DataFrame) -> DataFrame:
-    """The units that can reach some call first; each other one is beaten by a unit at the same place.
+def _free_hours(roster: DataFrame) -> Column:
+    """The clock hours in which units become free."""
+    return roster.select(F.collect_set(F.date_trunc("hour", F.coalesce("free_at", F.timestamp_seconds(F.lit(0)))))).scalar()
+
+
+def _span(at: Column) -> Column:
+    """Number of the span of time that `at` is in: 2i + 1 for the i-th hour of the column `_hours`, even numbers for the gaps around them."""
+    hours, hour = F.col("_hours"), F.date_trunc("hour", at)
+    return F.size(F.filter(hours, lambda h: h < hour)) + F.size(F.filter(hours, lambda h: h <= hour))
 
-    Of units free when a call is ready, the first in roster order wins: it is
-    free earlier than all units before it. Of units that the call has to wait
-    for, drive times differ by clock hour only, so the first one free in its
-    hour wins.
+
+def _candidates(roster: DataFrame) -> DataFrame:
+    """The units that can reach some call first, with the spans (see `_span`) of calls that they can win: `first` to `last`.
+
+    Each other unit, and each one outside its spans, is beaten by a unit at the
+    same place. Of units free when a call is ready, the first in roster order
+    wins: a unit does until the hour in which one before it is free. Of units
+    that the call has to wait for, drive times differ by speed only, so the
+    first one free wins among hours of one speed: a unit does from the end of
+    the last such hour before its own.
     """
     place = ["station_rank", "lat", "lon"]
     free = F.coalesce("free_at", F.timestamp_seconds(F.lit(0)))
     before = Window.partitionBy(place).orderBy("unit_n", "ambulance_id").rowsBetween(Window.unboundedPreceding, -1)
-    in_hour = Window.partitionBy(*place, F.date_trunc("hour", free)).orderBy(free, "unit_n", "ambulance_id")
-    ranked = roster.withColumns({"_before": F.min(free).over(before), "_nth": F.row_number().over(in_hour)})
-    return ranked.where(F.col("_before").isNull() | (free < F.col("_before")) | (F.col("_nth") == 1)).drop("_before", "_nth")
+    of_speed = Window.partitionBy(*place, speed_kmh(F.hour(free), F.lit(False))).orderBy(free, "unit_n", "ambulance_id")
+    ranked = roster.withColumn("_hours", _free_hours(roster)).withColumns({"_before": F.min(free).over(before), "_last": F.lag(free).over(of_speed)})
+    leads = F.col("_before").isNull() | (free < F.col("_before"))
+    opens = F.col("_last").isNull() | (F.date_trunc("hour", "_last") < F.date_trunc("hour", free))
+    own = _span(free)
+    return ranked.where(leads | opens).select(
+        *roster.columns,
+        F.when(~opens, own).when(F.col("_last").isNull(), 0).otherwise(_span(F.col("_last")) + 1).alias("first"),
+        F.when(~leads, own).when(F.col("_before").isNull(), 2 * F.size("_hours")).otherwise(_span(F.col("_before"))).alias("last"),
+    )
 
 
 def earliest_arrival(
@@ -116,9 +120,10 @@ def earliest_arrival(
     Each call is scored alone against every unit: dispatch is the later of call
     plus handling time and the unit's free time; travel uses the speed at the
     dispatch hour and the call's rain flag. Ties go to roster order (station id,
-    then unit number). Only the units of each station that can win are scored
-    (see `_candidates`), so the work per call hardly grows with the fleet.
+    then unit number). Only the units of each place that can win at that time are
+    scored (see `_candidates`), so the work per call hardly grows with the fleet.
     """
+    checkpoint_dir(incidents.sparkSession)
     roster = units.join(
         stations.select(F.col("name").alias("station"), "station_id"), "station", "left"
     ).select(
@@ -146,8 +151,14 @@ def earliest_arrival(
         )
 
     calls = incidents.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & call.isNotNull())
-    packed = pack_dimension(_candidates(roster), roster.columns, chunk_rows)
-    best = calls.withColumn("_units", packed).select("incident_id", _least("_units", score).alias("b"))
+    units_in_span = _candidates(roster).withColumn("_span", F.explode(F.sequence("first", "last"))).checkpoint()
+    most = units_in_span.groupBy("_span").count().agg(F.max("count")).first()[0] or 0
+    part = F.pmod(F.xxhash64(*roster.columns), F.lit(1 + most // chunk_rows))
+    packed = units_in_span.groupBy("_span", part.alias("_part")).agg(F.collect_list(F.struct(*roster.columns)).alias("_units"))
+    packed = packed.groupBy("_span").agg(F.collect_list("_units").alias("_units"))
+    least = F.array_min(F.transform("_units", lambda chunk: F.array_min(F.transform(chunk, score))))
+    timed = calls.withColumn("_hours", _free_hours(roster)).withColumn("_span", _span(ready))
+    best = timed.join(F.broadcast(packed), "_span", "left").select("incident_id", least.alias("b"))
     return best.select("incident_id", "b.ambulance_id", "b.eta_min", "b.wait_min")
 
 

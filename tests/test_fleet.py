@@ -1,7 +1,9 @@
 """Geography and fleet operators against plain-Python versions over the small tables."""
 
 import math
-from datetime import timedelta
+from datetime import datetime, timedelta
+
+from pyspark.sql import functions as F
 
 from sirenflow.functions.geo import DAY_SPEED_KMH, NIGHT_SPEED_KMH, RUSH_SPEED_KMH
 from sirenflow.operators import fleet
@@ -99,3 +101,34 @@ def test_chunked_fleet_gives_the_same_winners(spark, lake_small):
     whole = sorted(fleet.earliest_arrival(silver, units, stations).collect())
     chunked = sorted(fleet.earliest_arrival(silver, units, stations, chunk_rows=24).collect())
     assert whole == chunked
+
+
+def test_calls_score_only_units_that_can_win_at_their_time(spark):
+    # Made up for the test: one place, and a fleet of which units become free for two days, the later the lower their number.
+    start = datetime(2026, 7, 1)
+    units = [(f"AMB-AAA-{n}", "A", 24.9, 67.0, start + timedelta(minutes=7 * (400 - n), seconds=n % 5)) for n in range(400)]
+    units += [("AMB-AAA-900", "A", 24.9, 67.0, None), ("AMB-BBB-1", "B", 24.95, 67.1, start + timedelta(hours=9))]
+    roster = spark.createDataFrame(units, "ambulance_id string, station string, lat double, lon double, free_at timestamp_ntz")
+    roster = roster.withColumn("free_at", F.col("free_at").cast("timestamp"))
+    stations = spark.createDataFrame([("A", 1), ("B", 2)], "name string, station_id long")
+    calls = [(str(i), start + timedelta(minutes=37 * i - 700), 24.93, 67.05 + i % 7 / 50, i % 3 == 0) for i in range(110)]
+    incidents = spark.createDataFrame(calls, "incident_id string, ts_call timestamp_ntz, lat double, lon double, is_raining boolean")
+    incidents = incidents.withColumn("ts_call", F.col("ts_call").cast("timestamp"))
+    best = fleet.earliest_arrival(incidents, roster, stations)
+    got = {r.incident_id: r.ambulance_id for r in best.collect()}
+    for i, called, lat, lon, rain in calls:
+        ready = called + timedelta(minutes=2)
+
+        def eta(unit):
+            name, station, u_lat, u_lon, free = unit
+            dispatch = max(ready, free or ready)
+            travel = max(2.0, _km(u_lat, u_lon, lat, lon) * 1.4 / _speed(dispatch.hour, rain) * 60)
+            return (dispatch - called).total_seconds() / 60 + travel, station, int(name.rsplit("-", 1)[1])
+
+        assert got[i] == min(units, key=eta)[0], i
+    ranked = roster.withColumns({"station_rank": F.lit(1), "unit_n": F.regexp_extract("ambulance_id", r"(\d+)$", 1).cast("long")})
+    spans = fleet._candidates(ranked).select(F.explode(F.sequence("first", "last")).alias("span")).groupBy("span").count()
+    # Those that become free in the hour itself, and a few of all others.
+    assert spans.agg(F.max("count")).first()[0] <= 20
+    # No unit at all: calls stay, without one.
+    assert [tuple(r)[1:] for r in fleet.earliest_arrival(incidents.limit(1), roster.limit(0), stations).collect()] == [(None, None, None)]
