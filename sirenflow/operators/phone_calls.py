@@ -73,8 +73,10 @@ def same_emergency_calls(
     met = F.exists("a_outer", lambda p: F.exists("b_outer", lambda q: _close(p, q, within_us, within_km)))
     # No calls of a box lie further in if all of them are outermost.
     whole = F.size("outer") == F.col("n")
-    pairs = sent.join(boxes.select("t", "y", "x", F.col("box").alias("b"), F.col("outer").alias("b_outer"), whole.alias("b_whole")), ["t", "y", "x"])
-    pairs = pairs.join(boxes.select(F.col("box").alias("a"), F.col("outer").alias("a_outer"), whole.alias("a_whole")), "a")
+    # Boxes with their outermost calls are much larger than Spark estimates: merged, as each task would hold all of them if broadcast.
+    after = boxes.select("t", "y", "x", F.col("box").alias("b"), F.col("outer").alias("b_outer"), whole.alias("b_whole"))
+    pairs = sent.join(after.hint("merge"), ["t", "y", "x"])
+    pairs = pairs.join(boxes.select(F.col("box").alias("a"), F.col("outer").alias("a_outer"), whole.alias("a_whole")).hint("merge"), "a")
     pairs = pairs.select("a", "b", met.alias("met"), (F.col("a_whole") & F.col("b_whole")).alias("whole")).checkpoint()
     links = pairs.where("met").select("a", "b")
 

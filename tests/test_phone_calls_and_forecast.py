@@ -134,3 +134,19 @@ def test_only_replies_to_the_same_text_are_reused(spark):
     )
     got = reusable_replies(calls, log.drop("sent_text"), log.select("reply_id", "sent_text")).collect()
     assert [tuple(r) for r in got] == [("A", 3, "fall", "minor")]
+
+
+def test_boxes_of_calls_are_never_held_whole_by_a_task(spark, monkeypatch):
+    kind, plans = type(spark.range(0)), []
+    stored = kind.checkpoint
+
+    def checkpoint(frame, *args):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return stored(frame, *args)
+
+    monkeypatch.setattr(kind, "checkpoint", checkpoint)
+    rows = [(i, NOON + timedelta(minutes=4 * i), 24.9, 67.0 + i % 3 / 400) for i in range(20)]
+    assert emergencies(spark, rows) == expected_emergencies(rows)
+    # The outermost calls of a box are an array, whose size Spark can't estimate.
+    joins = [plan for plan in plans if "b_outer" in plan]
+    assert joins and all("SortMergeJoin" in plan and "Broadcast" not in plan for plan in joins)
