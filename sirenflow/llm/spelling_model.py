@@ -12,34 +12,35 @@ The model also adapts to the text at hand. Where two words have occurred in it
 before, it first expects the word that followed them last time, as surely as
 such guesses have held in the text so far, and escapes to the trie if they fail.
 
-All contexts of the corpus count, however rare. They are dealt out by their last
-two bytes, which a context shares with all longer ones, so that each task holds
-whole branches of the trie and works out every distinct byte in context once.
-Words get these by a join.
-
-Frequent words, a fixed number, are known to every task. All others, which grow
-with the corpus, come by a join, too.
+All contexts of the corpus count, however rare. Only the longest context of each
+byte is counted and shuffled, as it holds the shorter ones. Contexts are dealt out
+by their last two bytes, which a context shares with all longer ones, so that each
+task holds whole branches of the trie and works out every distinct byte in context
+once. Words get these by a join.
+
+Frequent words and frequent bytes in context, a fixed number of each, are known to
+every task. All others, which grow with the corpus, come by joins.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from sirenflow.llm.words import WordHashes, mixed
+from sirenflow.llm.words import mixed
 from sirenflow.session import checkpoint_dir
 
 ORDER = 6
 FREQUENT = 100_000
-_END = b""
-_OTHER = (np.nan, np.nan, np.nan)
+# Bytes of text that a task splits into words at a time.
+PORTION = 8_000_000
 
 
 def _steps(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -129,34 +130,67 @@ def byte_scores(trie: list[Level], gram: np.ndarray, before: np.ndarray) -> np.n
     return logs
 
 
-def guesses(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which words of a text (by hashes) the two before them gave away, and the log10 probability of each outcome."""
-    before = np.concatenate([np.array([1, 2], np.uint64), words])
-    context = mixed(before[:-2] * np.uint64(3) + before[1:-1] * np.uint64(0x9E3779B97F4A7C15))
+def guesses(words: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words the two before them in their text gave away, and the log10 probability of each outcome.
+
+    `words` are those of whole texts, one after the other, as numbers from 0;
+    `place` is each word's place in its text.
+    """
+    late = np.flatnonzero(place >= 2)
+    context = words[late - 2].astype(np.int64) * (words.max(initial=0) + 1) + words[late - 1]
     order = np.argsort(context, kind="stable")
-    again = np.flatnonzero(context[order[1:]] == context[order[:-1]])
-    last = np.full(len(words), -1)
-    last[order[again + 1]] = order[again]
-    tried = last >= 0
-    right = tried & (words[last] == words)
-    chance = (np.cumsum(right) - right + 0.5) / (np.cumsum(tried) - tried + 1.0)
-    return right, np.where(tried, np.log10(np.where(right, chance, 1 - chance)), 0.0)
+    context, order = context[order], late[order]
+    start = order - place[order]
+    again = np.flatnonzero((context[1:] == context[:-1]) & (start[1:] == start[:-1]))
+    now, last = order[again + 1], order[again]
+    tried, right = np.zeros(len(words), bool), np.zeros(len(words), bool)
+    tried[now], right[now] = True, words[now] == words[last]
+    # Guesses and right ones before each that is made, in its text.
+    now = np.flatnonzero(tried)
+    start = now - place[now]
+    made, held = (np.concatenate([[0], np.cumsum(x)]) for x in (tried, right))
+    chance = (held[now] - held[start] + 0.5) / (made[now] - made[start] + 1.0)
+    logs = np.zeros(len(words))
+    logs[now] = np.log10(np.where(right[now], chance, 1 - chance))
+    return right, logs
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of `batches` in portions of about PORTION bytes of text; longer texts stay whole."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PORTION)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(sizes)]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words of texts, A-Z lower-cased; the words of all texts as places among these; how many each text has.
+
+    An empty word ends each text.
+    """
+    # With a blank at its end and none at its start, a text splits into its words and an empty one.
+    ended = pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.string()), ""), "", " ")
+    split = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.ascii_lower(ended)))
+    words = split.flatten().dictionary_encode()
+    return words.dictionary.cast(pa.binary()), words.indices.to_numpy(), pc.list_value_length(split).to_numpy()
+
+
+def word_keys(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words)).view(np.int64)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n): how often each word occurs in rows with `learn`, also 0. An empty word ends each text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            learnt, others = Counter(), set()
-            for text, learn in zip(batch.column("text"), batch.column("learn").to_pylist()):
-                words = (text.as_py() or b"").lower().split()
-                words.append(_END)
-                learnt.update(words) if learn else others.update(words)
-            others -= learnt.keys()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([*learnt, *others], pa.binary()), pa.array([*learnt.values(), *[0] * len(others)], pa.int64())], ["word", "n"]
-            )
+        for batch in _portions(batches):
+            words, at, sizes = _split(batch.column("text"))
+            learnt = np.repeat(batch.column("learn").to_numpy(zero_copy_only=False), sizes)
+            n = np.bincount(at[learnt], minlength=len(words))
+            yield pa.RecordBatch.from_arrays([words, pa.array(n)], ["word", "n"])
 
     return docs.select("text", "learn").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -167,90 +201,92 @@ def _code(gram: np.ndarray, length: np.ndarray | int) -> np.ndarray:
     return (gram & ((np.uint64(1) << (np.uint64(8) * (length + np.uint64(1)))) - np.uint64(1))) | (length << np.uint64(56))
 
 
+def _codes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of each word, and the blank after it, in its longest context; and the word's number."""
+    gram, word, place = _steps(words)
+    return _code(gram, np.minimum(place + 1, ORDER)), word
+
+
 def gram_counts(words: DataFrame) -> DataFrame:
-    """(code, n): how often each byte follows each context in `words` (word, n), also 0."""
+    """(code, n, uses): bytes of `words` (word, n) in their longest contexts.
+
+    n: how often each occurs in the learnt texts, also 0; uses: how often in distinct words.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            gram, word, place = _steps(batch.column("word").to_pylist())
-            n = batch.column("n").to_numpy()[word]
-            for length in range(ORDER + 1):
-                reach = place + 1 >= length
-                codes, at = np.unique(_code(gram[reach], length), return_inverse=True)
-                sums = np.bincount(at, n[reach], len(codes)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(sums)], ["code", "n"])
+            codes, word = _codes(batch.column("word").to_pylist())
+            codes, at, uses = np.unique(codes, return_inverse=True, return_counts=True)
+            n = np.bincount(at, batch.column("n").to_numpy()[word], len(codes)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n), pa.array(uses)], ["code", "n", "uses"])
 
-    return words.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    counted = words.mapInArrow(count, "code long, n long, uses long")
+    return counted.groupBy("code").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
 
-def _trie_of(codes: np.ndarray, counts: np.ndarray) -> list[Level]:
-    order = np.argsort(codes)
-    codes, counts = codes[order], counts[order].astype(float)
-    ends = np.searchsorted(codes, np.arange(ORDER + 2, dtype=np.uint64) << np.uint64(56))
-    return build_trie({n: (_last(codes[a:b], n + 1), counts[a:b]) for n, (a, b) in enumerate(zip(ends, ends[1:]))})
+def _shortened(codes: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Grams with contexts of `length` bytes, sorted, and their counts, from codes with at least such contexts."""
+    reach = codes >> np.uint64(56) >= length
+    grams, at = np.unique(_last(codes[reach], length + 1), return_inverse=True)
+    return grams, np.bincount(at, counts[reach], len(grams))
 
 
 def gram_scores(grams: DataFrame) -> DataFrame:
-    """(code, score): log10 probability of the last byte of each gram that holds all a word tells about that byte."""
-    # Contexts of one byte at most: 65,792 rows at most.
-    short = grams.where((F.col("code") < 2 << 56) & (F.col("n") > 0)).toArrow()
-    short = grams.sparkSession.sparkContext.broadcast(
-        (short["code"].to_numpy().view(np.uint64), short["n"].to_numpy())
-    )
+    """(code, uses, score): log10 probability of the last byte of each gram that holds all a word tells about that byte."""
+    # Contexts of one byte, which hold those of none: 65,536 rows at most.
+    pair = F.col("code").bitwiseAND(0xFFFF).bitwiseOR(1 << 56)
+    short = grams.where("n > 0").groupBy(pair.alias("code")).agg(F.sum("n").alias("n")).toArrow()
+    short = short["code"].to_numpy().view(np.uint64), short["n"].to_numpy()
+    short = grams.sparkSession.sparkContext.broadcast({length: _shortened(*short, length) for length in range(2)})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, pa.schema([("code", pa.int64()), ("n", pa.int64())]))
-        codes, n = table["code"].to_numpy().view(np.uint64), table["n"].to_numpy()
-        learnt = (n > 0) & (codes >= np.uint64(2 << 56))
-        trie = _trie_of(np.concatenate([short.value[0], codes[learnt]]), np.concatenate([short.value[1], n[learnt]]))
-        # Shorter contexts are a word's whole beginning if they start with the blank before it.
-        length = codes >> np.uint64(56)
-        start = (codes >> (np.uint64(8) * length)) & np.uint64(255)
-        codes = codes[(length == ORDER) | ((length > 0) & (start == ord(" ")))]
+        table = pa.Table.from_batches(batches, pa.schema([("code", pa.int64()), ("n", pa.int64()), ("uses", pa.int64())]))
+        codes, n, uses = (table[c].to_numpy() for c in table.column_names)
+        codes, learnt = codes.view(np.uint64), n > 0
+        trie = build_trie(short.value | {length: _shortened(codes[learnt], n[learnt], length) for length in range(2, ORDER + 1)})
         for i in range(0, len(codes), 100_000):
             part = codes[i : i + 100_000]
             scores = byte_scores(trie, part, (part >> np.uint64(56)).astype(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), pa.array(scores)], ["code", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part.view(np.int64)), pa.array(uses[i : i + 100_000]), pa.array(scores)], ["code", "uses", "score"]
+            )
 
     branch = F.shiftright("code", 8).bitwiseAND(0xFFFF)
-    return grams.select("code", "n").repartition(branch).mapInArrow(score, "code long, score double")
+    return grams.select("code", "n", "uses").repartition(branch).mapInArrow(score, "code long, uses long, score double")
 
 
 def word_scores(words: DataFrame) -> DataFrame:
     """`words` (word, n) with a hash as key, and the log10 probability of each word and the blank after it as score."""
+    # The first two bytes of words are few, and most words share them: 65,792 rows at most, all taken as frequent.
+    early = F.col("code") < 3 << 56
+    # Whole millionths take half the room of doubles when shuffled.
+    millionths = F.round(F.col("score") * 1_000_000).cast("long")
+    score = F.when(early, F.col("score")).otherwise(millionths / 1_000_000)
     scores = gram_scores(gram_counts(words).checkpoint()).checkpoint()
-    # The first two bytes of words are few, and most words share them: 65,792 rows at most.
-    first = scores.where(F.col("code") < 3 << 56).orderBy("code").toArrow()
-    first = words.sparkSession.sparkContext.broadcast((first["code"].to_numpy().view(np.uint64), first["score"].to_numpy()))
-
-    def keys(words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    top = scores.orderBy(early.desc(), F.desc("uses"), "code").limit(FREQUENT).select("code", score.alias("score")).toArrow().sort_by("code")
+    frequent = words.sparkSession.sparkContext.broadcast((top["code"].to_numpy().view(np.uint64), top["score"].to_numpy()))
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per word, the sum over frequent grams."""
         for batch in batches:
-            words = batch.column("word").to_pylist()
-            gram, word, place = _steps(words)
-            early = place < 2
-            at, _ = _find(first.value[0], _code(gram[early], place[early] + 1))
+            words = batch.column("word")
+            codes, word = _codes(words.to_pylist())
+            at, known = _find(frequent.value[0], codes)
+            begun = np.bincount(word[known], frequent.value[1][at[known]], len(words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), pa.array(keys(words).view(np.int64)), batch.column("n"),
-                 pa.array(np.bincount(word[early], first.value[1][at], len(words)))],
-                ["word", "key", "n", "begun"],
+                [words, pa.array(word_keys(words)), batch.column("n"), pa.array(begun)], ["word", "key", "n", "begun"]
             )
 
     def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per word and other gram."""
         for batch in batches:
-            words = batch.column("word").to_pylist()
-            gram, word, place = _steps(words)
-            late = place >= 2
-            codes = _code(gram[late], np.minimum(place[late] + 1, ORDER))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys(words)[word[late]].view(np.int64)), pa.array(codes.view(np.int64))], ["key", "code"]
-            )
+            codes, word = _codes(batch.column("word").to_pylist())
+            other = ~_find(frequent.value[0], codes)[1]
+            keys = word_keys(batch.column("word"))[word[other]]
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(codes[other].view(np.int64))], ["key", "code"])
 
-    # Whole millionths take half the room of doubles when shuffled.
-    millionths = F.sum(F.round(F.col("score") * 1_000_000).cast("long"))
-    rest = words.mapInArrow(go_on, "key long, code long").join(scores, "code").groupBy("key").agg((millionths / 1_000_000).alias("rest"))
+    others = words.mapInArrow(go_on, "key long, code long").join(scores.select("code", "score"), "code")
+    rest = others.groupBy("key").agg((F.sum(millionths) / 1_000_000).alias("rest"))
     return words.mapInArrow(begin, "word binary, key long, n long, begun double").join(rest, "key", "left").select(
         "word", "key", "n", (F.col("begun") + F.coalesce("rest", F.lit(0.0))).alias("score")
     )
@@ -268,7 +304,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     spark = docs.sparkSession
     checkpoint_dir(spark)
     texts = docs.select(
-        F.col("doc_id").cast("long"), F.hash("text").alias("text_id"), F.col("text").cast("binary"), F.coalesce(learn, F.lit(False)).alias("learn")
+        F.col("doc_id").cast("long"), F.hash("text").alias("text_id"), F.col("text").cast("string"), F.coalesce(learn, F.lit(False)).alias("learn")
     )
     counted = word_counts(texts).checkpoint()
     scored = word_scores(counted).checkpoint()
@@ -277,36 +313,32 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     top = scored.orderBy(F.desc("n"), "word").limit(FREQUENT).select(
         "word", (F.col("n") > 0).cast("double"), F.log10(F.col("n") + 1), "score"
     ).toArrow()
-    words, *values = (column.to_pylist() for column in top.columns)
-    frequent = spark.sparkContext.broadcast(dict(zip(words, zip(*values))))
+    frequent = spark.sparkContext.broadcast((top["word"].cast(pa.binary()).combine_chunks(), np.array([c.to_numpy() for c in top.columns[1:]])))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per text, one row of the sums over frequent words, and one row per other word."""
-        known, hashes = frequent.value, WordHashes()
-        for batch in batches:
-            rows, keys, spelt, sums = [], [], [], []
-            for text in batch.column("text"):
-                words = (text.as_py() or b"").lower().split()
-                words.append(_END)
-                key = hashes.of(words)
-                right, guessed = guesses(key)
-                found = np.array([known.get(w, _OTHER) for w in words])
-                other = np.isnan(found[:, 0])
-                found[other] = 0
-                rows.append(1 + np.count_nonzero(other))
-                # The row of sums meets no word, and shouldn't meet others of its kind in one task.
-                keys.append(mixed(key[-1:] + key.sum(keepdims=True))), keys.append(key[other])
-                spelt.append([False]), spelt.append(~right[other])
-                sums.append((len(words), found[:, 0].sum(), found[:, 1].sum(), found[~right, 2].sum() + guessed.sum()))
-            first = np.cumsum(rows) - rows
-            values = np.zeros((sum(rows), 4))
-            values[first] = sums
-            is_sum = np.zeros(len(values), bool)
-            is_sum[first] = True
-            ids = [pa.array(np.repeat(batch.column(c).to_numpy(zero_copy_only=False), rows)) for c in ("doc_id", "text_id")]
+        done = 0
+        for batch in _portions(batches):
+            words, at, sizes = _split(batch.column("text"))
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            right, guessed = guesses(at, np.arange(len(at)) - np.repeat(np.cumsum(sizes) - sizes, sizes))
+            place = pc.index_in(words, value_set=frequent.value[0])
+            rare = place.is_null().to_numpy(zero_copy_only=False)
+            known, base, spelling = np.where(rare, 0, frequent.value[1][:, place.fill_null(0).to_numpy()])
+            keys = np.zeros(len(words), np.int64)
+            keys[rare] = word_keys(words.filter(pa.array(rare)))
+            other = np.flatnonzero(rare[at])
+            # The rows of sums meet no word, and shouldn't meet each other in one task.
+            own = mixed(np.arange(done, done + len(sizes), dtype=np.uint64)).view(np.int64)
+            done += len(sizes)
+            score = np.where(right, 0, spelling[at]) + guessed
+            sums = [sizes, *(np.bincount(text, v, len(sizes)) for v in (known[at], base[at], score))]
+            rows = pa.array(np.concatenate([np.arange(len(sizes)), text[other]]))
+            is_sum = np.arange(len(rows)) < len(sizes)
             yield pa.RecordBatch.from_arrays(
-                [*ids, pa.array(np.concatenate(keys).view(np.int64)), pa.array(is_sum), pa.array(np.concatenate(spelt)),
-                 *(pa.array(v) for v in values.T)],
+                [batch.column("doc_id").take(rows), batch.column("text_id").take(rows), pa.array(np.concatenate([own, keys[at[other]]])),
+                 pa.array(is_sum), pa.array(np.concatenate([np.zeros(len(sizes), bool), ~right[other]])),
+                 *(pa.array(np.concatenate([v, np.zeros(len(other))])) for v in sums)],
                 ["doc_id", "text_id", "key", "sums", "spelt", "n_tokens", "n_known", "base", "score"],
             )
 

@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -265,6 +266,40 @@ def test_rare_contexts_count(spark):
     assert found == {w: pytest.approx(e) for w, e in zip(words, expected)}
 
 
+def test_each_byte_is_counted_once(spark):
+    """A byte is shuffled with its longest context only, which holds the shorter ones."""
+    counted = spark.createDataFrame([(b"abcdefghij", 2), (b"abcx", 0), (b"", 5)], "word binary, n long")
+    rows = spelling_model.gram_counts(counted).collect()
+    # 11, 5 and 1 bytes with the blanks that end words; "a", "b" and "c" begin two words alike.
+    assert len(rows) == 14 and sum(r["n"] for r in rows) == 27 and sum(r["uses"] for r in rows) == 17
+
+
+def test_texts_split_at_once():
+    """Many texts are split together as bytes.split() does it one by one, each ended by an empty word."""
+    texts = [b" A b\x0bb\r\n", None, b"", b" \t ", "É\u00a0É\u2003x \x1c\x1f".encode(), b"\xffB b", b"b"]
+    words, at, sizes = spelling_model._split(pa.array(texts, pa.binary()).view(pa.string()))
+    found = np.split(np.array(words.to_pylist(), object)[at], np.cumsum(sizes)[:-1])
+    assert [list(f) for f in found] == [[*(t or b"").lower().split(), b""] for t in texts]
+    assert len(set(words.to_pylist())) == len(words)
+
+
+def test_guesses_stay_within_a_text():
+    r = random.Random(5)
+    texts = [r.choices(range(3), k=n) for n in (1, 2, 40, 3, 25, 60)]
+    right, logs = spelling_model.guesses(np.array(sum(texts, [])), np.concatenate([np.arange(len(t)) for t in texts]))
+    expected = []
+    for text in texts:
+        seen, made, held = {}, 0, 0
+        for i, word in enumerate(text):
+            guess = seen.get(tuple(text[i - 2 : i])) if i >= 2 else None
+            chance = (held + 0.5) / (made + 1)
+            expected.append((guess == word, 0 if guess is None else math.log10(chance if guess == word else 1 - chance)))
+            made, held = made + (guess is not None), held + (guess == word)
+            if i >= 2:
+                seen[tuple(text[i - 2 : i])] = word
+    assert list(right) == [e[0] for e in expected] and logs == pytest.approx([e[1] for e in expected])
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Insults made up for the test.
     insults = ["zorkhead", "blimpfool"]
